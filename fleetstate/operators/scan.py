@@ -15,8 +15,11 @@ The final value is the local one, or the carried one where the chunk has not wri
 sizes are bounded by ``chunk_width`` rows in level 1 and by (order range / ``chunk_width``) rows
 per key in level 2; a width near the square root of the order range balances the two.
 
-Each round starts from one repartition on (key, chunk); both the window and the summary read that
-same exchange, which Spark reuses, so a round costs one shuffle of the rows plus a small one.
+``prepare`` repartitions the rows once on (key, chunk); every later round keeps that hash
+partitioning (the carry join is broadcast when small, or shuffles only the small side), so a
+round costs no shuffle of the rows themselves. Because a round reads its input twice (local
+window and chunk summary), ``last`` cuts the lineage after each round with ``checkpoint()`` into
+the session's checkpoint folder; otherwise chained rounds would replay each other's plans.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetstate.session import ensure_checkpoint_dir
+
 DEFAULT_CHUNK_WIDTH = 1 << 20
 _CHUNK = "_chunk"
 
@@ -47,18 +52,20 @@ class KeyedScan:
         self.chunk_width = chunk_width
 
     def prepare(self, df: DataFrame) -> DataFrame:
-        """Add the chunk column; call once before the first round."""
-        return df.withColumn(_CHUNK, F.floor(F.col(self.order) / F.lit(self.chunk_width)))
+        """Add the chunk column and distribute rows by (key, chunk); call once."""
+        out = df.withColumn(_CHUNK, F.floor(F.col(self.order) / F.lit(self.chunk_width)))
+        return out.repartition(*[F.col(c) for c in [*self.key, _CHUNK]])
 
     def finish(self, df: DataFrame) -> DataFrame:
         return df.drop(_CHUNK)
 
     def last(self, df: DataFrame, through: Mapping[str, Column] | None = None,
-             before: Mapping[str, Column] | None = None) -> DataFrame:
+             before: Mapping[str, Column] | None = None, cut: bool = True) -> DataFrame:
         """Add one round of scanned columns.
 
         ``through[name]`` becomes the last non-null value of the expression over the key's rows
         up to and including the current row; ``before[name]`` over the rows strictly before it.
+        With ``cut`` the result is checkpointed, for inputs of further rounds.
         """
         through = dict(through or {})
         before = dict(before or {})
@@ -67,7 +74,7 @@ class KeyedScan:
         if not exprs:
             return df
         part = [*self.key, _CHUNK]
-        base = df.repartition(*[F.col(c) for c in part])
+        base = df
         for tmp, e in exprs.items():
             base = base.withColumn(f"_v{tmp}", e)
 
@@ -100,4 +107,23 @@ class KeyedScan:
             out = out.withColumn(n, F.coalesce(F.col(f"_l_b_{n}"), F.col(f"_c_b_{n}")))
         temps = [c for c in out.columns
                  if c.startswith(("_v_t_", "_v_b_", "_l_t_", "_l_b_", "_c_t_", "_c_b_"))]
-        return out.drop(*temps)
+        out = out.drop(*temps)
+        if cut:
+            ensure_checkpoint_dir(out.sparkSession)
+            out = out.checkpoint(eager=True)
+        return out
+
+    def position(self, df: DataFrame, name: str = "position") -> DataFrame:
+        """Add the 1-based place of each row in its key's order, split like ``last``."""
+        part = [*self.key, _CHUNK]
+        base = df
+        w = Window.partitionBy(*part).orderBy(self.order)
+        local = base.withColumn("_local_pos", F.row_number().over(w))
+        sizes = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+        w_chunks = (Window.partitionBy(*self.key).orderBy(_CHUNK)
+                    .rowsBetween(Window.unboundedPreceding, -1))
+        offsets = sizes.select(*part, F.coalesce(F.sum("_n").over(w_chunks), F.lit(0))
+                               .alias("_offset"))
+        return (local.join(offsets, on=part, how="left")
+                .withColumn(name, (F.col("_local_pos") + F.col("_offset")).cast("int"))
+                .drop("_local_pos", "_offset"))

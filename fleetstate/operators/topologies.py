@@ -48,7 +48,6 @@ def _events(state: DataFrame, commands: DataFrame) -> DataFrame:
         F.col("last_ping").alias("ts"),
         "uuid",
         F.lit(_SNAP_OP).alias("op"),
-        F.col("config").alias("a_config"),
         F.col("weight").cast("double").alias("a_weight"),
         F.col("worker_affinity").alias("a_affinity"),
         F.col("worker").alias("a_worker"),
@@ -62,7 +61,6 @@ def _events(state: DataFrame, commands: DataFrame) -> DataFrame:
     is_register = F.col("op") == "register"
     cmds = commands.select(
         "seq", "ts", "uuid", "op",
-        F.col("config").alias("a_config"),
         F.when(is_register, parsed["weight"]).alias("a_weight"),
         F.when(is_register, parsed["worker_affinity"]).alias("a_affinity"),
         F.col("worker").alias("a_worker"),
@@ -75,6 +73,13 @@ def _events(state: DataFrame, commands: DataFrame) -> DataFrame:
     return snap.unionByName(cmds)
 
 
+def _configs(state: DataFrame, commands: DataFrame) -> DataFrame:
+    """Config text by (uuid, seq) of the row that wrote it, joined back only where needed."""
+    snap = state.select("uuid", F.lit(SNAPSHOT_SEQ).cast("long").alias("seq"), "config")
+    regs = commands.filter(F.col("op") == "register").select("uuid", "seq", "config")
+    return snap.unionByName(regs)
+
+
 def _v(c):
     return F.struct(c.alias("v"))
 
@@ -92,6 +97,7 @@ class TopologyFold:
                  as_of: dt.datetime | None = None):
         if as_of is not None:
             commands = commands.filter(F.col("ts") <= ts_lit(as_of))
+        self._configs = _configs(state, commands)
         self.applied = self._apply(_events(state, commands), chunk_width)
 
     @staticmethod
@@ -111,7 +117,7 @@ class TopologyFold:
             through={
                 "exists_after": exists_write,
                 "cfg": F.when((op == "register") | snap, F.struct(
-                    F.col("a_config").alias("config"), F.col("a_weight").alias("weight"),
+                    seq.alias("at"), F.col("a_weight").alias("weight"),
                     F.col("a_affinity").alias("worker_affinity"))),
                 "clear_through": clear_pos,
             },
@@ -189,7 +195,7 @@ class TopologyFold:
                    .otherwise(F.lit("applied")))
         return df.select(
             "seq", "ts", "uuid", "op",
-            F.col("cfg.config").alias("config"),
+            F.col("cfg.at").alias("config_seq"),
             F.when(cleared, F.lit(TOPOLOGY_UNASSIGNED)).otherwise(F.col("base.s")).alias("status"),
             worker.alias("worker"),
             F.col("cfg.weight").alias("weight"),
@@ -209,12 +215,16 @@ class TopologyFold:
 
     def state(self) -> DataFrame:
         """The registry after all commands: one row per existing topology."""
-        cols = ["config", "status", "worker", "weight", "worker_affinity", "last_ping", "error",
-                "enabled", "pid"]
+        cols = ["config_seq", "status", "worker", "weight", "worker_affinity", "last_ping",
+                "error", "enabled", "pid"]
         last = F.max_by(F.struct("exists_after", *cols), F.col("seq"))
-        return (self.applied.groupBy("uuid").agg(last.alias("r"))
-                .filter(F.col("r.exists_after"))
-                .select("uuid", *[F.col(f"r.{c}").alias(c) for c in cols]))
+        final = (self.applied.groupBy("uuid").agg(last.alias("r"))
+                 .filter(F.col("r.exists_after"))
+                 .select("uuid", *[F.col(f"r.{c}").alias(c) for c in cols]))
+        cfg = self._configs.withColumnRenamed("seq", "config_seq")
+        return (final.join(cfg, on=["uuid", "config_seq"], how="left")
+                .select("uuid", "config", "status", "worker", "weight", "worker_affinity",
+                        "last_ping", "error", "enabled", "pid"))
 
     def outcomes(self) -> DataFrame:
         return self.commands().select("seq", "uuid", "op", "outcome")
