@@ -3,8 +3,9 @@
 Replaying a command log means, for every command, knowing the latest value each column was
 given by earlier commands of the same key. A plain window partitioned by key sorts a key's whole
 log in one task; a key holding a third of the log would stall the job. ``KeyedScan`` instead
-cuts each key's log into chunks of at most ``chunk_width`` consecutive positions of the order
-column (a global sequence, so a chunk holds at most ``chunk_width`` rows whatever the key), and
+cuts each key's log into chunks of ``chunk_width`` consecutive positions of the order column (a
+global sequence, so a chunk holds the same rows whatever their keys; by default the width is
+derived from the data's density so that a chunk holds about ``ROWS_PER_CHUNK`` rows), and
 computes the scan in two exact levels:
 
 1. inside each (key, chunk), a window gives the local running value;
@@ -31,10 +32,25 @@ from pyspark.sql import functions as F
 
 from fleetstate.session import ensure_checkpoint_dir
 
-DEFAULT_CHUNK_WIDTH = 1 << 20
+# None: derive the width from the data so that a chunk holds about ROWS_PER_CHUNK rows.
+DEFAULT_CHUNK_WIDTH = None
+ROWS_PER_CHUNK = 1 << 17
 _CHUNK = "_chunk"
 
 
+def width_for(df: DataFrame, order: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> int:
+    """A chunk width giving about ``rows_per_chunk`` rows per chunk at the data's density.
+
+    One small aggregate (min, max and count of the order column) reaches the driver.
+    """
+    r = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
+               F.count(F.lit(1)).alias("n")).first()
+    if r["n"] == 0 or r["lo"] is None:
+        return 1
+    span = int(r["hi"]) - int(r["lo"]) + 1
+    return max(1, span * rows_per_chunk // int(r["n"]))
+
+
 class KeyedScan:
     """Running last-non-null values per key in the order of a long column.
 
@@ -44,15 +60,17 @@ class KeyedScan:
     """
 
     def __init__(self, key: str | Sequence[str], order: str,
-                 chunk_width: int = DEFAULT_CHUNK_WIDTH):
+                 chunk_width: int | None = DEFAULT_CHUNK_WIDTH):
         self.key = [key] if isinstance(key, str) else list(key)
         self.order = order
-        if chunk_width < 1:
+        if chunk_width is not None and chunk_width < 1:
             raise ValueError("chunk_width must be positive")
         self.chunk_width = chunk_width
 
     def prepare(self, df: DataFrame) -> DataFrame:
         """Add the chunk column and distribute rows by (key, chunk); call once."""
+        if self.chunk_width is None:
+            self.chunk_width = width_for(df, self.order)
         out = df.withColumn(_CHUNK, F.floor(F.col(self.order) / F.lit(self.chunk_width)))
         return out.repartition(*[F.col(c) for c in [*self.key, _CHUNK]])
 
