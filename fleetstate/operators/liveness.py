@@ -116,20 +116,27 @@ def leader_report(members: DataFrame) -> DataFrame:
     )
 
 
-def sessions(heartbeats: DataFrame, key: str, ts: str, timeout_s: int = WORKER_TIMEOUT_S,
-             bucket_s: int = 3600) -> DataFrame:
-    """Split each key's events into sessions separated by gaps longer than ``timeout_s``.
+def partial_sessions(events: DataFrame, key: str, ts: str, timeout_s: int = WORKER_TIMEOUT_S,
+                     bucket_s: int = 3600) -> DataFrame:
+    """Sessions within (key, time bucket): key, s (first), e (last), n (events).
 
-    A gap exactly equal to the timeout does not split. Two exact levels keep a busy key from
-    landing in one task: ``session_window`` groups events within (key, time bucket), then the
-    few partial sessions per key are chained across buckets with a small window.
-    Returns key, session_start, session_end (first and last event) and heartbeats.
+    ``session_window`` groups the events of one key and bucket; a gap exactly equal to the
+    timeout does not split, matching the rule of :func:`chain_sessions`.
     """
     gap = f"{timeout_s} seconds"
-    partial = (heartbeats
-               .withColumn("_bucket", F.floor(F.unix_seconds(F.col(ts)) / F.lit(bucket_s)))
-               .groupBy(key, "_bucket", F.session_window(F.col(ts), gap))
-               .agg(F.min(ts).alias("s"), F.max(ts).alias("e"), F.count(F.lit(1)).alias("n")))
+    return (events
+            .withColumn("_bucket", F.floor(F.unix_seconds(F.col(ts)) / F.lit(bucket_s)))
+            .groupBy(key, "_bucket", F.session_window(F.col(ts), gap))
+            .agg(F.min(ts).alias("s"), F.max(ts).alias("e"), F.count(F.lit(1)).alias("n"))
+            .select(key, "s", "e", "n"))
+
+
+def chain_sessions(partial: DataFrame, key: str, timeout_s: int = WORKER_TIMEOUT_S) -> DataFrame:
+    """Merge partial sessions (key, s, e, n) of a key whose gap is at most ``timeout_s``.
+
+    Returns key, session_start, session_end and heartbeats. Partial sessions are few per key
+    (at most one per bucket plus real breaks), so the window here stays small.
+    """
     w = Window.partitionBy(key).orderBy("s", "e")
     prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts = partial.withColumn(
@@ -141,3 +148,14 @@ def sessions(heartbeats: DataFrame, key: str, ts: str, timeout_s: int = WORKER_T
             .agg(F.min("s").alias("session_start"), F.max("e").alias("session_end"),
                  F.sum("n").alias("heartbeats"))
             .drop("_sid"))
+
+
+def sessions(heartbeats: DataFrame, key: str, ts: str, timeout_s: int = WORKER_TIMEOUT_S,
+             bucket_s: int = 3600) -> DataFrame:
+    """Split each key's events into sessions separated by gaps longer than ``timeout_s``.
+
+    Two exact levels keep a busy key from landing in one task: sessions within (key, hour),
+    then the few partial sessions per key chained across buckets.
+    """
+    return chain_sessions(partial_sessions(heartbeats, key, ts, timeout_s, bucket_s), key,
+                          timeout_s)

@@ -58,7 +58,7 @@ def reply_polls(messages: DataFrame, polls: DataFrame,
 
 
 def delivery(messages: DataFrame, polls: DataFrame, now: dt.datetime,
-             chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+             chunk_width: int = DEFAULT_CHUNK_WIDTH, keep_reply: bool = False) -> DataFrame:
     """Decide each message's fate at ``now``: 'delivered' when its reply poll (truncated to
     seconds) is at or before valid_until; 'expired' when that poll is later, or there is none
     and valid_until is before now; else 'pending'. A message that expires before it is created
@@ -73,11 +73,13 @@ def delivery(messages: DataFrame, polls: DataFrame, now: dt.datetime,
               .when(has_poll, F.lit(EXPIRED))
               .when(F.col("valid_until") < ts_lit(now), F.lit(EXPIRED))
               .otherwise(F.lit(PENDING)))
-    delivered = status == DELIVERED
+    delivered = F.col("status") == DELIVERED
+    reply = [F.col("poll_seq").alias("reply_seq"), F.col("poll_ts").alias("reply_ts")]
     return r.withColumn("status", status).select(
         *messages.columns, "status",
         F.when(delivered, F.col("poll_ts")).alias("delivered_at"),
-        F.when(delivered, F.col("poll_seq")).alias("poll_seq"))
+        F.when(delivered, F.col("poll_seq")).alias("poll_seq"),
+        *(reply if keep_reply else []))
 
 
 def expire(queue: DataFrame, now: dt.datetime) -> DataFrame:

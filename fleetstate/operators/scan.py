@@ -48,7 +48,7 @@ def width_for(df: DataFrame, order: str, rows_per_chunk: int = ROWS_PER_CHUNK) -
     if r["n"] == 0 or r["lo"] is None:
         return 1
     span = int(r["hi"]) - int(r["lo"]) + 1
-    return max(1, span * rows_per_chunk // int(r["n"]))
+    return max(1, min(span, span * rows_per_chunk // int(r["n"])))
 
 
 class KeyedScan:

@@ -36,7 +36,7 @@ from fleetstate.constants import (
 from fleetstate.functions.affinity import affinity_text
 from fleetstate.functions.json import parse_config
 from fleetstate.functions.times import plus_seconds, to_seconds, ts_lit
-from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH, KeyedScan
+from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH, KeyedScan, width_for
 from fleetstate.operators.workers import SNAPSHOT_SEQ
 
 _SNAP_OP = "_snapshot"
@@ -97,6 +97,8 @@ class TopologyFold:
                  as_of: dt.datetime | None = None):
         if as_of is not None:
             commands = commands.filter(F.col("ts") <= ts_lit(as_of))
+        if chunk_width is None:
+            chunk_width = width_for(commands, "seq")
         self._configs = _configs(state, commands)
         self.applied = self._apply(_events(state, commands), chunk_width)
 

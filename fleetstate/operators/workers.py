@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetstate.constants import LSTATUS_NONE, WORKER_ALIVE, WORKER_UNLOADED
 from fleetstate.functions.times import to_seconds, ts_lit
-from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH, KeyedScan
+from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH, KeyedScan, width_for
 
 # Order position of the snapshot's pseudo-command: before every real command.
 SNAPSHOT_SEQ = -(1 << 62)
@@ -64,6 +64,8 @@ class WorkerFold:
                  as_of: dt.datetime | None = None):
         if as_of is not None:
             commands = commands.filter(F.col("ts") <= ts_lit(as_of))
+        if chunk_width is None:
+            chunk_width = width_for(commands, "seq")
         self.applied = self._apply(_events(state, commands), chunk_width)
 
     @staticmethod
