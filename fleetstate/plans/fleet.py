@@ -233,3 +233,91 @@ def topology_info(spark: SparkSession, base: str) -> DataFrame:
                     F.col("p.config_valid").alias("config_valid"),
                     F.col("p.weight").alias("weight"),
                     F.col("p.spouts").alias("spouts"), F.col("p.bolts").alias("bolts")))
+
+
+# Reference SQL: the same results stated in plain SQL over the stored tables as views.
+
+STALE_WORKERS_SQL = """
+SELECT id, name,
+       CASE WHEN status IN ('alive', 'closing')
+                 AND last_ping < TIMESTAMPTZ '2024-03-01 00:00:00+00' - INTERVAL 30 SECOND
+            THEN 'dead' ELSE status END AS status,
+       coalesce(status IN ('alive', 'closing')
+                AND last_ping < TIMESTAMPTZ '2024-03-01 00:00:00+00' - INTERVAL 30 SECOND,
+                false) AS changed
+FROM worker_snapshot
+"""
+
+STALE_LEADERS_SQL = """
+SELECT id, name,
+       CASE WHEN lstatus <> '' AND (last_ping < TIMESTAMPTZ '2024-03-01 00:00:00+00'
+                 - INTERVAL 10 SECOND OR status IS DISTINCT FROM 'alive')
+            THEN '' ELSE lstatus END AS lstatus,
+       coalesce(lstatus <> '' AND (last_ping < TIMESTAMPTZ '2024-03-01 00:00:00+00'
+                 - INTERVAL 10 SECOND OR status IS DISTINCT FROM 'alive'), false) AS changed
+FROM worker_snapshot
+"""
+
+STALE_ASSIGNMENTS_SQL = """
+SELECT id, uuid,
+       CASE WHEN status = 'waiting'
+                 AND last_ping < TIMESTAMPTZ '2024-03-01 00:00:00+00' - INTERVAL 30 SECOND
+            THEN 'unassigned' ELSE status END AS status,
+       worker,
+       coalesce(status = 'waiting'
+                AND last_ping < TIMESTAMPTZ '2024-03-01 00:00:00+00' - INTERVAL 30 SECOND,
+                false) AS changed
+FROM topology_snapshot
+"""
+
+ORPHANED_TOPOLOGIES_SQL = """
+SELECT id, uuid, worker FROM topology_snapshot t
+WHERE status = 'running'
+  AND EXISTS (SELECT 1 FROM worker_snapshot w WHERE w.status = 'dead' AND w.name = t.worker)
+"""
+
+LEADERSHIP_COUNTS_SQL = """
+SELECT lstatus, count(*) AS workers FROM worker_snapshot GROUP BY lstatus
+"""
+
+EXPIRE_MESSAGES_SQL = """
+SELECT * FROM message_queue WHERE valid_until >= TIMESTAMPTZ '2024-03-15 00:00:00+00'
+"""
+
+RECENT_WORKER_HISTORY_SQL = """
+SELECT * FROM (
+  SELECT id, ts, name, status, lstatus,
+         CAST(row_number() OVER (PARTITION BY name ORDER BY ts DESC, id DESC) AS INTEGER) AS rank
+  FROM worker_audit) WHERE rank <= 100
+"""
+
+HISTORY_CHANGES_ONLY_SQL = """
+SELECT id, ts, name, status, lstatus FROM (
+  SELECT *, lag(status) OVER w AS ps, lag(lstatus) OVER w AS pl,
+         row_number() OVER w AS rn
+  FROM worker_audit WINDOW w AS (PARTITION BY name ORDER BY ts, id))
+WHERE rn = 1 OR status IS DISTINCT FROM ps OR lstatus IS DISTINCT FROM pl
+"""
+
+TOPOLOGY_STATUS_DURATIONS_SQL = """
+SELECT uuid, status, sum(secs) AS seconds, count(*) AS entries FROM (
+  SELECT uuid, status,
+         epoch(coalesce(lead(ts) OVER (PARTITION BY uuid ORDER BY ts, id),
+                        TIMESTAMPTZ '2024-03-01 00:00:00+00'))::BIGINT - epoch(ts)::BIGINT AS secs
+  FROM topology_audit)
+GROUP BY uuid, status
+"""
+
+FLAPPING_TOPOLOGIES_SQL = """
+SELECT uuid, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS changes FROM (
+  SELECT *, lag(status) OVER (PARTITION BY uuid ORDER BY ts, id) AS prev FROM topology_audit)
+WHERE prev IS NOT NULL AND status IS DISTINCT FROM prev
+GROUP BY 1, 2 HAVING count(*) >= 5
+"""
+
+LEADER_CHANGES_SQL = """
+SELECT a.id, a.ts, a.name, c.cluster FROM (
+  SELECT *, lag(lstatus) OVER (PARTITION BY name ORDER BY ts, id) AS prev FROM worker_audit) a
+LEFT JOIN (SELECT DISTINCT name, cluster FROM worker_clusters) c ON a.name = c.name
+WHERE a.lstatus = 'leader' AND (a.prev IS NULL OR a.prev <> 'leader')
+"""

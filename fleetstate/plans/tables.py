@@ -227,3 +227,97 @@ def jdbc_roundtrip(spark: SparkSession, base: str, url: str | None = None) -> Da
     from fleetstate.sources import jdbc
     w = read_table(spark, base, "worker_snapshot")
     return jdbc.roundtrip(w, "id", 4, url, "worker_registry")
+
+
+# Reference SQL: the same results stated in plain SQL over the stored tables as views.
+
+SELECT_WHERE_SQL = """
+SELECT id, uuid, upper(status) AS status_uc, CAST(weight AS DOUBLE) * 2 AS weight2
+FROM topology_snapshot WHERE enabled = 1 AND status <> 'error'
+"""
+
+ORDER_LIMIT_SQL = """
+SELECT id, uuid, weight FROM topology_audit ORDER BY weight ASC NULLS FIRST, id DESC LIMIT 12
+"""
+
+FILTER_EQUAL_SQL = """
+SELECT id, uuid, worker FROM topology_snapshot WHERE status = 'running' AND error IS NULL
+"""
+
+FILTER_COMPARE_SQL = """
+SELECT seq, ts, name, op FROM worker_commands
+WHERE ts >= TIMESTAMPTZ '2024-03-07 00:00:00+00' AND ts < TIMESTAMPTZ '2024-03-08 00:00:00+00'
+  AND name <> 'hub-0'
+"""
+
+FILTER_IN_SQL = """
+SELECT id, worker, cmd FROM message_queue WHERE cmd IN ('stop_topology', 'kill_topology')
+"""
+
+FILTER_LIKE_SQL = """
+SELECT id, uuid, worker FROM topology_audit
+WHERE error LIKE '%timed out%' AND worker NOT LIKE 'hub%'
+"""
+
+FILTER_IS_SQL = """
+SELECT id, uuid, worker FROM topology_audit WHERE pid IS NULL AND worker IS NOT NULL
+"""
+
+FILTER_BETWEEN_SQL = """
+SELECT id, ts, name FROM worker_audit
+WHERE ts BETWEEN TIMESTAMPTZ '2024-02-10 00:00:00+00' AND TIMESTAMPTZ '2024-02-11 00:00:00+00'
+"""
+
+FILTER_BOOLEAN_SQL = """
+SELECT id, uuid, status, worker, enabled FROM topology_audit
+WHERE (status = 'error' OR (status = 'running' AND worker IS NULL)) AND NOT (enabled = 1)
+"""
+
+FILTER_EXPRESSION_SQL = """
+SELECT id, uuid, pid FROM topology_audit
+WHERE status = 'error' AND (length(error) > 500 OR pid > 3000000)
+"""
+
+UPDATE_WHERE_SQL = """
+SELECT id, uuid,
+       CASE WHEN status = 'running' AND worker IS NULL THEN 'unassigned' ELSE status END AS status,
+       worker,
+       CASE WHEN status = 'running' AND worker IS NULL THEN NULL ELSE pid END AS pid
+FROM topology_snapshot
+"""
+
+DELETE_WHERE_SQL = """
+SELECT * FROM message_queue
+WHERE NOT coalesce(cmd = 'start' OR valid_until < created, false)
+"""
+
+EPOCH_TIMES_SQL = """
+SELECT id, epoch_ms(created) AS created_ms, epoch_ms(valid_until) AS valid_until_ms,
+       epoch_ms(valid_until) - epoch_ms(created) AS ttl_ms, created AS created_back
+FROM message_queue
+"""
+
+WORKER_STATUS_SQL = """
+SELECT id, name, status, lstatus, epoch_ms(last_ping) AS last_ping, last_ping AS last_ping_d
+FROM worker_snapshot
+"""
+
+DANGLING_REFERENCES_SQL = """
+SELECT 'topology' AS source, id AS row_id, worker FROM topology_snapshot t
+WHERE worker IS NOT NULL AND worker <> ''
+  AND NOT EXISTS (SELECT 1 FROM worker_snapshot w WHERE w.name = t.worker)
+UNION ALL
+SELECT 'message' AS source, id AS row_id, worker FROM message_queue m
+WHERE NOT EXISTS (SELECT 1 FROM worker_snapshot w WHERE w.name = m.worker)
+"""
+
+WORKER_LOAD_SQL = """
+WITH latest AS (
+  SELECT * FROM topology_snapshot
+  QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY id DESC) = 1)
+SELECT worker, count(*) AS topologies, count(*) FILTER (WHERE status = 'running') AS running,
+       sum(CAST(weight AS DOUBLE)) AS weight
+FROM latest
+WHERE status IN ('running', 'waiting') AND enabled <> 0 AND worker IS NOT NULL AND worker <> ''
+GROUP BY worker
+"""
