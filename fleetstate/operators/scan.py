@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +52,19 @@ def width_for(df: DataFrame, order: str, rows_per_chunk: int = ROWS_PER_CHUNK) -
     return max(1, min(span, span * rows_per_chunk // int(r["n"])))
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder, computing it once.
+
+    The rows are persisted while the checkpoint is written, since writing a reliable checkpoint
+    otherwise computes the data a second time.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = held.checkpoint(eager=True)
+    held.unpersist()
+    return out
+
+
 class KeyedScan:
     """Running last-non-null values per key in the order of a long column.
 
@@ -127,8 +141,7 @@ class KeyedScan:
                  if c.startswith(("_v_t_", "_v_b_", "_l_t_", "_l_b_", "_c_t_", "_c_b_"))]
         out = out.drop(*temps)
         if cut:
-            ensure_checkpoint_dir(out.sparkSession)
-            out = out.checkpoint(eager=True)
+            out = _cut(out)
         return out
 
     def position(self, df: DataFrame, name: str = "position") -> DataFrame:
