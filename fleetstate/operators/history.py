@@ -1,7 +1,8 @@
 """Audit history: newest rows per key, change compaction, durations, flapping, leader changes.
 
 History rows are after-images ordered per key by ``ts`` and then ``id`` (ids break ties of
-``ts``). These operators window over that order per key.
+``ts``). Looking at the previous or next row of a key goes through :class:`KeyedScan` with a
+time-based chunking, so a key with a huge history is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetstate.constants import HISTORY_ROWS_PER_KEY, LSTATUS_LEADER
 from fleetstate.functions.times import ts_lit
+from fleetstate.operators.scan import KeyedScan
 
 
 def recent(history: DataFrame, key: str, n: int = HISTORY_ROWS_PER_KEY) -> DataFrame:
@@ -26,45 +28,63 @@ def recent(history: DataFrame, key: str, n: int = HISTORY_ROWS_PER_KEY) -> DataF
             .filter(F.col("rank") <= n))
 
 
-def _previous(key: str, value: Column) -> Column:
-    w = Window.partitionBy(key).orderBy("ts", "id")
-    return F.lag(value).over(w)
+def _time_scan(key: str, descending: bool, chunk_width: int | None) -> KeyedScan:
+    micros = F.unix_micros(F.col("ts"))
+    if descending:
+        return KeyedScan(key, [-micros, -F.col("id")], chunk_width, chunk_basis=-micros)
+    return KeyedScan(key, [micros, F.col("id")], chunk_width, chunk_basis=micros)
 
 
-def changes_only(history: DataFrame, key: str, fields: list[str]) -> DataFrame:
+def with_neighbour(history: DataFrame, key: str, value: Column, name: str,
+                   following: bool = False, chunk_width: int | None = None) -> DataFrame:
+    """Add ``name``: ``value`` of the key's previous row (or next row with ``following``),
+    wrapped as struct<v>; null for the first (last) row."""
+    scan = _time_scan(key, following, chunk_width)
+    df = scan.prepare(history)
+    df = scan.last(df, before={name: F.struct(value.alias("v"))}, cut=False)
+    return scan.finish(df)
+
+
+def changes_only(history: DataFrame, key: str, fields: list[str],
+                 chunk_width: int | None = None) -> DataFrame:
     """Keep a key's first row and every row whose ``fields`` differ exactly from the previous."""
-    prev = F.struct(*[F.col(f) for f in fields])
-    p = _previous(key, prev)
-    changed = p.isNull()
+    df = with_neighbour(history, key, F.struct(*[F.col(f) for f in fields]), "_prev",
+                        chunk_width=chunk_width)
+    prev = F.col("_prev.v")
+    changed = F.col("_prev").isNull()
     for f in fields:
-        changed = changed | ~F.col(f).eqNullSafe(p[f])
-    return history.withColumn("_keep", changed).filter("_keep").drop("_keep")
+        changed = changed | ~F.col(f).eqNullSafe(prev[f])
+    return df.filter(changed).select(*history.columns)
 
 
-def status_durations(history: DataFrame, key: str, until: dt.datetime) -> DataFrame:
+def status_durations(history: DataFrame, key: str, until: dt.datetime,
+                     chunk_width: int | None = None) -> DataFrame:
     """Seconds each key spent in each status: a row holds until the next row's ts, the last
     until ``until``. Rows in the same second give 0. Returns key, status, seconds, entries.
     """
-    w = Window.partitionBy(key).orderBy("ts", "id")
-    nxt = F.coalesce(F.lead("ts").over(w), ts_lit(until))
+    df = with_neighbour(history, key, F.col("ts"), "_next", following=True,
+                        chunk_width=chunk_width)
+    nxt = F.coalesce(F.col("_next.v"), ts_lit(until))
     secs = F.unix_seconds(nxt) - F.unix_seconds(F.col("ts"))
-    return (history.withColumn("_s", secs).groupBy(key, "status")
+    return (df.withColumn("_s", secs).groupBy(key, "status")
             .agg(F.sum("_s").alias("seconds"), F.count(F.lit(1)).alias("entries")))
 
 
-def flapping(history: DataFrame, key: str, min_changes: int = 5) -> DataFrame:
+def flapping(history: DataFrame, key: str, min_changes: int = 5,
+             chunk_width: int | None = None) -> DataFrame:
     """Keys whose status changed at least ``min_changes`` times in one UTC day."""
-    prev = _previous(key, F.col("status"))
-    change = prev.isNotNull() & ~F.col("status").eqNullSafe(prev)
-    return (history.withColumn("_c", change).filter("_c")
+    df = with_neighbour(history, key, F.col("status"), "_prev", chunk_width=chunk_width)
+    change = F.col("_prev").isNotNull() & ~F.col("status").eqNullSafe(F.col("_prev.v"))
+    return (df.filter(change)
             .groupBy(key, F.to_date(F.col("ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("changes"))
             .filter(F.col("changes") >= min_changes))
 
 
-def became_leader(history: DataFrame) -> DataFrame:
+def became_leader(history: DataFrame, chunk_width: int | None = None) -> DataFrame:
     """Audit rows where a worker's lstatus turns 'leader' from anything else or from nothing."""
-    prev = _previous("name", F.col("lstatus"))
-    hit = (F.col("lstatus") == LSTATUS_LEADER) & (prev.isNull() | (prev != LSTATUS_LEADER))
-    return (history.withColumn("_hit", F.coalesce(hit, F.lit(False)))
-            .filter("_hit").drop("_hit"))
+    df = with_neighbour(history, "name", F.col("lstatus"), "_prev", chunk_width=chunk_width)
+    prev = F.col("_prev.v")
+    hit = (F.col("lstatus") == LSTATUS_LEADER) & (F.col("_prev").isNull()
+                                                   | ~prev.eqNullSafe(F.lit(LSTATUS_LEADER)))
+    return df.filter(F.coalesce(hit, F.lit(False))).select(*history.columns)

@@ -73,23 +73,47 @@ class KeyedScan:
     not write".
     """
 
-    def __init__(self, key: str | Sequence[str], order: str,
-                 chunk_width: int | None = DEFAULT_CHUNK_WIDTH):
+    def __init__(self, key: str | Sequence[str], order: str | Sequence[Column],
+                 chunk_width: int | None = DEFAULT_CHUNK_WIDTH,
+                 chunk_basis: Column | None = None):
+        """``order`` is a long column name, or several columns ordering each key's rows (use
+        negated columns for a descending order). ``chunk_basis`` is the long expression cut into
+        chunks; it must not decrease along ``order`` and defaults to the single order column.
+        """
         self.key = [key] if isinstance(key, str) else list(key)
-        self.order = order
+        if isinstance(order, str):
+            self._order_exprs = [F.col(order)]
+            self._basis = F.col(order) if chunk_basis is None else chunk_basis
+        else:
+            self._order_exprs = list(order)
+            if chunk_basis is None:
+                raise ValueError("a chunk_basis is needed with several order columns")
+            self._basis = chunk_basis
+        self._order_names = [f"_o{i}" for i in range(len(self._order_exprs))]
         if chunk_width is not None and chunk_width < 1:
             raise ValueError("chunk_width must be positive")
         self.chunk_width = chunk_width
 
+    @property
+    def _ordering(self) -> list[Column]:
+        return [F.col(n) for n in self._order_names]
+
+    def _order_value(self) -> Column:
+        cols = self._ordering
+        return cols[0] if len(cols) == 1 else F.struct(*cols)
+
     def prepare(self, df: DataFrame) -> DataFrame:
-        """Add the chunk column and distribute rows by (key, chunk); call once."""
+        """Add the order and chunk columns and distribute rows by (key, chunk); call once."""
+        out = df.withColumns(dict(zip(self._order_names, self._order_exprs)))
+        out = out.withColumn("_basis", self._basis)
         if self.chunk_width is None:
-            self.chunk_width = width_for(df, self.order)
-        out = df.withColumn(_CHUNK, F.floor(F.col(self.order) / F.lit(self.chunk_width)))
+            self.chunk_width = width_for(out, "_basis")
+        out = (out.withColumn(_CHUNK, F.floor(F.col("_basis") / F.lit(self.chunk_width)))
+               .drop("_basis"))
         return out.repartition(*[F.col(c) for c in [*self.key, _CHUNK]])
 
     def finish(self, df: DataFrame) -> DataFrame:
-        return df.drop(_CHUNK)
+        return df.drop(_CHUNK, *self._order_names)
 
     def last(self, df: DataFrame, through: Mapping[str, Column] | None = None,
              before: Mapping[str, Column] | None = None, cut: bool = True) -> DataFrame:
@@ -110,7 +134,7 @@ class KeyedScan:
         for tmp, e in exprs.items():
             base = base.withColumn(f"_v{tmp}", e)
 
-        w = Window.partitionBy(*part).orderBy(self.order)
+        w = Window.partitionBy(*part).orderBy(*self._ordering)
         w_through = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         w_before = w.rowsBetween(Window.unboundedPreceding, -1)
         local = base
@@ -121,7 +145,7 @@ class KeyedScan:
         # Last value written inside each chunk, one row per (key, chunk).
         summary = base.groupBy(*part).agg(*[
             F.max_by(F.col(f"_v{tmp}"),
-                     F.when(F.col(f"_v{tmp}").isNotNull(), F.col(self.order))).alias(f"_s{tmp}")
+                     F.when(F.col(f"_v{tmp}").isNotNull(), self._order_value())).alias(f"_s{tmp}")
             for tmp in exprs
         ])
         # Value carried into each chunk: last written by the key's earlier chunks.
@@ -148,7 +172,7 @@ class KeyedScan:
         """Add the 1-based place of each row in its key's order, split like ``last``."""
         part = [*self.key, _CHUNK]
         base = df
-        w = Window.partitionBy(*part).orderBy(self.order)
+        w = Window.partitionBy(*part).orderBy(*self._ordering)
         local = base.withColumn("_local_pos", F.row_number().over(w))
         sizes = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
         w_chunks = (Window.partitionBy(*self.key).orderBy(_CHUNK)

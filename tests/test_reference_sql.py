@@ -89,3 +89,23 @@ def test_job_equals_reference_sql(spark, con, name):
     cols = [d[0] for d in c.description]
     assert cols == got.columns
     assert _rows(tuple(r) for r in got.collect()) == _rows(want)
+
+
+CHUNKED = {
+    "history_changes_only": (lambda s, b: fleet.history.changes_only(
+        fleet.read_table(s, b, "worker_audit"), "name", ["status", "lstatus"], 60_000_000),
+        fleet.HISTORY_CHANGES_ONLY_SQL),
+    "topology_status_durations": (lambda s, b: fleet.history.status_durations(
+        fleet.read_table(s, b, "topology_audit"), "uuid", fleet.SNAPSHOT_TIME, 60_000_000),
+        fleet.TOPOLOGY_STATUS_DURATIONS_SQL),
+    "flapping_topologies": (lambda s, b: fleet.history.flapping(
+        fleet.read_table(s, b, "topology_audit"), "uuid", 5, 60_000_000),
+        fleet.FLAPPING_TOPOLOGIES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CHUNKED))
+def test_history_jobs_with_minute_chunks(spark, con, name):
+    base, c = con
+    job, sql = CHUNKED[name]
+    assert _rows(tuple(r) for r in job(spark, base).collect()) == _rows(c.execute(sql).fetchall())
