@@ -62,7 +62,7 @@ def delivery(messages: DataFrame, polls: DataFrame, now: dt.datetime,
     """Decide each message's fate at ``now``: 'delivered' when its reply poll (truncated to
     seconds) is at or before valid_until; 'expired' when that poll is later, or there is none
     and valid_until is before now; else 'pending'. A message that expires before it is created
-    can only expire.
+    can only expire. ``keep_reply`` also returns the reply poll as ``reply_seq`` and ``reply_ts``.
     """
     r = reply_polls(messages, polls, chunk_width)
     has_poll = F.col("poll_seq").isNotNull()
@@ -176,6 +176,11 @@ def with_new_ids(messages: DataFrame, queue: DataFrame) -> DataFrame:
     return messages.withColumn("id", F.lit(int(top) + 1) + F.monotonically_increasing_id())
 
 
+def enqueue(queue: DataFrame, new_messages: DataFrame) -> DataFrame:
+    """The queue with ``new_messages`` appended under fresh ids above the queue's greatest id."""
+    return queue.unionByName(with_new_ids(new_messages, queue).select(*queue.columns))
+
+
 def queue_listing(queue: DataFrame) -> DataFrame:
     """The queue as listed to operators: name, cmd, parsed data and its validity, times."""
     valid = json_valid(F.col("content"))

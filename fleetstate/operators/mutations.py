@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetstate.operators.filters import is_everything, matches
+from fleetstate.operators.filters import condition, is_everything, matches
 
 
 def _literal_like(df: DataFrame, name: str, value: Any):
@@ -31,7 +31,6 @@ def update_where(df: DataFrame, record: dict[str, Any], spec: Any) -> DataFrame:
 
 
 def _reduces_to_nothing(spec: Any) -> bool:
-    from fleetstate.operators.filters import condition
     return condition(spec) is None
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstate.constants import WORKER_TIMEOUT_S, utc
+from fleetstate.functions.json import parse_config
 from fleetstate.functions.times import ts_lit
 from fleetstate.operators import analytics, history, liveness, messages
 from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH
@@ -125,8 +126,7 @@ def delivery_counts(spark: SparkSession, base: str, now: dt.datetime = NOW) -> D
 
 
 def enqueue_messages(spark: SparkSession, base: str, now: dt.datetime = NOW) -> DataFrame:
-    return messages.stop_messages_for_errors(topology_registry(spark, base).withColumn(
-        "uuid", F.col("uuid")), now)
+    return messages.stop_messages_for_errors(topology_registry(spark, base), now)
 
 
 def shutdown_messages(spark: SparkSession, base: str, now: dt.datetime = NOW) -> DataFrame:
@@ -221,7 +221,6 @@ def registry_diff(spark: SparkSession, base: str,
 
 def topology_info(spark: SparkSession, base: str) -> DataFrame:
     """Full details for every uuid the command log mentions; unknown ones flagged."""
-    from fleetstate.functions.json import parse_config
     requests = (read_table(spark, base, "topology_commands")
                 .filter(F.col("uuid").isNotNull()).select("uuid").distinct())
     snap = latest_per_key(typed_topologies(read_table(spark, base, "topology_snapshot")), "uuid")

@@ -15,7 +15,7 @@ from fleetstate.functions.affinity import affinity_list, affinity_text
 from fleetstate.functions.json import parse_config, payload_fields
 from fleetstate.functions.times import epoch_ms, from_epoch_ms, ts_lit
 from fleetstate.operators import analytics, filters, mutations
-from fleetstate.sources import ingest, legacy
+from fleetstate.sources import ingest, jdbc, legacy
 from fleetstate.sources.tables import (
     latest_per_key, read_table, topology_registry, typed_topologies,
 )
@@ -224,7 +224,6 @@ def latest_topologies(spark: SparkSession, base: str) -> DataFrame:
 
 def jdbc_roundtrip(spark: SparkSession, base: str, url: str | None = None) -> DataFrame:
     """The worker registry written to a relational table and read back in parallel."""
-    from fleetstate.sources import jdbc
     w = read_table(spark, base, "worker_snapshot")
     return jdbc.roundtrip(w, "id", 4, url, "worker_registry")
 

@@ -141,3 +141,15 @@ def test_ingest_partitions_every_seq(spark, tables_dir):
     assert not (a & b) and a | b == seqs
     want = set(models.valid_topology_commands(_pd(tables_dir, "topology_commands")).seq)
     assert a == want
+
+
+def test_enqueue_appends_with_fresh_ids(spark, small):
+    from fleetstate.operators.messages import enqueue
+    from fleetstate.sources.tables import read_table
+    q = read_table(spark, small, "message_queue")
+    new = fleet.shutdown_messages(spark, small, utc(2024, 3, 20))
+    out = enqueue(q, new)
+    top = q.agg({"id": "max"}).first()[0]
+    added = out.filter(out.id > top)
+    assert added.count() == new.count()
+    assert out.select("id").distinct().count() == out.count()
