@@ -153,3 +153,19 @@ def test_enqueue_appends_with_fresh_ids(spark, small):
     added = out.filter(out.id > top)
     assert added.count() == new.count()
     assert out.select("id").distinct().count() == out.count()
+
+
+def test_written_outputs(spark, small, scratch_dir):
+    from fleetstate.plans import runs
+    reg = runs.apply_topology_log(spark, small, f"{scratch_dir}/t",
+                                  history_table=f"{scratch_dir}/history")
+    assert _state(reg, "uuid") == _state(registry.topology_state(spark, small), "uuid")
+    hist = spark.read.parquet(f"{scratch_dir}/history")
+    assert hist.count() == registry.topology_history(spark, small).count()
+    silent = runs.mark_silent_workers(spark, small, f"{scratch_dir}/w")
+    marked = spark.read.parquet(f"{scratch_dir}/w/registry")
+    dead = {r.name for r in marked.filter("status = 'dead'").collect()}
+    assert {r.name for r in silent.collect()} <= dead
+    runs.ingest_commands(spark, small, f"{scratch_dir}/i")
+    assert spark.read.parquet(f"{scratch_dir}/i/worker_commands/clean").count() == \
+        registry.worker_commands(spark, small).count()
