@@ -7,8 +7,8 @@ place in ``seq`` order. Each batch:
 * appends its valid commands to the stored command log;
 * for keys whose new commands all follow what was applied, continues the fold from the
   current registry with just the new commands;
-* for keys with a late command, replays the key from the starting snapshot over its whole
-  stored log (only those keys);
+* for keys with a late command, replays the key from its newest stored change that no
+  command received since precedes (or from the starting snapshot), over the stored log after it;
 * writes the new registry (with, per key, the last applied ``seq``, kept also for deleted keys),
   and appends the history (and, for topologies, the stop messages) of the new commands only.
 
@@ -17,7 +17,7 @@ After every batch the registry equals the batch job over the commands received s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,10 +73,9 @@ def _run(spark: SparkSession, spec: _Spec, snapshot: DataFrame, source: str, out
         # Keys in order: continue from the current registry with the new commands.
         cur = prev.filter("exists").select(*cols).join(ontime_keys, on=key, how="left_semi")
         fold_a = spec.fold_cls(cur, new.join(ontime_keys, on=key, how="left_semi"))
-        # Keys with a late command: replay from the snapshot over the whole stored log.
-        log = store.read_all("log", spec.commands).drop("batch")
-        fold_b = spec.fold_cls(start.join(late_keys, on=key, how="left_semi"),
-                               log.join(late_keys, on=key, how="left_semi"))
+        # Keys with a late command: replay from a safe earlier state.
+        start_b, replay = _replay_inputs(store, spec, start, late_keys, batch_id, reg_schema)
+        fold_b = spec.fold_cls(start_b, replay)
         new_seqs = new.select("seq")
         for name in spec.outputs:
             a = getattr(fold_a, name)()
@@ -90,7 +89,9 @@ def _run(spark: SparkSession, spec: _Spec, snapshot: DataFrame, source: str, out
         after = (touched_keys.join(changed, on=key, how="left")
                  .withColumn("exists", F.coalesce(F.col("exists"), F.lit(False))))
         kept = prev.join(touched.select(key), on=key, how="left_anti")
-        store.write("registry", batch_id, kept.unionByName(after.select(*reg_schema.fieldNames())))
+        after = after.select(*reg_schema.fieldNames())
+        store.write("changes", batch_id, after)
+        store.write("registry", batch_id, kept.unionByName(after))
         store.mark_done(batch_id)
 
     stream = read_stream(spark, source, spec.commands, max_files_per_trigger)
@@ -102,6 +103,50 @@ def _run(spark: SparkSession, spec: _Spec, snapshot: DataFrame, source: str, out
             .filter("exists").select(*cols))
 
 
+def _replay_inputs(store: BatchStore, spec: _Spec, start: DataFrame, late_keys: DataFrame,
+                   batch_id: int, reg_schema) -> tuple[DataFrame, DataFrame]:
+    """Start states and commands to replay for keys that received a late command.
+
+    A key's stored change after batch b is a safe start when every command of the key received
+    in a later batch (this one included) has a greater seq than the change's last applied seq.
+    The newest safe change is used; without one, the key starts from the snapshot. Only the
+    key's commands after the start are replayed, so the work is bounded by how late commands
+    are, not by how long the key's log is.
+    """
+    key = spec.key
+    log = store.read_all("log", _with_batch(spec.commands))
+    log = log.join(late_keys, on=key, how="left_semi")
+    mins = log.groupBy(key, "batch").agg(F.min("seq").alias("_min"))
+    changes = (store.read_all("changes", _with_batch(reg_schema))
+               .filter(F.col("batch") < batch_id)
+               .join(late_keys, on=key, how="left_semi"))
+    both = (changes.withColumn("_kind", F.lit(0)).withColumn("_min", F.lit(None).cast("long"))
+            .unionByName(mins.withColumn("_kind", F.lit(1)), allowMissingColumns=True))
+    later = Window.partitionBy(key).orderBy(F.col("batch").desc(), F.col("_kind")) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    safe = (both.withColumn("_later_min", F.min("_min").over(later))
+            .filter((F.col("_kind") == 0)
+                    & (F.col("_later_min").isNull() | (F.col("last_seq") < F.col("_later_min")))))
+    cols = spec.state.fieldNames()
+    best = (safe.groupBy(key)
+            .agg(F.max_by(F.struct("exists", "last_seq", *[c for c in cols if c != key]),
+                          F.col("batch")).alias("_b"))
+            .select(key, "_b.*"))
+    from_changes = best.filter("exists").select(*cols)
+    from_snapshot = (start.join(late_keys, on=key, how="left_semi")
+                     .join(best.select(key), on=key, how="left_anti"))
+    starts = from_changes.unionByName(from_snapshot)
+    after = late_keys.join(best.select(key, "last_seq"), on=key, how="left")
+    replay = (log.join(after, on=key, how="left")
+              .filter(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
+              .select(*spec.commands.fieldNames()))
+    return starts, replay
+
+
+def _with_batch(schema):
+    return T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+
+
 def worker_registry_stream(spark: SparkSession, snapshot: DataFrame, source: str, out: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the worker registry current; returns the registry after the last batch."""

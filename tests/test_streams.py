@@ -121,3 +121,32 @@ def test_count_stream(spark, small, split, scratch_dir):
     texpose(PARTS)
     got = counts.command_count_stream(spark, _glob(wsource), _glob(tsource), scratch_dir, 1)
     assert _rows(got) == _rows(fleet.command_counts_per_hour(spark, small))
+
+
+def test_late_commands_replay_from_a_safe_change(spark, scratch_dir):
+    """Batches of one worker's commands arriving out of seq order (made-up commands)."""
+    import datetime as dt
+
+    from fleetstate.operators.workers import WorkerFold
+    from fleetstate.sources.schemas import WORKER_COMMANDS
+
+    t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+
+    def cmd(seq, op, status=None):
+        return (seq, t0 + dt.timedelta(seconds=seq), "w1", op, status, None)
+
+    batches = [[cmd(10, "register")], [cmd(30, "set_status", "closing")],
+               [cmd(20, "set_status", "unloaded")], [cmd(5, "set_status", "dead")],
+               [cmd(25, "delete"), cmd(40, "ping")], [cmd(27, "register")]]
+    source = os.path.join(scratch_dir, "src")
+    out = os.path.join(scratch_dir, "out")
+    snap = spark.createDataFrame([("w2", "alive", "", t0)],
+                                 "name string, status string, lstatus string, last_ping timestamp")
+    everything = []
+    for i, rows in enumerate(batches):
+        everything += rows
+        spark.createDataFrame(rows, WORKER_COMMANDS).coalesce(1).write.parquet(
+            os.path.join(source, f"part-{i}"))
+        got = stream_registry.worker_registry_stream(spark, snap, f"{source}/*/*.parquet", out, 1)
+        want = WorkerFold(snap, spark.createDataFrame(everything, WORKER_COMMANDS), 1000).state()
+        assert _rows(got) == _rows(want), i
