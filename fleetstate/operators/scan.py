@@ -35,21 +35,27 @@ from fleetstate.session import ensure_checkpoint_dir
 
 # None: derive the width from the data so that a chunk holds about ROWS_PER_CHUNK rows.
 DEFAULT_CHUNK_WIDTH = None
-ROWS_PER_CHUNK = 1 << 17
+ROWS_PER_CHUNK = 1 << 22
 _CHUNK = "_chunk"
 
 
+def _width_and_span(df: DataFrame, order: str,
+                    rows_per_chunk: int) -> tuple[int, int | None, int | None]:
+    r = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
+               F.count(F.lit(1)).alias("n")).first()
+    if r["n"] == 0 or r["lo"] is None:
+        return 1, None, None
+    lo, hi = int(r["lo"]), int(r["hi"])
+    span = hi - lo + 1
+    return max(1, min(span, span * rows_per_chunk // int(r["n"]))), lo, hi
+
+
 def width_for(df: DataFrame, order: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> int:
     """A chunk width giving about ``rows_per_chunk`` rows per chunk at the data's density.
 
     One small aggregate (min, max and count of the order column) reaches the driver.
     """
-    r = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-               F.count(F.lit(1)).alias("n")).first()
-    if r["n"] == 0 or r["lo"] is None:
-        return 1
-    span = int(r["hi"]) - int(r["lo"]) + 1
-    return max(1, min(span, span * rows_per_chunk // int(r["n"])))
+    return _width_and_span(df, order, rows_per_chunk)[0]
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -75,11 +81,14 @@ class KeyedScan:
 
     def __init__(self, key: str | Sequence[str], order: str | Sequence[Column],
                  chunk_width: int | None = DEFAULT_CHUNK_WIDTH,
-                 chunk_basis: Column | None = None):
+                 chunk_basis: Column | None = None, start_below: int | None = None):
         """``order`` is a long column name, or several columns ordering each key's rows (use
         negated columns for a descending order). ``chunk_basis`` is the long expression cut into
         chunks; it must not decrease along ``order`` and defaults to the single order column.
+        Rows whose basis is below ``start_below`` are start rows (such as a snapshot placed
+        before a log): they do not count when sizing chunks and join the first chunk.
         """
+        self.start_below = start_below
         self.key = [key] if isinstance(key, str) else list(key)
         if isinstance(order, str):
             self._order_exprs = [F.col(order)]
@@ -93,6 +102,7 @@ class KeyedScan:
         if chunk_width is not None and chunk_width < 1:
             raise ValueError("chunk_width must be positive")
         self.chunk_width = chunk_width
+        self.single_chunk = False
 
     @property
     def _ordering(self) -> list[Column]:
@@ -106,9 +116,17 @@ class KeyedScan:
         """Add the order and chunk columns and distribute rows by (key, chunk); call once."""
         out = df.withColumns(dict(zip(self._order_names, self._order_exprs)))
         out = out.withColumn("_basis", self._basis)
+        lo = None
         if self.chunk_width is None:
-            self.chunk_width = width_for(out, "_basis")
-        out = (out.withColumn(_CHUNK, F.floor(F.col("_basis") / F.lit(self.chunk_width)))
+            sized = out if self.start_below is None else out.filter(
+                F.col("_basis") >= F.lit(self.start_below))
+            self.chunk_width, lo, hi = _width_and_span(sized, "_basis", ROWS_PER_CHUNK)
+            # All rows in one chunk: the scan is a plain window, with nothing to carry.
+            self.single_chunk = lo is None or hi - lo < self.chunk_width
+        # Chunks are counted from the smallest basis, so data narrower than a chunk is one chunk.
+        basis = (F.col("_basis") if lo is None
+                 else F.greatest(F.col("_basis"), F.lit(lo)) - F.lit(lo))
+        out = (out.withColumn(_CHUNK, F.floor(basis / F.lit(self.chunk_width)))
                .drop("_basis"))
         return out.repartition(*[F.col(c) for c in [*self.key, _CHUNK]])
 
@@ -137,6 +155,12 @@ class KeyedScan:
         w = Window.partitionBy(*part).orderBy(*self._ordering)
         w_through = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         w_before = w.rowsBetween(Window.unboundedPreceding, -1)
+        if self.single_chunk:
+            out = base
+            for tmp, e in exprs.items():
+                frame = w_through if tmp.startswith("_t_") else w_before
+                out = out.withColumn(tmp[3:], F.last(f"_v{tmp}", ignorenulls=True).over(frame))
+            return out.drop(*[f"_v{tmp}" for tmp in exprs])
         local = base
         for tmp in exprs:
             frame = w_through if tmp.startswith("_t_") else w_before
@@ -173,6 +197,8 @@ class KeyedScan:
         part = [*self.key, _CHUNK]
         base = df
         w = Window.partitionBy(*part).orderBy(*self._ordering)
+        if self.single_chunk:
+            return base.withColumn(name, F.row_number().over(w).cast("int"))
         local = base.withColumn("_local_pos", F.row_number().over(w))
         sizes = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
         w_chunks = (Window.partitionBy(*self.key).orderBy(_CHUNK)

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ from fleetstate.constants import (
 from fleetstate.functions.affinity import affinity_text
 from fleetstate.functions.json import parse_config
 from fleetstate.functions.times import plus_seconds, to_seconds, ts_lit
-from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH, KeyedScan, width_for
+from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH, KeyedScan
 from fleetstate.operators.workers import SNAPSHOT_SEQ
 
 _SNAP_OP = "_snapshot"
@@ -48,6 +49,7 @@ def _events(state: DataFrame, commands: DataFrame) -> DataFrame:
         F.col("last_ping").alias("ts"),
         "uuid",
         F.lit(_SNAP_OP).alias("op"),
+        F.col("config").alias("a_config"),
         F.col("weight").cast("double").alias("a_weight"),
         F.col("worker_affinity").alias("a_affinity"),
         F.col("worker").alias("a_worker"),
@@ -61,6 +63,7 @@ def _events(state: DataFrame, commands: DataFrame) -> DataFrame:
     is_register = F.col("op") == "register"
     cmds = commands.select(
         "seq", "ts", "uuid", "op",
+        F.when(is_register, F.col("config")).alias("a_config"),
         F.when(is_register, parsed["weight"]).alias("a_weight"),
         F.when(is_register, parsed["worker_affinity"]).alias("a_affinity"),
         F.col("worker").alias("a_worker"),
@@ -73,13 +76,6 @@ def _events(state: DataFrame, commands: DataFrame) -> DataFrame:
     return snap.unionByName(cmds)
 
 
-def _configs(state: DataFrame, commands: DataFrame) -> DataFrame:
-    """Config text by (uuid, seq) of the row that wrote it, joined back only where needed."""
-    snap = state.select("uuid", F.lit(SNAPSHOT_SEQ).cast("long").alias("seq"), "config")
-    regs = commands.filter(F.col("op") == "register").select("uuid", "seq", "config")
-    return snap.unionByName(regs)
-
-
 def _v(c):
     return F.struct(c.alias("v"))
 
@@ -97,17 +93,17 @@ class TopologyFold:
                  as_of: dt.datetime | None = None):
         if as_of is not None:
             commands = commands.filter(F.col("ts") <= ts_lit(as_of))
-        if chunk_width is None:
-            chunk_width = width_for(commands, "seq")
-        self._configs = _configs(state, commands)
+        # Rounds are checkpointed eagerly, so the commands are needed only while folding.
+        commands = commands.persist(StorageLevel.MEMORY_AND_DISK)
         self.applied = self._apply(_events(state, commands), chunk_width)
+        commands.unpersist()
 
     @staticmethod
     def _apply(ev: DataFrame, chunk_width: int) -> DataFrame:
         op = F.col("op")
         snap = op == _SNAP_OP
         seq = F.col("seq")
-        scan = KeyedScan("uuid", "seq", chunk_width)
+        scan = KeyedScan("uuid", "seq", chunk_width, start_below=SNAPSHOT_SEQ + 1)
         df = scan.prepare(ev)
 
         # Round 1: existence, config, clear_error positions.
@@ -197,6 +193,7 @@ class TopologyFold:
                    .otherwise(F.lit("applied")))
         return df.select(
             "seq", "ts", "uuid", "op",
+            F.col("a_config").alias("config_text"),
             F.col("cfg.at").alias("config_seq"),
             F.when(cleared, F.lit(TOPOLOGY_UNASSIGNED)).otherwise(F.col("base.s")).alias("status"),
             worker.alias("worker"),
@@ -223,7 +220,9 @@ class TopologyFold:
         final = (self.applied.groupBy("uuid").agg(last.alias("r"))
                  .filter(F.col("r.exists_after"))
                  .select("uuid", *[F.col(f"r.{c}").alias(c) for c in cols]))
-        cfg = self._configs.withColumnRenamed("seq", "config_seq")
+        cfg = (self.applied.filter(F.col("config_text").isNotNull())
+               .select("uuid", F.col("seq").alias("config_seq"),
+                       F.col("config_text").alias("config")))
         return (final.join(cfg, on=["uuid", "config_seq"], how="left")
                 .select("uuid", "config", "status", "worker", "weight", "worker_affinity",
                         "last_ping", "error", "enabled", "pid"))

@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstate.constants import LSTATUS_NONE, WORKER_ALIVE, WORKER_UNLOADED
 from fleetstate.functions.times import to_seconds, ts_lit
-from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH, KeyedScan, width_for
+from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH, KeyedScan
 
 # Order position of the snapshot's pseudo-command: before every real command.
 SNAPSHOT_SEQ = -(1 << 62)
@@ -64,15 +65,16 @@ class WorkerFold:
                  as_of: dt.datetime | None = None):
         if as_of is not None:
             commands = commands.filter(F.col("ts") <= ts_lit(as_of))
-        if chunk_width is None:
-            chunk_width = width_for(commands, "seq")
+        # Rounds are checkpointed eagerly, so the commands are needed only while folding.
+        commands = commands.persist(StorageLevel.MEMORY_AND_DISK)
         self.applied = self._apply(_events(state, commands), chunk_width)
+        commands.unpersist()
 
     @staticmethod
     def _apply(ev: DataFrame, chunk_width: int) -> DataFrame:
         op = F.col("op")
         snap = op == _SNAP_OP
-        scan = KeyedScan("name", "seq", chunk_width)
+        scan = KeyedScan("name", "seq", chunk_width, start_below=SNAPSHOT_SEQ + 1)
         df = scan.prepare(ev)
         df = scan.last(df, through={
             "status": F.when(op == "register", F.lit(WORKER_ALIVE))

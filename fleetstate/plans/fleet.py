@@ -320,3 +320,24 @@ SELECT a.id, a.ts, a.name, c.cluster FROM (
 LEFT JOIN (SELECT DISTINCT name, cluster FROM worker_clusters) c ON a.name = c.name
 WHERE a.lstatus = 'leader' AND (a.prev IS NULL OR a.prev <> 'leader')
 """
+
+REFRESH_STATUSES_SQL = """
+WITH w AS (
+  SELECT name,
+         CASE WHEN status IN ('alive', 'closing')
+                   AND last_ping < TIMESTAMPTZ '2024-03-01 00:00:00+00' - INTERVAL 30 SECOND
+              THEN 'dead' ELSE status END AS status
+  FROM worker_snapshot),
+t AS (
+  SELECT id, uuid, worker,
+         CASE WHEN status = 'waiting'
+                   AND last_ping < TIMESTAMPTZ '2024-03-01 00:00:00+00' - INTERVAL 30 SECOND
+              THEN 'unassigned' ELSE status END AS status
+  FROM topology_snapshot)
+SELECT id, uuid,
+       CASE WHEN status = 'running'
+                 AND EXISTS (SELECT 1 FROM w WHERE w.status = 'dead' AND w.name = t.worker)
+            THEN 'unassigned' ELSE status END AS status,
+       worker
+FROM t
+"""

@@ -44,6 +44,7 @@ PAIRS = {
                                   fleet.TOPOLOGY_STATUS_DURATIONS_SQL),
     "flapping_topologies": (fleet.flapping_topologies, fleet.FLAPPING_TOPOLOGIES_SQL),
     "leader_changes": (fleet.leader_changes, fleet.LEADER_CHANGES_SQL),
+    "refresh_statuses": (fleet.refresh_statuses, fleet.REFRESH_STATUSES_SQL),
 }
 
 
