@@ -50,15 +50,16 @@ def json_object_valid(text: Column) -> Column:
     return json_valid(text) & F.coalesce(text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
 
 
-def parse_config(config: Column) -> Column:
+def parse_config(config: Column, known_valid: bool = False) -> Column:
     """Parse a topology config that may hold comments.
 
     Returns struct<config_valid, weight, worker_affinity, heartbeat, spouts, bolts>. When the
     config is not one JSON object, all fields but config_valid are null. An absent, null or zero
     weight reads as 1; an absent affinity as an empty list; absent spouts or bolts as 0.
+    ``known_valid`` skips the validity test for configs already checked (valid commands).
     """
     plain = strip_json_comments(config)
-    valid = json_object_valid(plain)
+    valid = F.lit(True) if known_valid else json_object_valid(plain)
     doc = F.from_json(plain, CONFIG_SCHEMA)
     w = doc["general"]["weight"]
 

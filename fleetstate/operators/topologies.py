@@ -59,7 +59,8 @@ def _events(state: DataFrame, commands: DataFrame) -> DataFrame:
         F.col("enabled").alias("a_enabled"),
         F.col("last_ping").alias("a_ping"),
     )
-    parsed = parse_config(F.col("config"))
+    # Register commands reaching the fold are valid, so their configs are known to parse.
+    parsed = parse_config(F.col("config"), known_valid=True)
     is_register = F.col("op") == "register"
     cmds = commands.select(
         "seq", "ts", "uuid", "op",
