@@ -126,3 +126,38 @@ def test_random_topology_logs(spark, seed, width):
     want_hist = sorted((h[0], h[3], h[4], h[7], h[8], h[9]) for h in history)
     assert got_hist == want_hist
     assert sorted(r.id for r in fold.messages().collect()) == sorted(m[0] for m in messages)
+
+
+def test_hot_key_is_split_into_bounded_chunks(spark):
+    """One worker holds two thirds of a made-up log; its rows spread over many chunks, no chunk
+    of one key holds more rows than the chunk width allows, and the fold stays exact."""
+    from pyspark.sql import functions as F
+
+    from fleetstate.operators.scan import KeyedScan
+
+    rng = random.Random(7)
+    cmds = []
+    for seq in range(1, 3001):
+        name = "hot" if seq % 3 else f"w{rng.randint(0, 50)}"
+        op = rng.choice(["register", "ping", "set_status", "delete", "set_lstatus"])
+        st = rng.choice(["alive", "unloaded"]) if op == "set_status" else None
+        ls = "leader" if op == "set_lstatus" else None
+        cmds.append((seq, T0 + dt.timedelta(seconds=seq), name, op, st, ls))
+    df = spark.createDataFrame(cmds, WORKER_COMMANDS)
+    width = 100
+    scan = KeyedScan("name", "seq", width)
+    sizes = scan.prepare(df).groupBy("name", "_chunk").count()
+    hot = sizes.filter(F.col("name") == "hot")
+    assert hot.count() >= 20
+    assert sizes.agg(F.max("count")).first()[0] <= width
+
+    empty = spark.createDataFrame([], "name string, status string, lstatus string, "
+                                      "last_ping timestamp")
+    fold = WorkerFold(empty, df, chunk_width=width)
+    cpdf = pd.DataFrame(cmds, columns=[f.name for f in WORKER_COMMANDS.fields])
+    cpdf["ts"] = pd.to_datetime(cpdf["ts"], utc=True)
+    spdf = pd.DataFrame(columns=["id", "name", "status", "last_ping", "lstatus"])
+    state, outcomes, _ = models.worker_model(spdf, cpdf)
+    got = {r.name: (r.status, r.lstatus) for r in fold.state().collect()}
+    assert got == {k: (v[0], v[1]) for k, v in state.items()}
+    assert {r.seq: r.outcome for r in fold.outcomes().collect()} == outcomes
