@@ -159,3 +159,21 @@ def sessions(heartbeats: DataFrame, key: str, ts: str, timeout_s: int = WORKER_T
     """
     return chain_sessions(partial_sessions(heartbeats, key, ts, timeout_s, bucket_s), key,
                           timeout_s)
+
+
+def daily_uptime(sessions_df: DataFrame, key: str = "name") -> DataFrame:
+    """Per key and UTC day: seconds covered by sessions (clipped at midnight) and sessions seen.
+
+    A session covers [session_start, session_end]; one spanning midnight counts on both days.
+    """
+    days = F.sequence(F.to_date("session_start"), F.to_date("session_end"))
+    per_day = sessions_df.select(key, "session_start", "session_end",
+                                 F.explode(days).alias("day"))
+    day_start = F.col("day").cast("timestamp")
+    day_end = F.date_add(F.col("day"), 1).cast("timestamp")
+    lo = F.greatest(F.col("session_start"), day_start)
+    hi = F.least(F.col("session_end"), day_end)
+    covered = F.unix_micros(hi) - F.unix_micros(lo)
+    return (per_day.groupBy(key, "day")
+            .agg((F.sum(covered) / F.lit(1_000_000)).alias("covered_seconds"),
+                 F.count(F.lit(1)).alias("sessions")))

@@ -187,3 +187,15 @@ def queue_listing(queue: DataFrame) -> DataFrame:
     return queue.select("id", F.col("worker").alias("name"), "cmd",
                         F.when(valid, F.col("content")).alias("data"),
                         valid.alias("data_valid"), "created", "valid_until")
+
+
+def delivery_by_worker(decided: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per worker: delivered, expired and pending counts and the approximate median delay in
+    seconds between queuing and collection of delivered messages."""
+    lat = F.unix_seconds(F.col("delivered_at")) - F.unix_seconds(F.col("created"))
+    return (decided.groupBy("worker").agg(
+        F.count_if(F.col("status") == DELIVERED).alias("delivered"),
+        F.count_if(F.col("status") == EXPIRED).alias("expired"),
+        F.count_if(F.col("status") == PENDING).alias("pending"),
+        F.percentile_approx(F.when(F.col("status") == DELIVERED, lat), 0.5, accuracy)
+        .cast("long").alias("median_delay")))

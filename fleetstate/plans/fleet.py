@@ -341,3 +341,16 @@ SELECT id, uuid,
        worker
 FROM t
 """
+
+
+def worker_uptime(spark: SparkSession, base: str,
+                  timeout_s: int = WORKER_TIMEOUT_S) -> DataFrame:
+    """Per worker and day: seconds covered by heartbeat sessions, and how many sessions."""
+    return liveness.daily_uptime(worker_sessions(spark, base, timeout_s))
+
+
+def message_delivery_by_worker(spark: SparkSession, base: str,
+                               now: dt.datetime = NOW) -> DataFrame:
+    """Per addressed worker: delivered, expired and pending messages, and the median delay."""
+    q = read_table(spark, base, "message_queue")
+    return messages.delivery_by_worker(messages.delivery(q, polls(spark, base), now))
