@@ -3,24 +3,27 @@
 Replaying a command log means, for every command, knowing the latest value each column was
 given by earlier commands of the same key. A plain window partitioned by key sorts a key's whole
 log in one task; a key holding a third of the log would stall the job. ``KeyedScan`` instead
-cuts each key's log into chunks of ``chunk_width`` consecutive positions of the order column (a
-global sequence, so a chunk holds the same rows whatever their keys; by default the width is
-derived from the data's density so that a chunk holds about ``ROWS_PER_CHUNK`` rows), and
-computes the scan in two exact levels:
+cuts the order column (a global sequence such as ``seq``, or a time) into chunks of
+``chunk_width`` consecutive values, and computes the scan in two exact levels:
 
 1. inside each (key, chunk), a window gives the local running value;
-2. each chunk's last written value is aggregated (partially, before the shuffle), and a small
-   window over those per-key chunk summaries gives the value carried into each chunk.
-
-The final value is the local one, or the carried one where the chunk has not written yet. Task
-sizes are bounded by ``chunk_width`` rows in level 1 and by (order range / ``chunk_width``) rows
-per key in level 2; a width near the square root of the order range balances the two.
-
-``prepare`` repartitions the rows once on (key, chunk); every later round keeps that hash
-partitioning (the carry join is broadcast when small, or shuffles only the small side), so a
-round costs no shuffle of the rows themselves. Because a round reads its input twice (local
-window and chunk summary), ``last`` cuts the lineage after each round with ``checkpoint()`` into
-the session's checkpoint folder; otherwise chained rounds would replay each other's plans.
+2. each chunk's last written value is aggregated per (key, chunk), and a small window over a
+   key's chunk summaries gives the value carried into each chunk.
+
+The final value is the local one, or the carried one where the chunk has not written yet.
+
+Sizes: a level-1 task holds one key's rows of one chunk, never more than the whole chunk holds
+across all keys; by default the width is derived from the data (range of the order column times
+``ROWS_PER_CHUNK`` over the row count), so a chunk holds about ``ROWS_PER_CHUNK`` rows at the
+data's average density. A level-2 task holds one key's chunk summaries: at most the number of
+chunks, about rows / ``ROWS_PER_CHUNK``, whatever the key's share of the log. When all rows fall
+in one chunk the scan is a plain window with nothing to carry.
+
+``prepare`` repartitions the rows once on (key, chunk); later rounds keep that hash partitioning
+(the carry join is broadcast by adaptive execution when small, or shuffles only the small side).
+With several chunks a round reads its input twice (local window and chunk summary), so ``last``
+cuts the lineage after each round with ``checkpoint()`` into the session's checkpoint folder;
+otherwise chained rounds would replay each other's plans.
 """
 
 from __future__ import annotations
