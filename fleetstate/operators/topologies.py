@@ -116,7 +116,7 @@ class TopologyFold:
             through={
                 "exists_after": exists_write,
                 "cfg": F.when((op == "register") | snap, F.struct(
-                    seq.alias("at"), F.col("a_weight").alias("weight"),
+                    F.col("a_weight").alias("weight"),
                     F.col("a_affinity").alias("worker_affinity"))),
                 "clear_through": clear_pos,
             },
@@ -195,7 +195,6 @@ class TopologyFold:
         return df.select(
             "seq", "ts", "uuid", "op",
             F.col("a_config").alias("config_text"),
-            F.col("cfg.at").alias("config_seq"),
             F.when(cleared, F.lit(TOPOLOGY_UNASSIGNED)).otherwise(F.col("base.s")).alias("status"),
             worker.alias("worker"),
             F.col("cfg.weight").alias("weight"),
@@ -214,19 +213,19 @@ class TopologyFold:
         return self.applied.filter(F.col("op") != _SNAP_OP)
 
     def state(self) -> DataFrame:
-        """The registry after all commands: one row per existing topology."""
-        cols = ["config_seq", "status", "worker", "weight", "worker_affinity", "last_ping",
-                "error", "enabled", "pid"]
+        """The registry after all commands: one row per existing topology.
+
+        One aggregation per uuid: the last row's values, and the last config text written
+        (the config of the last register, or of the snapshot), which is the row's config.
+        """
+        cols = ["status", "worker", "weight", "worker_affinity", "last_ping", "error",
+                "enabled", "pid"]
         last = F.max_by(F.struct("exists_after", *cols), F.col("seq"))
-        final = (self.applied.groupBy("uuid").agg(last.alias("r"))
-                 .filter(F.col("r.exists_after"))
-                 .select("uuid", *[F.col(f"r.{c}").alias(c) for c in cols]))
-        cfg = (self.applied.filter(F.col("config_text").isNotNull())
-               .select("uuid", F.col("seq").alias("config_seq"),
-                       F.col("config_text").alias("config")))
-        return (final.join(cfg, on=["uuid", "config_seq"], how="left")
-                .select("uuid", "config", "status", "worker", "weight", "worker_affinity",
-                        "last_ping", "error", "enabled", "pid"))
+        text = F.col("config_text")
+        config = F.max_by(text, F.when(text.isNotNull(), F.col("seq")))
+        return (self.applied.groupBy("uuid").agg(last.alias("r"), config.alias("config"))
+                .filter(F.col("r.exists_after"))
+                .select("uuid", "config", *[F.col(f"r.{c}").alias(c) for c in cols]))
 
     def outcomes(self) -> DataFrame:
         return self.commands().select("seq", "uuid", "op", "outcome")
