@@ -131,7 +131,9 @@ class KeyedScan:
                  else F.greatest(F.col("_basis"), F.lit(lo)) - F.lit(lo))
         out = (out.withColumn(_CHUNK, F.floor(basis / F.lit(self.chunk_width)))
                .drop("_basis"))
-        return out.repartition(*[F.col(c) for c in [*self.key, _CHUNK]])
+        # One chunk: partitioning by the key alone also serves later per-key aggregations.
+        spread = self.key if self.single_chunk else [*self.key, _CHUNK]
+        return out.repartition(*[F.col(c) for c in spread])
 
     def finish(self, df: DataFrame) -> DataFrame:
         return df.drop(_CHUNK, *self._order_names)

@@ -116,17 +116,18 @@ def _replay_inputs(store: BatchStore, spec: _Spec, start: DataFrame, late_keys:
     key = spec.key
     log = store.read_all("log", _with_batch(spec.commands))
     log = log.join(late_keys, on=key, how="left_semi")
-    mins = log.groupBy(key, "batch").agg(F.min("seq").alias("_min"))
+    # A change exists only for a batch that touched its key, so every change has a row here;
+    # _later_min is the smallest seq the key received in any later batch.
+    later = Window.partitionBy(key).orderBy(F.col("batch").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    mins = (log.groupBy(key, "batch").agg(F.min("seq").alias("_min"))
+            .withColumn("_later_min", F.min("_min").over(later))
+            .select(key, "batch", "_later_min"))
     changes = (store.read_all("changes", _with_batch(reg_schema))
                .filter(F.col("batch") < batch_id)
                .join(late_keys, on=key, how="left_semi"))
-    both = (changes.withColumn("_kind", F.lit(0)).withColumn("_min", F.lit(None).cast("long"))
-            .unionByName(mins.withColumn("_kind", F.lit(1)), allowMissingColumns=True))
-    later = Window.partitionBy(key).orderBy(F.col("batch").desc(), F.col("_kind")) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    safe = (both.withColumn("_later_min", F.min("_min").over(later))
-            .filter((F.col("_kind") == 0)
-                    & (F.col("_later_min").isNull() | (F.col("last_seq") < F.col("_later_min")))))
+    safe = (changes.join(mins, on=[key, "batch"], how="left")
+            .filter(F.col("_later_min").isNull() | (F.col("last_seq") < F.col("_later_min"))))
     cols = spec.state.fieldNames()
     best = (safe.groupBy(key)
             .agg(F.max_by(F.struct("exists", "last_seq", *[c for c in cols if c != key]),
