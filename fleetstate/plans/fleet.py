@@ -354,3 +354,17 @@ def message_delivery_by_worker(spark: SparkSession, base: str,
     """Per addressed worker: delivered, expired and pending messages, and the median delay."""
     q = read_table(spark, base, "message_queue")
     return messages.delivery_by_worker(messages.delivery(q, polls(spark, base), now))
+
+REFRESHED_WORKERS_SQL = """
+WITH w AS (
+  SELECT id, name, last_ping, lstatus,
+         CASE WHEN status IN ('alive', 'closing')
+                   AND last_ping < TIMESTAMPTZ '2024-03-01 00:00:00+00' - INTERVAL 30 SECOND
+              THEN 'dead' ELSE status END AS status
+  FROM worker_snapshot)
+SELECT id, name, status, last_ping,
+       CASE WHEN lstatus <> '' AND (last_ping < TIMESTAMPTZ '2024-03-01 00:00:00+00'
+                 - INTERVAL 10 SECOND OR status IS DISTINCT FROM 'alive')
+            THEN '' ELSE lstatus END AS lstatus
+FROM w
+"""

@@ -45,6 +45,7 @@ PAIRS = {
     "flapping_topologies": (fleet.flapping_topologies, fleet.FLAPPING_TOPOLOGIES_SQL),
     "leader_changes": (fleet.leader_changes, fleet.LEADER_CHANGES_SQL),
     "refresh_statuses": (fleet.refresh_statuses, fleet.REFRESH_STATUSES_SQL),
+    "refreshed_workers": (fleet.refreshed_workers, fleet.REFRESHED_WORKERS_SQL),
 }
 
 
