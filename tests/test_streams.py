@@ -117,6 +117,9 @@ def test_delivery_stream(spark, small, split, scratch_dir):
 def test_count_stream(spark, small, split, scratch_dir):
     wsource, wexpose = split["worker_commands"]
     tsource, texpose = split["topology_commands"]
+    wexpose(2)
+    texpose(2)
+    counts.command_count_stream(spark, _glob(wsource), _glob(tsource), scratch_dir, 1)
     wexpose(PARTS)
     texpose(PARTS)
     got = counts.command_count_stream(spark, _glob(wsource), _glob(tsource), scratch_dir, 1)
