@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstate.llm import jobs, language, line_runs, mixing, packing, simhash
+from fleetstate.llm.storage import stored
 from fleetstate.session import new_run_dir
 
 
@@ -30,7 +31,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    copies = stored(groups.filter("doc_id <> component_id").select("doc_id"), "copies")
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StringType
 
+from fleetstate.llm.storage import stored
 from fleetstate.llm.words import utf8
-from fleetstate.session import ensure_checkpoint_dir
 
 MIN_WORDS = 50
 LINE = pa.struct([("line", pa.int64()), ("runs", pa.list_(pa.int32()))])
@@ -81,7 +81,7 @@ def double(ranks: DataFrame, lines: int) -> DataFrame:
 def repeated_runs(lines: DataFrame) -> DataFrame:
     """``(doc, pos, size)`` of every run in ``runs`` that also stands earlier in the corpus."""
     often = lines.groupBy("rank").count().filter("count > 1").select("rank")
-    shared = lines.join(often, "rank").checkpoint()
+    shared = stored(lines.join(often, "rank"), "repeated-lines")
     runs = shared.select("doc", "pos", F.explode("runs").alias("size"))
     longest = runs.agg(F.max("size")).first()[0] or 0
     ranks, size, found = shared.select("doc", "pos", "rank"), 1, None
@@ -96,7 +96,7 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
             .filter(F.struct("doc", "pos") > F.col("first")).select("doc", "pos", "size")
         found = later if found is None else found.union(later)
         if 2 * size <= longest:
-            ranks = double(ranks, size).checkpoint()
+            ranks = stored(double(ranks, size), "line-ranks")
         size *= 2
     return runs.limit(0) if found is None else found
 
@@ -123,7 +123,6 @@ def remove_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column
     Texts without repeated runs stay as they are, null ones included. Rows with equal id and text
     are one document: they lose the same lines. Further columns are kept.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     named = docs.withColumn("doc", F.struct(F.col(id_column).alias("id"),
                                             F.xxhash64(text_column).alias("text")))
     runs = repeated_runs(_lines(named, text_column, min_words)).groupBy("doc").agg(

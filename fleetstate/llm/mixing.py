@@ -6,19 +6,23 @@ after the other, until all margins fit. No rate exceeds 1, so no document is nee
 document is drawn if a hash of its id falls below its cell's rate.
 
 Everything is a DataFrame operation. The corpus is read once to count tokens per cell and once to
-draw; raking touches only the table of cells, checkpointed each round.
+draw; raking touches only the table of cells, checkpointed every few rounds.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetstate.llm.storage import stored
 from fleetstate.session import ensure_checkpoint_dir
 
 MARGINS = ("source", "lang", "topic")
+BYTES_PER_TOKEN = 4
+#: Raking rounds in one job.
+ROUNDS_TOGETHER = 5
 #: Topics by text that tells them, tried in this order; other documents are "general".
 TOPICS = {
     "legal": ("icense", "icence", "opyright", "ights reserved"),
@@ -36,52 +40,60 @@ def topic_of(text: Column) -> Column:
 
 
 def token_count(text: Column) -> Column:
-    """Words, told by the spaces and line breaks between them; null and empty texts have none."""
-    plain = F.trim(F.translate(text, "\n\t\r", "   "))
-    words = F.length(plain) - F.length(F.translate(plain, " ", "")) + 1
-    return F.when(F.length(plain) > 0, words).otherwise(0).cast("long")
+    """Tokens, estimated from the text's size in bytes; null and empty texts have none."""
+    return F.coalesce(F.ceil(F.octet_length(text) / BYTES_PER_TOKEN), F.lit(0)).cast("long")
 
 
-def tempered_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
-    """Target shares ``(margin, target)`` that flatten a margin: its shares to the given power."""
-    sizes = cells.groupBy(margin).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias("w"))
-    whole = sizes.agg(F.sum("w")).first()[0]
-    return sizes.select(margin, F.try_divide("w", F.lit(whole)).alias("target"))
+def with_targets(cells: DataFrame, power: float) -> DataFrame:
+    """Adds ``target_<margin>``: each category's share of the tokens, flattened by the power."""
+    for margin in MARGINS:
+        sizes = cells.groupBy(margin).agg(
+            F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias(f"target_{margin}"))
+        whole = sizes.agg(F.sum(f"target_{margin}")).first()[0]
+        cells = cells.join(sizes.withColumn(
+            f"target_{margin}", F.try_divide(f"target_{margin}", F.lit(whole))), margin)
+    return cells
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float = 0.5,
-         rounds: int = 30, tolerance: float = 0.005) -> DataFrame:
+def with_given_targets(cells: DataFrame, targets: DataFrame) -> DataFrame:
+    """Adds ``target_<margin>`` from rows ``(margin, category, share)``, null where there is none."""
+    for margin in MARGINS:
+        own = targets.filter(F.col("margin") == margin).select(
+            F.col("category").alias(margin), F.col("share").alias(f"target_{margin}"))
+        cells = cells.join(own, margin, "left")
+    return cells
+
+
+def rake(cells: DataFrame, keep: float = 0.5, rounds: int = 50, tolerance: float = 0.002) -> DataFrame:
     """Sampling ``rate`` of every cell with ``tokens``, so that each margin meets its targets.
 
     ``keep`` is the share of all tokens to draw. Rates stop at 1: where a target asks for more
     tokens than there are, all are taken and the rest of the mix comes as close as it can.
     """
     ensure_checkpoint_dir(cells.sparkSession)
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    wanted = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
     rated = cells.withColumn("rate", F.lit(float(keep))).checkpoint()
-    for _ in range(rounds):
-        before = rated
-        for margin, target in targets.items():
-            now = rated.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("rate")).alias("now"))
-            factors = now.join(target, margin).select(
-                margin, F.try_divide(F.col("target") * keep * total, F.col("now")).alias("factor"))
-            rated = rated.join(factors, margin, "left").withColumn(
-                "rate", F.least(F.lit(1.0), F.col("rate") * F.coalesce("factor", F.lit(1.0)))) \
-                .drop("factor")
+    for _ in range(0, rounds, ROUNDS_TOGETHER):
+        for _ in range(ROUNDS_TOGETHER):
+            rated = rated.withColumn("before", F.col("rate"))
+            for margin in MARGINS:
+                now = F.sum(F.col("tokens") * F.col("rate")).over(Window.partitionBy(margin))
+                factor = F.coalesce(F.try_divide(F.col(f"target_{margin}") * wanted, now), F.lit(1.0))
+                rated = rated.withColumn("rate", F.least(F.lit(1.0), F.col("rate") * factor))
         rated = rated.checkpoint()
-        change = rated.select(*targets, F.col("rate").alias("new")).join(before, list(targets)) \
-            .agg(F.max(F.abs(F.col("new") - F.col("rate")))).first()[0]
+        change = rated.agg(F.max(F.abs(F.col("rate") - F.col("before")))).first()[0]
         if change is None or change < tolerance:
             break
-    return rated
+    return rated.drop("before")
 
 
 def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         source_column: str = "source", language_column: str = "lang", power: float = 0.7,
-        keep: float = 0.5, targets: dict[str, DataFrame] | None = None) -> DataFrame:
+        keep: float = 0.5, targets: DataFrame | None = None) -> DataFrame:
     """``docs`` with a struct column ``mix``: source, lang, topic, tokens, rate and ``drawn``.
 
-    Without ``targets`` each margin is flattened by ``power``. A null source or language is the
+    ``targets`` may give target shares ``(margin, category, share)``; without them each margin is
+    flattened by ``power``. Categories without a target keep their part. A null source or language is the
     category "" and null texts have no tokens. Rows with the same id are drawn together. A column
     of ``docs`` that is called ``mix`` is replaced; the others are kept.
     """
@@ -92,8 +104,9 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         .groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
     ensure_checkpoint_dir(docs.sparkSession)
     cells = cells.checkpoint()
-    targets = targets or {m: tempered_targets(cells, m, power).checkpoint() for m in MARGINS}
-    rates = rake(cells, targets, keep).select(F.struct(*MARGINS).alias("_cell"), F.col("rate").alias("_rate"))
+    aimed = with_targets(cells, power) if targets is None else with_given_targets(cells, targets)
+    rates = stored(rake(aimed, keep).select(
+        F.struct(*MARGINS).alias("_cell"), F.col("rate").alias("_rate")), "rates")
     chance = F.pmod(F.xxhash64(F.col(id_column), F.lit("mix")), F.lit(1 << 52)) / float(1 << 52)
     return docs.withColumn("_cell", F.struct(*(c.alias(m) for m, c in cell.items()))) \
         .join(rates, "_cell").withColumn("mix", F.struct(

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from fleetstate.session import ensure_checkpoint_dir
+from fleetstate.llm.storage import stored
 
-TABLES, PROBES = 8, 16
+#: Enough to find neighbours at a cosine of only 0.3; closer ones need fewer.
+TABLES, PROBES = 12, 20
 CHUNK_ROWS = 20_000
 
 
@@ -48,7 +49,7 @@ def nearest_axes(vectors: np.ndarray, table: int, count: int) -> np.ndarray:
     return np.argsort(-heights, axis=1, kind="stable")[:, :count]
 
 
-def bucket_column(vector: str, tables: int, probes: int) -> "F.Column":
+def bucket_column(vector: str, tables: int, probes: int) -> Column:
     """All buckets of a vector as numbers: table times axes plus axis."""
     @F.arrow_udf(ArrayType(IntegerType()))
     def buckets(column: pa.Array) -> pa.Array:
@@ -65,7 +66,8 @@ def bucket_column(vector: str, tables: int, probes: int) -> "F.Column":
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``(id, v)`` of vectors with the most common width, finite components and a length over zero."""
     rows = vectors.select(F.col(id_column).cast("bigint").alias("id"),
-                          F.col(vector_column).cast("array<double>").alias("v")).filter(
+                          F.col(vector_column).cast("array<double>").alias("v"),
+                          F.col("_asked").alias("asked")).filter(
         F.col("id").isNotNull() & F.col("v").isNotNull()
         & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("v", lambda x: x != 0))
@@ -110,14 +112,20 @@ def _best(queries: DataFrame, data: DataFrame, best: int, parts: int) -> DataFra
             wanted, points = np.stack(asked["v"].to_numpy()), np.stack(held["v"].to_numpy())
             query_ids, least, ids = asked["id"].to_numpy(), held["least"].to_numpy(), held["ids"]
             held_groups = groups(held)
-            taken = []
+            query, score, taken = [], [], []
             for code, rows in groups(asked).items():
                 if (own := held_groups.get(code)) is not None:
-                    for q, (near, score) in zip(rows, best_of(wanted[rows], points[own], least[own], best)):
-                        found["query_id"] += [query_ids[q]] * len(near)
-                        found["score"] += score.tolist()
+                    for q, (near, cosines) in zip(rows, best_of(wanted[rows], points[own], least[own], best)):
+                        query += [query_ids[q]] * len(near)
+                        score += cosines.tolist()
                         taken += own[near].tolist()
-            found["least"], found["ids"] = least[taken] if taken else [], ids.take(pa.array(taken, pa.int64()))
+            query, score, taken = np.array(query, np.int64), np.array(score), np.array(taken, np.int64)
+            _, once = np.unique(np.stack([query, least[taken]]), axis=1, return_index=True)
+            order = once[np.lexsort((least[taken[once]], -score[once], query[once]))]
+            first = np.searchsorted(query[order], query[order])
+            order = order[np.arange(len(order)) - first < best]
+            found = {"query_id": query[order], "least": least[taken[order]],
+                     "ids": ids.take(pa.array(taken[order])), "score": score[order]}
         return pa.table(found, schema=FOUND)
 
     part = F.pmod(F.xxhash64("bucket", "chunk"), F.lit(parts)).alias("part")
@@ -135,7 +143,7 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
         .filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def nearest(vectors: DataFrame, is_query: "F.Column", k: int = 5, id_column: str = "vec_id",
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id",
             vector_column: str = "embedding", tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found for every query row.
 
@@ -143,14 +151,15 @@ def nearest(vectors: DataFrame, is_query: "F.Column", k: int = 5, id_column: str
     and odd-width vectors take no part, and neither do rows without an id. Rows with the same id
     and vector count once.
     """
-    ensure_checkpoint_dir(vectors.sparkSession)
-    rows = usable(vectors, id_column, vector_column).distinct()
-    asked = rows.join(usable(vectors.filter(is_query), id_column, vector_column)
-                      .select("id").distinct(), "id", "left_semi").checkpoint()
+    rows = stored(usable(vectors.withColumn("_asked", is_query), id_column, vector_column)
+                  .distinct(), "vectors")
+    asked = rows.filter("asked").drop("asked")
+    rows = rows.drop("asked")
     order = Window.partitionBy("v").orderBy("id")
-    points = rows.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= k + 1) \
-        .groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")) \
-        .withColumn("least", F.col("ids")[0]).checkpoint()
+    points = stored(
+        rows.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= k + 1)
+        .groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        .withColumn("least", F.col("ids")[0]), "points")
 
     dealt = points.withColumn("bucket", F.explode(bucket_column("v", tables, 1)))
     chunks = dealt.groupBy("bucket").agg(
@@ -162,10 +171,10 @@ def nearest(vectors: DataFrame, is_query: "F.Column", k: int = 5, id_column: str
         .join(chunks, "bucket").withColumn("chunk", every_chunk)
     total = rows.select("id").distinct().count()
     parts = max(1, -(-total // CHUNK_ROWS))
-    found = _ranked(_best(probing, data, k + 1, tables * parts), k).checkpoint()
+    found = stored(_ranked(_best(probing, data, k + 1, tables * parts), k), "neighbours")
 
-    short = asked.join(found.groupBy("query_id").count().filter(F.col("count") >= min(k, total - 1)),
-                       asked["id"] == F.col("query_id"), "left_anti").checkpoint()
+    short = stored(asked.join(found.groupBy("query_id").count().filter(F.col("count") >= min(k, total - 1)),
+                       asked["id"] == F.col("query_id"), "left_anti"), "short-queries")
     if short.isEmpty():
         return found
     every = F.lit(parts).alias("chunks")

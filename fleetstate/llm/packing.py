@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from fleetstate.llm.storage import stored
 from fleetstate.llm.tokens import fast_tokenizer
-from fleetstate.session import ensure_checkpoint_dir
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
@@ -105,8 +105,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shards: int = 64) -> DataF
 
     Further columns are kept. Sequences are numbered from 0 without gaps.
     """
-    ensure_checkpoint_dir(pieces.sparkSession)
-    dealt = pieces.withColumn("_shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(shards))).checkpoint()
+    shard = F.pmod(F.xxhash64(*pieces.columns), F.lit(shards))
+    dealt = stored(pieces.withColumn("_shard", shard), "pieces")
     counts = dealt.groupBy("length", "_shard").count()
     histogram: dict[int, int] = {}
     shard_rows = []

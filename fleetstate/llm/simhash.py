@@ -24,13 +24,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from fleetstate.llm.components import connected_components
+from fleetstate.llm.storage import stored
 from fleetstate.llm.words import utf8
-from fleetstate.session import ensure_checkpoint_dir
 
 SEED = 42
 REFERENCES = np.random.default_rng(20240301).integers(0, 2**64, 32, np.uint64)
@@ -56,7 +56,7 @@ def fingerprint(raw: bytes, shingle_words: int = 3) -> int:
     return int(np.packbits(ones * 2 > len(codes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, text_column: str, shingle_words: int) -> "F.Column":
+def fingerprints(text_column: str, shingle_words: int) -> Column:
     @F.arrow_udf(LongType())
     def simhash(raw: pa.Array) -> pa.Array:
         values = [fingerprint(x.as_py(), shingle_words) for x in raw]
@@ -147,7 +147,7 @@ def fingerprint_links(nodes: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints ``fp`` within ``max_bits`` bits."""
     dealt = _deal(nodes, max_bits + 2, 2)
     sizes = dealt.groupBy("point").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = dealt.join(sizes, "point").checkpoint()
+    shared = stored(dealt.join(sizes, "point"), "meeting-points")
     few = _links(shared.filter(F.col("n") <= MAX_MEMBERS), max_bits)
     crowded = shared.filter(F.col("n") > MAX_MEMBERS).select("fp").distinct()
     finer = _deal(crowded, max_bits + 6, 6)
@@ -161,9 +161,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Texts without words, null ones included, have fingerprint zero and are linked like others.
     Rows with a null id get their component too, but never name one. Repeated rows stay.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    prints = docs.select(F.col(id_column), fingerprints(docs, text_column, shingle_words)
-                         .alias("fp")).checkpoint()
+    prints = stored(docs.select(F.col(id_column), fingerprints(text_column, shingle_words)
+                                .alias("fp")), "fingerprints")
     nodes = prints.groupBy("fp").agg(F.min(id_column).alias("least"))
     groups = connected_components(fingerprint_links(nodes.select("fp"), max_bits))
     named = nodes.join(groups.withColumnRenamed("node", "fp"), "fp", "left") \
