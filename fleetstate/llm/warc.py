@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from fleetstate.llm.storage import stored
 
 BLOCK_LINES = 1000
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -97,7 +98,8 @@ def with_revisits(pages: DataFrame, id_column: str, html_column: str,
                   least_bytes: int = 0) -> DataFrame:
     """Adds ``refers_to``: the largest page id with the same payload, null for that page itself.
 
-    Payloads of under ``least_bytes`` bytes are never revisits. Only digests and ids are shuffled.
+    Payloads of under ``least_bytes`` bytes are never revisits. They are told by digests and ids;
+    the pages themselves are shuffled only if the revisits are too many to broadcast.
     """
     payload = F.coalesce(F.col(html_column).cast("string"), F.lit(""))
     keyed = pages.withColumn("_digest", F.sha1(payload.cast("binary")))
@@ -106,8 +108,8 @@ def with_revisits(pages: DataFrame, id_column: str, html_column: str,
     shared = keys.groupBy("_digest").agg(F.max("_page").alias("refers_to"),
                                          F.min("_page").alias("_least")) \
         .filter("_least < refers_to").drop("_least")
-    revisits = keys.join(shared, "_digest").filter("_page < refers_to").distinct() \
-        .withColumnRenamed("_digest", "_same")
+    revisits = stored(keys.join(shared, "_digest").filter("_page < refers_to").distinct()
+                      .withColumnRenamed("_digest", "_same"), "revisits")
     return keyed.join(revisits, (keyed[id_column] == revisits["_page"])
                       & (keyed["_digest"] == revisits["_same"]), "left") \
         .drop("_page", "_same", "_digest")
