@@ -88,29 +88,34 @@ class Machines:
         return self.classes[best], float(1 / (1 + np.exp(-2 * min(own))))
 
 
-def fit_machine(features: np.ndarray, signs: np.ndarray, cost: float = 10.0,
+def fit_machine(rows: np.ndarray, signs: np.ndarray, cost: float = 10.0,
                 passes: int = 20) -> np.ndarray:
     """Weights of a linear support vector machine with squared hinge loss; the last is the offset.
 
     Dual coordinate descent: each step sets one row's multiplier to its best value.
     """
-    rows = np.hstack([features, np.ones((len(features), 1), np.float32)]).astype(np.float64)
-    weights, multipliers = np.zeros(rows.shape[1]), np.zeros(len(rows))
-    scale = (rows ** 2).sum(axis=1) + 0.5 / cost
+    weights, offset, multipliers = np.zeros(rows.shape[1], np.float32), 0.0, np.zeros(len(rows))
+    scale = np.einsum("ij,ij->i", rows, rows) + 1 + 0.5 / cost
     order = np.random.default_rng(7)
     for _ in range(passes):
         for i in order.permutation(len(rows)):
-            slope = signs[i] * (weights @ rows[i]) - 1 + multipliers[i] * 0.5 / cost
+            slope = signs[i] * (weights @ rows[i] + offset) - 1 + multipliers[i] * 0.5 / cost
             new = max(multipliers[i] - slope / scale[i], 0.0)
-            weights += (new - multipliers[i]) * signs[i] * rows[i]
+            step = (new - multipliers[i]) * signs[i]
+            weights += np.float32(step) * rows[i]
+            offset += step
             multipliers[i] = new
-    return weights
+    return np.append(weights, offset)
 
 
 def _fit_group(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([("text_hash", "ascending")])
-    features = np.stack(rows["features"].to_numpy())
-    weights = fit_machine(features, rows["sign"].to_numpy())
+    order = np.argsort(rows["text_hash"].to_numpy(), kind="stable")
+    features = np.empty((len(order), FEATURES), np.float32)
+    at = 0
+    for part in rows["features"].chunks:  # filled in place: a group is the largest thing here
+        features[at:at + len(part)] = part.flatten().to_numpy().reshape(len(part), FEATURES)
+        at += len(part)
+    weights = fit_machine(features[order], rows["sign"].to_numpy()[order])
     return pa.table({"machine": rows["machine"][:1], "weights": pa.array([weights.tolist()])})
 
 
@@ -145,7 +150,7 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, text_column: str = "text", label_column: str = "lang",
-          texts_per_language: int = 600, max_languages: int = 200) -> LanguageModel:
+          texts_per_language: int = 300, max_languages: int = 200) -> LanguageModel:
     """Fit on about ``texts_per_language`` texts for each of the most frequent labels.
 
     Texts are drawn by a hash of their content. Rows without a label or text teach nothing;

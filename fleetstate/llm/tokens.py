@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -28,8 +28,7 @@ def byte_characters() -> dict[str, int]:
 
 class FastTokenizer:
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.whole = Tokenizer.from_file(path)
+        self.path = path
         with open(path, encoding="utf-8") as file:
             model = json.load(file)
         self.special = [t["content"] for t in model.get("added_tokens", ())]
@@ -39,6 +38,11 @@ class FastTokenizer:
         self.merge = tiktoken.Encoding("text", pat_str=PIECES, mergeable_ranks=ranks,
                                        special_tokens={}).encode_ordinary
 
+    @cached_property
+    def whole(self) -> Tokenizer:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        return Tokenizer.from_file(self.path)
+
     def ids(self, text: str) -> np.ndarray:
         if any(s in text for s in self.special):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4")
