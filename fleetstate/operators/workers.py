@@ -30,7 +30,7 @@ from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH, KeyedScan
 
 # Order position of the snapshot's pseudo-command: before every real command.
 SNAPSHOT_SEQ = -(1 << 62)
-_SNAP_OP = "_snapshot"
+SNAPSHOT_OP = "_snapshot"
 
 
 def _events(state: DataFrame, commands: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def _events(state: DataFrame, commands: DataFrame) -> DataFrame:
         F.lit(SNAPSHOT_SEQ).cast("long").alias("seq"),
         F.col("last_ping").alias("ts"),
         "name",
-        F.lit(_SNAP_OP).alias("op"),
+        F.lit(SNAPSHOT_OP).alias("op"),
         F.col("status").alias("a_status"),
         F.col("lstatus").alias("a_lstatus"),
         F.col("last_ping").alias("a_ping"),
@@ -73,7 +73,7 @@ class WorkerFold:
     @staticmethod
     def _apply(ev: DataFrame, chunk_width: int) -> DataFrame:
         op = F.col("op")
-        snap = op == _SNAP_OP
+        snap = op == SNAPSHOT_OP
         scan = KeyedScan("name", "seq", chunk_width, start_below=SNAPSHOT_SEQ + 1)
         df = scan.prepare(ev)
         df = scan.last(df, through={
@@ -106,7 +106,7 @@ class WorkerFold:
         )
 
     def commands(self) -> DataFrame:
-        return self.applied.filter(F.col("op") != _SNAP_OP)
+        return self.applied.filter(F.col("op") != SNAPSHOT_OP)
 
     def state(self) -> DataFrame:
         """The registry after all commands: one row per existing worker."""

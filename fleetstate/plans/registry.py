@@ -16,11 +16,12 @@ from pyspark.sql import Window
 
 from fleetstate.constants import utc
 from fleetstate.functions.json import parse_config
-from fleetstate.functions.times import to_seconds
+from fleetstate.functions.times import to_seconds, ts_lit
 from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH
 from fleetstate.operators.topologies import TopologyFold
-from fleetstate.operators.workers import WorkerFold
-from fleetstate.sources.ingest import valid_topology_commands, valid_worker_commands
+from fleetstate.operators.workers import SNAPSHOT_OP, WorkerFold
+from fleetstate.sources.ingest import (
+    drop_replays, valid_topology_commands_with_replays, valid_worker_commands_with_replays)
 from fleetstate.sources.schemas import TOPOLOGY_STATE
 from fleetstate.sources.tables import read_table, topology_registry, worker_registry
 
@@ -28,31 +29,42 @@ NOW = utc(2024, 3, 15)
 MIDPOINT = utc(2024, 3, 8)
 
 
-def worker_commands(spark: SparkSession, base: str) -> DataFrame:
-    """Valid worker commands, one per seq."""
-    return valid_worker_commands(read_table(spark, base, "worker_commands"))
+def _narrowed(commands: DataFrame, ops: tuple[str, ...] | None, as_of: dt.datetime | None) -> DataFrame:
+    """Filter a raw log before replays are removed: copies are equal, so both orders agree, and
+    this one reaches the scan."""
+    if ops is not None:
+        commands = commands.filter(F.col("op").isin(*ops))
+    return commands if as_of is None else commands.filter(F.col("ts") <= ts_lit(as_of))
+
+
+def worker_commands(spark: SparkSession, base: str, ops: tuple[str, ...] | None = None,
+                    as_of: dt.datetime | None = None, replays: bool = False) -> DataFrame:
+    """Valid worker commands, one per seq. ``replays`` keeps copies, for jobs that only take a
+    first, last or distinct value and so needn't shuffle the log to remove them."""
+    valid = valid_worker_commands_with_replays(
+        _narrowed(read_table(spark, base, "worker_commands"), ops, as_of))
+    return valid if replays else drop_replays(valid)
 
 
-def topology_commands(spark: SparkSession, base: str) -> DataFrame:
-    """Valid topology commands, one per seq."""
-    return valid_topology_commands(read_table(spark, base, "topology_commands"))
+def topology_commands(spark: SparkSession, base: str, ops: tuple[str, ...] | None = None,
+                      as_of: dt.datetime | None = None, replays: bool = False) -> DataFrame:
+    """Valid topology commands, one per seq; see :func:`worker_commands`."""
+    valid = valid_topology_commands_with_replays(
+        _narrowed(read_table(spark, base, "topology_commands"), ops, as_of))
+    return valid if replays else drop_replays(valid)
 
 
 def worker_fold(spark: SparkSession, base: str, ops: tuple[str, ...] | None = None,
                 as_of: dt.datetime | None = None,
                 chunk_width: int = DEFAULT_CHUNK_WIDTH) -> WorkerFold:
-    cmds = worker_commands(spark, base)
-    if ops is not None:
-        cmds = cmds.filter(F.col("op").isin(*ops))
+    cmds = worker_commands(spark, base, ops, as_of)
     return WorkerFold(worker_registry(spark, base), cmds, chunk_width, as_of)
 
 
 def topology_fold(spark: SparkSession, base: str, ops: tuple[str, ...] | None = None,
                   as_of: dt.datetime | None = None,
                   chunk_width: int = DEFAULT_CHUNK_WIDTH) -> TopologyFold:
-    cmds = topology_commands(spark, base)
-    if ops is not None:
-        cmds = cmds.filter(F.col("op").isin(*ops))
+    cmds = topology_commands(spark, base, ops, as_of)
     return TopologyFold(topology_registry(spark, base), cmds, chunk_width, as_of)
 
 
@@ -123,7 +135,7 @@ def _last_by_seq(df: DataFrame, key: str, *cols: str) -> DataFrame:
 
 def register_workers(spark: SparkSession, base: str) -> DataFrame:
     """Registers alone: each sets 'alive', '' and last_ping, inserting absent workers."""
-    regs = worker_commands(spark, base).filter(F.col("op") == "register")
+    regs = worker_commands(spark, base, ("register",), replays=True)
     last = _last_by_seq(regs, "name", "ts").select(
         "name", F.lit("alive").alias("status"), F.lit("").alias("lstatus"),
         to_seconds(F.col("ts")).alias("last_ping"))
@@ -134,7 +146,7 @@ def register_workers(spark: SparkSession, base: str) -> DataFrame:
 
 def apply_heartbeats(spark: SparkSession, base: str) -> DataFrame:
     """Pings and polls alone: last_ping of known workers only; status never changes."""
-    beats = worker_commands(spark, base).filter(F.col("op").isin("ping", "poll"))
+    beats = worker_commands(spark, base, ("ping", "poll"), replays=True)
     last = _last_by_seq(beats, "name", "ts").withColumnRenamed("ts", "_ts")
     reg = worker_registry(spark, base)
     return (reg.join(last, on="name", how="left")
@@ -144,7 +156,7 @@ def apply_heartbeats(spark: SparkSession, base: str) -> DataFrame:
 
 def set_worker_status(spark: SparkSession, base: str) -> DataFrame:
     """Status and leadership changes alone, applied to known workers."""
-    cmds = worker_commands(spark, base).filter(F.col("op").isin("set_status", "set_lstatus"))
+    cmds = worker_commands(spark, base, ("set_status", "set_lstatus"), replays=True)
     seq = F.col("seq")
     agg = cmds.groupBy("name").agg(
         F.max_by(F.col("status"), F.when(F.col("op") == "set_status", seq)).alias("_status"),
@@ -163,25 +175,20 @@ def set_worker_status(spark: SparkSession, base: str) -> DataFrame:
 
 def delete_workers(spark: SparkSession, base: str) -> DataFrame:
     """Deletes alone: a worker named by a delete goes only if its status is 'unloaded'."""
-    named = (worker_commands(spark, base).filter(F.col("op") == "delete")
+    named = (worker_commands(spark, base, ("delete",), replays=True)
              .select("name").distinct())
     reg = worker_registry(spark, base)
     gone = reg.filter(F.col("status") == "unloaded").join(named, on="name", how="left_semi")
     return reg.join(gone.select("name"), on="name", how="left_anti")
 
 
-def delete_worker_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    """Per delete command: 'applied', 'not_unloaded' or 'not_found'."""
-    return worker_fold(spark, base, ops=("delete",)).outcomes()
-
-
 def _typed_state_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TOPOLOGY_STATE])
 
 
 def register_topologies(spark: SparkSession, base: str) -> DataFrame:
     """Registers alone: new uuids inserted unassigned and disabled; known ones get the config."""
-    regs = topology_commands(spark, base).filter(F.col("op") == "register")
+    regs = topology_commands(spark, base, ("register",), replays=True)
     agg = regs.groupBy("uuid").agg(
         F.max_by(F.col("config"), F.col("seq")).alias("_config"),
         F.min_by(F.col("ts"), F.col("seq")).alias("_first_ts"))
@@ -207,7 +214,7 @@ def register_topologies(spark: SparkSession, base: str) -> DataFrame:
 def _apply_last(spark: SparkSession, base: str, ops: tuple[str, ...], filt=None,
                 **sets) -> DataFrame:
     """Join each known topology to its last command among ``ops`` and set columns from it."""
-    cmds = topology_commands(spark, base).filter(F.col("op").isin(*ops))
+    cmds = topology_commands(spark, base, ops, replays=True)
     reg = topology_registry(spark, base)
     if filt is not None:
         cmds = cmds.join(reg.select("uuid", F.col("worker").alias("_cur")), on="uuid")
@@ -245,7 +252,7 @@ def toggle_topologies(spark: SparkSession, base: str) -> DataFrame:
 def clear_topology_errors(spark: SparkSession, base: str) -> DataFrame:
     """clear_error alone: the first one on a topology in 'error' resets it; later ones find
     'unassigned' and change nothing."""
-    cmds = topology_commands(spark, base).filter(F.col("op") == "clear_error")
+    cmds = topology_commands(spark, base, ("clear_error",), replays=True)
     first = cmds.groupBy("uuid").agg(F.min_by(F.col("ts"), F.col("seq")).alias("_ts"))
     reg = topology_registry(spark, base)
     j = reg.join(first, on="uuid", how="left")
@@ -259,7 +266,7 @@ def clear_topology_errors(spark: SparkSession, base: str) -> DataFrame:
 
 def stop_topologies(spark: SparkSession, base: str) -> DataFrame:
     """stop and kill alone: a topology with a worker is disabled; others stay as they are."""
-    named = (topology_commands(spark, base).filter(F.col("op").isin("stop", "kill"))
+    named = (topology_commands(spark, base, ("stop", "kill"), replays=True)
              .select("uuid").distinct().withColumn("_hit", F.lit(True)))
     reg = topology_registry(spark, base)
     j = reg.join(named, on="uuid", how="left")
@@ -269,13 +276,8 @@ def stop_topologies(spark: SparkSession, base: str) -> DataFrame:
         "enabled", F.when(hit, F.lit(False)).otherwise(F.col("enabled"))))
 
 
-def stop_topology_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Messages the stop and kill commands alone send."""
-    return topology_fold(spark, base, ops=("stop", "kill")).messages()
-
-
 def delete_topologies(spark: SparkSession, base: str) -> DataFrame:
-    named = (topology_commands(spark, base).filter(F.col("op") == "delete")
+    named = (topology_commands(spark, base, ("delete",), replays=True)
              .select("uuid").distinct())
     reg = topology_registry(spark, base)
     return _typed_state_columns(reg.join(named, on="uuid", how="left_anti"))
@@ -296,7 +298,9 @@ def daily_worker_snapshots(spark: SparkSession, base: str,
     """
     fold = worker_fold(spark, base, chunk_width=chunk_width)
     first, last = F.lit(first_day), F.lit(last_day)
-    day = F.greatest(F.to_date(F.col("ts")), first)
+    # Snapshot rows come before every command and count from the first day, whatever their ping.
+    day = F.when(F.col("op") == SNAPSHOT_OP, first).otherwise(
+        F.greatest(F.to_date(F.col("ts")), first))
     per_day = (fold.applied.withColumn("day", day).filter(F.col("day") <= last)
                .groupBy("name", "day")
                .agg(F.max_by(F.struct("exists_after", "status", "lstatus", "last_ping"),

@@ -12,17 +12,21 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetstate.constants import WORKER_DEAD
 from fleetstate.operators import liveness, messages
 from fleetstate.plans.registry import NOW, topology_fold, worker_fold
 from fleetstate.sources import ingest
+from fleetstate.sources.schemas import MESSAGE_QUEUE, TOPOLOGY_AUDIT, WORKER_AUDIT
 from fleetstate.sources.tables import read_table
 
 
-def _append(df: DataFrame, table: str | None) -> None:
+def _append(df: DataFrame, table: str | None, schema: T.StructType) -> None:
+    """Append to a stored table in the types that it is declared with."""
     if table:
-        df.write.mode("append").parquet(table)
+        df.select(*[F.col(f.name).cast(f.dataType) for f in schema]).write.mode("append") \
+            .parquet(table)
 
 
 def apply_worker_log(spark: SparkSession, base: str, out: str,
@@ -38,7 +42,7 @@ def apply_worker_log(spark: SparkSession, base: str, out: str,
     fold.outcomes().write.parquet(f"{out}/outcomes")
     history = fold.history()
     history.write.parquet(f"{out}/history")
-    _append(history, history_table)
+    _append(history, history_table, WORKER_AUDIT)
     applied.unpersist()
     return spark.read.parquet(f"{out}/registry")
 
@@ -54,10 +58,10 @@ def apply_topology_log(spark: SparkSession, base: str, out: str,
     fold.outcomes().write.parquet(f"{out}/outcomes")
     history = fold.history()
     history.write.parquet(f"{out}/history")
-    _append(history, history_table)
+    _append(history, history_table, TOPOLOGY_AUDIT)
     msgs = fold.messages()
     msgs.write.parquet(f"{out}/messages")
-    _append(msgs, queue_table)
+    _append(msgs, queue_table, MESSAGE_QUEUE)
     applied.unpersist()
     return spark.read.parquet(f"{out}/registry")
 

@@ -75,12 +75,14 @@ def ingest_topology_commands(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_valid(deduped, topology_command_failure(deduped))
 
 
-def valid_worker_commands(raw: DataFrame) -> DataFrame:
-    return ingest_worker_commands(raw)[0]
+def valid_worker_commands_with_replays(raw: DataFrame) -> DataFrame:
+    """Valid worker commands, copies included."""
+    return split_valid(raw, worker_command_failure(raw))[0]
 
 
-def valid_topology_commands(raw: DataFrame) -> DataFrame:
-    return ingest_topology_commands(raw)[0]
+def valid_topology_commands_with_replays(raw: DataFrame) -> DataFrame:
+    """Valid topology commands, copies included."""
+    return split_valid(raw, topology_command_failure(raw))[0]
 
 
 def ingest_message_queue(raw: DataFrame) -> DataFrame:

@@ -1,7 +1,11 @@
 """Message delivery decided continuously from the message and command streams.
 
-Messages and polls arrive as one tagged stream (replays dropped by key). Each batch adds its
-polls to the stored poll log and its messages to the messages still undecided, then applies
+Messages and polls arrive as one tagged stream (replays dropped by key). Polls may be late by any
+time, so by default batches only store them and the messages, and every message is decided once
+when both streams end.
+
+With a bound on lateness, decisions come early: each batch adds its polls to the stored poll log
+(those later than the bound are stored as ``late`` instead) and its messages to the messages still undecided, then applies
 the batch rule (:func:`fleetstate.operators.messages.delivery`) at the stream's event-time
 horizon: the greatest time seen minus the allowed lateness. A message is emitted once its fate
 can no longer change: its reply poll or its expiry lies before the horizon, so no poll still to
@@ -41,7 +45,7 @@ def _tagged(spark: SparkSession, message_source: str, command_source: str,
 
 
 def delivery_stream(spark: SparkSession, message_source: str, command_source: str, out: str,
-                    now: dt.datetime, lateness_s: int = 86400,
+                    now: dt.datetime, lateness_s: int | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Run over everything the sources hold now; returns every emitted decision."""
     store = BatchStore(spark, out)
@@ -63,12 +67,22 @@ def delivery_stream(spark: SparkSession, message_source: str, command_source: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_polls = batch.filter(F.col("kind") == "p").select("poll.*")
-        store.write("polls", batch_id, new_polls)
         new_msgs = batch.filter(F.col("kind") == "m").select("msg.*")
+        if lateness_s is None:
+            store.write("polls", batch_id, new_polls)
+            store.write("messages", batch_id, new_msgs)
+            store.mark_done(batch_id)
+            return
         prev = store.read_batch("pending", batch_id - 1, msg_schema) if batch_id > 0 else None
         pending = new_msgs if prev is None else prev.unionByName(new_msgs)
         prev_clock = (store.read_batch("clock", batch_id - 1, clock_schema)
                       if batch_id > 0 else None)
+        passed = None if prev_clock is None else prev_clock.first()["max_ts"]
+        if passed is not None:
+            late = F.col("ts") < F.lit(passed - dt.timedelta(seconds=lateness_s))
+            store.write("late", batch_id, new_polls.filter(late))
+            new_polls = new_polls.filter(~late)
+        store.write("polls", batch_id, new_polls)
         clock = batch.agg(F.max("event_ts").alias("max_ts"))
         if prev_clock is not None:
             clock = clock.unionByName(prev_clock).agg(F.max("max_ts").alias("max_ts"))
@@ -89,6 +103,10 @@ def delivery_stream(spark: SparkSession, message_source: str, command_source: st
 
     stream = _tagged(spark, message_source, command_source, max_files_per_trigger)
     run_until_done(stream, handle, f"{out}/_checkpoint")
+    if lateness_s is None:
+        held = store.read_all("messages", msg_schema).drop("batch")
+        return decide(held, now, False).filter("_final").select(
+            "id", "worker", "cmd", "status", "delivered_at", "poll_seq")
     decided = store.read_all("decided", spark.createDataFrame([], DECIDED).schema).drop("batch")
     last = store.last_batch()
     if last is None:

@@ -2,9 +2,10 @@
 
 Heartbeats are valid worker commands other than delete. Each batch merges its heartbeats into
 the sessions still open after the previous batch (same rule as the batch job: a gap longer than
-the timeout splits). A session is emitted, once, when the stream's event time has moved past its
-end by more than the timeout plus the allowed lateness, so no heartbeat can still extend it.
-When the input ends, the sessions still open are emitted too.
+the timeout splits). Heartbeats may be late by any time, so by default a batch only stores its
+partial sessions, and all are merged once when the input ends. With a bound on lateness, a session
+is emitted, once, as soon as the stream's event time has moved past its end by more than the timeout
+plus that bound; heartbeats later than that are stored as ``late`` and not counted.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ CLOCK = "max_ts timestamp"
 
 
 def heartbeat_timeout_stream(spark: SparkSession, source: str, out: str,
-                             timeout_s: int = WORKER_TIMEOUT_S, lateness_s: int = 86400,
+                             timeout_s: int = WORKER_TIMEOUT_S, lateness_s: int | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Run over everything ``source`` holds now; returns every emitted session."""
     store = BatchStore(spark, out)
@@ -36,11 +37,20 @@ def heartbeat_timeout_stream(spark: SparkSession, source: str, out: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         beats = (batch.withColumn("_r", worker_command_failure(batch))
                  .filter(F.col("_r").isNull() & (F.col("op") != "delete")))
+        if lateness_s is None:
+            store.write("partial", batch_id, partial_sessions(beats, "name", "ts", timeout_s))
+            store.mark_done(batch_id)
+            return
         prev_open = store.read_batch("open", batch_id - 1, spark.createDataFrame(
             [], OPEN).schema) if batch_id > 0 else None
         prev_clock = store.read_batch("clock", batch_id - 1, spark.createDataFrame(
             [], CLOCK).schema) if batch_id > 0 else None
         opened = prev_open if prev_open is not None else empty_open
+        passed = None if prev_clock is None else prev_clock.first()["max_ts"]
+        if passed is not None:
+            late = F.col("ts") < plus_seconds(F.lit(passed).cast("timestamp"), -lateness_s)
+            store.write("late", batch_id, beats.filter(late).select("seq", "ts", "name"))
+            beats = beats.filter(~late)
         clock = beats.agg(F.max("ts").alias("max_ts"))
         if prev_clock is not None:
             clock = clock.unionByName(prev_clock).agg(F.max("max_ts").alias("max_ts"))
@@ -63,6 +73,9 @@ def heartbeat_timeout_stream(spark: SparkSession, source: str, out: str,
         merged.unpersist()
 
     run_until_done(deduped, handle, f"{out}/_checkpoint")
+    if lateness_s is None:
+        partial = store.read_all("partial", spark.createDataFrame([], OPEN).schema).drop("batch")
+        return chain_sessions(partial, "name", timeout_s)
     last = store.last_batch()
     emitted = store.read_all("sessions", spark.createDataFrame([], SESSIONS).schema).drop("batch")
     if last is None:

@@ -114,6 +114,39 @@ def test_delivery_stream(spark, small, split, scratch_dir):
     assert _rows(got) == _rows(want)
 
 
+@pytest.fixture(scope="module")
+def odd_split(spark, odd, tmp_path_factory):
+    """Rows of the odd tables are up to two weeks late."""
+    folder = str(tmp_path_factory.mktemp("odd-streams"))
+    sources = {n: _split(spark, odd, n, folder) for n in ("worker_commands", "message_queue")}
+    for _, expose in sources.values():
+        expose(PARTS)
+    return {n: _glob(source) for n, (source, _) in sources.items()}
+
+
+def test_heartbeat_stream_with_very_late_rows(spark, odd, odd_split, scratch_dir):
+    got = heartbeats.heartbeat_timeout_stream(spark, odd_split["worker_commands"], scratch_dir,
+                                              max_files_per_trigger=1)
+    assert _rows(got) == _rows(fleet.worker_sessions(spark, odd))
+
+
+def test_delivery_stream_with_very_late_rows(spark, odd, odd_split, scratch_dir):
+    got = delivery.delivery_stream(spark, odd_split["message_queue"], odd_split["worker_commands"],
+                                   scratch_dir, registry.NOW, max_files_per_trigger=1)
+    assert _rows(got) == _rows(fleet.message_delivery(spark, odd).filter("status != 'pending'"))
+
+
+def test_streams_with_a_lateness_bound(spark, small, split, scratch_dir):
+    """Early results plus rows beyond the bound account for every heartbeat."""
+    source, expose = split["worker_commands"]
+    expose(PARTS)
+    got = heartbeats.heartbeat_timeout_stream(spark, _glob(source), scratch_dir, lateness_s=3600,
+                                              max_files_per_trigger=1)
+    late = spark.read.parquet(f"{scratch_dir}/late").count()
+    beats = fleet.worker_sessions(spark, small).agg({"heartbeats": "sum"}).first()[0]
+    assert got.agg({"heartbeats": "sum"}).first()[0] + late == beats
+
+
 def test_count_stream(spark, small, split, scratch_dir):
     wsource, wexpose = split["worker_commands"]
     tsource, texpose = split["topology_commands"]
