@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from fleetstate.llm.batches import small_batches
 from fleetstate.llm.words import code_points, repeated_window_words, utf8
 
 #: (largest size in bytes, lowest ratio, highest ratio) of whole texts, by length class. The upper
@@ -83,5 +84,6 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     Null texts count as empty; texts under ``MIN_WORDS`` words fail. Repeated rows and null ids
     are judged like any other, and further columns of ``docs`` are not read.
     """
+    small_batches(docs.sparkSession)
     return docs.select(F.col(id_column), quality(utf8(text_column)).alias("q")) \
         .select(id_column, "q.*")

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from fleetstate.llm.batches import small_batches
+
 #: Elements whose text is never shown as prose.
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object",
           "select", "textarea", "button", "math", "canvas", "audio", "video"}
@@ -231,6 +233,7 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
     def content(html: pa.Array) -> pa.Array:
         return pa.array([main_text(x.as_py()) for x in html], pa.string())
 
+    small_batches(pages.sparkSession)
     html = F.coalesce(F.col(html_column).cast("string"), F.lit(""))
     return pages.select(F.col(id_column), F.col(url_column), content(html).alias("text")) \
         .withColumn("n_chars", F.length("text").cast("long"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, FloatType
 
-from fleetstate.llm.words import utf8
+from fleetstate.llm.batches import small_batches
 
 FEATURES = 4096
 UNKNOWN = "und"
@@ -156,6 +156,7 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "l
     Texts are drawn by a hash of their content. Rows without a label or text teach nothing;
     without any labelled text every prediction is ``und``.
     """
+    small_batches(labelled.sparkSession)
     known = labelled.select(F.col(text_column).cast("string").alias("text"),
                             F.col(label_column).cast("string").alias("lang")) \
         .filter("lang is not null and text is not null")

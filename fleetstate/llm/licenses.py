@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, StringType
 
+from fleetstate.llm.batches import small_batches
 from fleetstate.llm.words import utf8
 
 THRESHOLD = 0.8
@@ -161,6 +162,7 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     found in a block, 1 if only base phrases were found, else 0. ``n_blocks`` counts the lines
     that match a template. Columns besides the two named aren't read.
     """
+    small_batches(docs.sparkSession)
     index = TemplateIndex(word_frequencies(docs, text_column, templates), threshold, templates)
 
     @F.arrow_udf(from_arrow_type(RESULT))

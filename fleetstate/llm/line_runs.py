@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StringType
 
+from fleetstate.llm.batches import small_batches
 from fleetstate.llm.storage import stored
 from fleetstate.llm.words import utf8
 
@@ -123,6 +124,7 @@ def remove_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column
     Texts without repeated runs stay as they are, null ones included. Rows with equal id and text
     are one document: they lose the same lines. Further columns are kept.
     """
+    small_batches(docs.sparkSession)
     named = docs.withColumn("doc", F.struct(F.col(id_column).alias("id"),
                                             F.xxhash64(text_column).alias("text")))
     runs = repeated_runs(_lines(named, text_column, min_words)).groupBy("doc").agg(

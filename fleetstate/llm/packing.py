@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from fleetstate.llm.batches import small_batches
 from fleetstate.llm.storage import stored
 from fleetstate.llm.tokens import fast_tokenizer
 
@@ -47,6 +48,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc
         return pa.array([pieces_of(np.concatenate([ids(x.as_py()), end]), capacity)
                          for x in texts], pa.list_(PIECE))
 
+    small_batches(docs.sparkSession)
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     return docs.select(F.col(id_column), F.explode(cut(text)).alias("p")).select(id_column, "p.*")
 

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from fleetstate.llm.batches import small_batches
 from fleetstate.llm.components import connected_components
 from fleetstate.llm.storage import stored
 from fleetstate.llm.words import utf8
@@ -161,6 +162,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Texts without words, null ones included, have fingerprint zero and are linked like others.
     Rows with a null id get their component too, but never name one. Repeated rows stay.
     """
+    small_batches(docs.sparkSession)
     prints = stored(docs.select(F.col(id_column), fingerprints(text_column, shingle_words)
                                 .alias("fp")), "fingerprints")
     nodes = prints.groupBy("fp").agg(F.min(id_column).alias("least"))

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from fleetstate.llm.batches import small_batches
 from fleetstate.llm.storage import stored
 
 BLOCK_LINES = 1000
@@ -124,6 +125,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id",
     are left out. The directory is written to ``folder`` too, as Parquet.
     """
     spark = pages.sparkSession
+    small_batches(spark)
 
     @F.arrow_udf(StringType())
     def key(urls: pa.Array) -> pa.Array:
