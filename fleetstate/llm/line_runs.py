@@ -95,6 +95,7 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
             F.min(F.struct("doc", "pos")).alias("first"), F.count("*").alias("n")).filter("n > 1")
         later = inside.join(earliest, ["rank", "last", "size"]) \
             .filter(F.struct("doc", "pos") > F.col("first")).select("doc", "pos", "size")
+        later = stored(later, "later-runs")  # one round at a time: a plan of all would fill the driver
         found = later if found is None else found.union(later)
         if 2 * size <= longest:
             ranks = stored(double(ranks, size), "line-ranks")
