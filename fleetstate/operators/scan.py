@@ -53,14 +53,6 @@ def _width_and_span(df: DataFrame, order: str,
     return max(1, min(span, span * rows_per_chunk // int(r["n"]))), lo, hi
 
 
-def width_for(df: DataFrame, order: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> int:
-    """A chunk width giving about ``rows_per_chunk`` rows per chunk at the data's density.
-
-    One small aggregate (min, max and count of the order column) reaches the driver.
-    """
-    return _width_and_span(df, order, rows_per_chunk)[0]
-
-
 def _cut(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into the shared checkpoint folder, computing it once.
 
