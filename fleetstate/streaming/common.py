@@ -52,16 +52,17 @@ class BatchStore:
     def write(self, kind: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(kind, batch_id))
 
-    def read_batch(self, kind: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(kind, batch_id))
-        except AnalysisException:
-            return None
+    def read_batch(self, kind: str, batch_id: int, schema: T.StructType) -> DataFrame:
+        """What a batch wrote; fails if it is gone, as later batches build on it."""
+        return self.spark.read.schema(schema).parquet(self.path(kind, batch_id))
 
     def read_all(self, kind: str, schema: T.StructType) -> DataFrame:
+        """What all batches wrote; no rows before the first."""
         try:
             return self.spark.read.schema(schema).parquet(self.path(kind))
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def mark_done(self, batch_id: int) -> None:

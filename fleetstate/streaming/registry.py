@@ -5,18 +5,23 @@ and late commands, whose ``seq`` is below one already applied to their key, stil
 place in ``seq`` order. Each batch:
 
 * appends its valid commands to the stored command log;
-* for keys whose new commands all follow what was applied, continues the fold from the
-  current registry with just the new commands;
+* for keys whose new commands all follow what was applied, continues from the current registry
+  with just the new commands;
 * for keys with a late command, replays the key from its newest stored change that no
   command received since precedes (or from the starting snapshot), over the stored log after it;
-* writes the new registry (with, per key, the last applied ``seq``, kept also for deleted keys),
-  and appends the history (and, for topologies, the stop messages) of the new commands only.
+* writes the new registry (with, per key, the last applied ``seq``, kept also for deleted keys);
+* writes the history (and, for topologies, the stop messages) of every command it applied.
+
+A late command can change what later commands of its key did. Their history is therefore written
+again under the new batch, also where a command no longer has any (``holds`` is false);
+:func:`stream_outputs` reads the newest version of each command's row.
 
 After every batch the registry equals the batch job over the commands received so far.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,10 +41,12 @@ class _Spec:
         self.failure, self.outputs = failure, outputs
 
 
+# Each output with the commands that can write a row of it.
 WORKERS = _Spec("name", WorkerFold, WORKER_COMMANDS, WORKER_STATE, worker_command_failure,
-                ("history",))
+                {"history": "op in ('register', 'set_status', 'set_lstatus')"})
 TOPOLOGIES = _Spec("uuid", TopologyFold, TOPOLOGY_COMMANDS, TOPOLOGY_STATE,
-                   topology_command_failure, ("history", "messages"))
+                   topology_command_failure,
+                   {"history": "op <> 'delete'", "messages": "op in ('stop', 'kill')"})
 
 
 def _registry_schema(spec: _Spec):
@@ -47,11 +54,21 @@ def _registry_schema(spec: _Spec):
                          T.StructField("last_seq", T.LongType())])
 
 
+def _versions(fold: WorkerFold | TopologyFold, name: str, writers: str) -> DataFrame:
+    """A row of output ``name`` for every applied command that can write one; ``holds`` is false
+    where the command wrote none."""
+    rows = getattr(fold, name)().withColumn("holds", F.lit(True))
+    return (fold.commands().filter(writers).select(F.col("seq").alias("id"))
+            .join(rows, on="id", how="left")
+            .withColumn("holds", F.col("holds").isNotNull()))
+
+
 def _run(spark: SparkSession, spec: _Spec, snapshot: DataFrame, source: str, out: str,
          max_files_per_trigger: int | None) -> DataFrame:
     store = BatchStore(spark, out)
     key = spec.key
     reg_schema = _registry_schema(spec)
+    changes = T.StructType([*reg_schema.fields, T.StructField("first_seq", T.LongType())])
     cols = spec.state.fieldNames()
     start = snapshot.select(*cols)
 
@@ -60,38 +77,37 @@ def _run(spark: SparkSession, spec: _Spec, snapshot: DataFrame, source: str, out
                .drop("_r"))
         store.write("log", batch_id, new)
         new = store.read_batch("log", batch_id, spec.commands)
-        prev = store.read_batch("registry", batch_id - 1, reg_schema) if batch_id > 0 else None
-        if prev is None:
-            prev = start.withColumn("exists", F.lit(True)).withColumn(
-                "last_seq", F.lit(None).cast("long"))
-        first_new = new.groupBy(key).agg(F.min("seq").alias("_first"),
-                                         F.max("seq").alias("_last"))
-        touched = first_new.join(prev.select(key, "last_seq"), on=key, how="left")
-        late_keys = touched.filter(F.col("_first") < F.col("last_seq")).select(key)
-        ontime_keys = touched.join(late_keys, on=key, how="left_anti").select(key)
-
-        # Keys in order: continue from the current registry with the new commands.
-        cur = prev.filter("exists").select(*cols).join(ontime_keys, on=key, how="left_semi")
-        fold_a = spec.fold_cls(cur, new.join(ontime_keys, on=key, how="left_semi"))
-        # Keys with a late command: replay from a safe earlier state.
-        start_b, replay = _replay_inputs(store, spec, start, late_keys, batch_id, reg_schema)
-        fold_b = spec.fold_cls(start_b, replay)
-        new_seqs = new.select("seq")
-        for name in spec.outputs:
-            a = getattr(fold_a, name)()
-            b = getattr(fold_b, name)().join(new_seqs.withColumnRenamed("seq", "id"),
-                                             on="id", how="left_semi")
-            store.write(name, batch_id, a.unionByName(b))
-
-        changed = fold_a.state().unionByName(fold_b.state()).withColumn("exists", F.lit(True))
-        touched_keys = touched.select(key, F.greatest(F.col("_last"), F.col("last_seq"))
-                                      .alias("last_seq"))
-        after = (touched_keys.join(changed, on=key, how="left")
-                 .withColumn("exists", F.coalesce(F.col("exists"), F.lit(False))))
+        if batch_id > 0:
+            prev = store.read_batch("registry", batch_id - 1, reg_schema)
+        else:
+            prev = start.withColumns({"exists": F.lit(True), "last_seq": F.lit(None).cast("long")})
+        touched = (new.groupBy(key).agg(F.min("seq").alias("first_seq"), F.max("seq").alias("_last"))
+                   .join(prev.select(key, "last_seq"), on=key, how="left")
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+        late_keys = touched.filter(F.col("first_seq") < F.col("last_seq")).select(key)
+
+        # Keys in order continue from the current registry with the new commands; keys with a
+        # late command are replayed from a safe earlier state.
+        states = prev.filter("exists").select(*cols).join(touched.select(key), key, "left_semi")
+        commands = new
+        if not late_keys.isEmpty():
+            late_start, replay = _replay_inputs(store, spec, start, late_keys, batch_id, changes)
+            states = states.join(late_keys, key, "left_anti").unionByName(late_start)
+            commands = new.join(late_keys, key, "left_anti").unionByName(replay)
+        fold = spec.fold_cls(states, commands)
+        fold.applied = fold.applied.persist(StorageLevel.MEMORY_AND_DISK)
+        for name, writers in spec.outputs.items():
+            store.write(name, batch_id, _versions(fold, name, writers))
+
+        after = (touched.select(key, "first_seq", F.greatest("_last", "last_seq").alias("last_seq"))
+                 .join(fold.state().withColumn("exists", F.lit(True)), on=key, how="left")
+                 .withColumn("exists", F.coalesce("exists", F.lit(False))))
+        store.write("changes", batch_id, after.select(*changes.fieldNames()))
+        after = store.read_batch("changes", batch_id, changes).drop("first_seq")
         kept = prev.join(touched.select(key), on=key, how="left_anti")
-        after = after.select(*reg_schema.fieldNames())
-        store.write("changes", batch_id, after)
         store.write("registry", batch_id, kept.unionByName(after))
+        fold.applied.unpersist()
+        touched.unpersist()
         store.mark_done(batch_id)
 
     stream = read_stream(spark, source, spec.commands, max_files_per_trigger)
@@ -104,7 +120,7 @@ def _run(spark: SparkSession, spec: _Spec, snapshot: DataFrame, source: str, out
 
 
 def _replay_inputs(store: BatchStore, spec: _Spec, start: DataFrame, late_keys: DataFrame,
-                   batch_id: int, reg_schema) -> tuple[DataFrame, DataFrame]:
+                   batch_id: int, changes_schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Start states and commands to replay for keys that received a late command.
 
     A key's stored change after batch b is a safe start when every command of the key received
@@ -114,20 +130,15 @@ def _replay_inputs(store: BatchStore, spec: _Spec, start: DataFrame, late_keys:
     are, not by how long the key's log is.
     """
     key = spec.key
-    log = store.read_all("log", _with_batch(spec.commands))
-    log = log.join(late_keys, on=key, how="left_semi")
-    # A change exists only for a batch that touched its key, so every change has a row here;
-    # _later_min is the smallest seq the key received in any later batch.
+    changes = (store.read_all("changes", _with_batch(changes_schema)).filter(F.col("batch") < batch_id)
+               .join(late_keys, on=key, how="left_semi"))
+    now = (store.read_batch("log", batch_id, spec.commands).join(late_keys, key, "left_semi")
+           .groupBy(key).agg(F.min("seq").alias("_now")))
+    # A change exists for every batch that touched its key, with the smallest seq received then.
     later = Window.partitionBy(key).orderBy(F.col("batch").desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    mins = (log.groupBy(key, "batch").agg(F.min("seq").alias("_min"))
-            .withColumn("_later_min", F.min("_min").over(later))
-            .select(key, "batch", "_later_min"))
-    changes = (store.read_all("changes", _with_batch(reg_schema))
-               .filter(F.col("batch") < batch_id)
-               .join(late_keys, on=key, how="left_semi"))
-    safe = (changes.join(mins, on=[key, "batch"], how="left")
-            .filter(F.col("_later_min").isNull() | (F.col("last_seq") < F.col("_later_min"))))
+    safe = (changes.withColumn("_later", F.min("first_seq").over(later)).join(now, on=key)
+            .filter(F.col("last_seq") < F.least("_later", "_now")))
     cols = spec.state.fieldNames()
     best = (safe.groupBy(key)
             .agg(F.max_by(F.struct("exists", "last_seq", *[c for c in cols if c != key]),
@@ -138,7 +149,8 @@ def _replay_inputs(store: BatchStore, spec: _Spec, start: DataFrame, late_keys:
                      .join(best.select(key), on=key, how="left_anti"))
     starts = from_changes.unionByName(from_snapshot)
     after = late_keys.join(best.select(key, "last_seq"), on=key, how="left")
-    replay = (log.join(after, on=key, how="left")
+    log = store.read_all("log", _with_batch(spec.commands)).filter(F.col("batch") <= batch_id)
+    replay = (log.join(after, on=key)
               .filter(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
               .select(*spec.commands.fieldNames()))
     return starts, replay
@@ -160,6 +172,12 @@ def topology_registry_stream(spark: SparkSession, snapshot: DataFrame, source: s
     return _run(spark, TOPOLOGIES, snapshot, source, out, max_files_per_trigger)
 
 
-def stream_outputs(spark: SparkSession, out: str, name: str, schema) -> DataFrame:
-    """Everything a registry stream appended to output ``name`` (history or messages)."""
-    return BatchStore(spark, out).read_all(name, schema).drop("batch")
+def stream_outputs(spark: SparkSession, out: str, name: str, schema: T.StructType) -> DataFrame:
+    """Output ``name`` (history or messages) of a registry stream: one row per command, as its
+    newest version says."""
+    versions = T.StructType([*schema.fields, T.StructField("holds", T.BooleanType()),
+                             T.StructField("batch", T.LongType())])
+    rows = BatchStore(spark, out).read_all(name, versions)
+    newest = F.max_by(F.struct("holds", *[f for f in schema.fieldNames() if f != "id"]), "batch")
+    return (rows.groupBy("id").agg(newest.alias("r")).select("id", "r.*").filter("holds")
+            .select(*schema.fieldNames()))

@@ -118,12 +118,31 @@ def test_delivery_stream(spark, small, split, scratch_dir):
 def odd_split(spark, odd, tmp_path_factory):
     """Rows of the odd tables are up to two weeks late."""
     folder = str(tmp_path_factory.mktemp("odd-streams"))
-    sources = {n: _split(spark, odd, n, folder) for n in ("worker_commands", "message_queue")}
+    sources = {n: _split(spark, odd, n, folder)
+               for n in ("worker_commands", "topology_commands", "message_queue")}
     for _, expose in sources.values():
         expose(PARTS)
     return {n: _glob(source) for n, (source, _) in sources.items()}
 
 
+def test_worker_history_after_late_commands(spark, odd, odd_split, scratch_dir):
+    final = stream_registry.worker_registry_stream(
+        spark, worker_registry(spark, odd), odd_split["worker_commands"], scratch_dir, 1)
+    assert _rows(final) == _rows(registry.worker_state(spark, odd))
+    want = registry.worker_history(spark, odd)
+    got = stream_registry.stream_outputs(spark, scratch_dir, "history", want.schema)
+    assert _rows(got) == _rows(want)
+
+
+def test_topology_history_and_messages_after_late_commands(spark, odd, odd_split, scratch_dir):
+    stream_registry.topology_registry_stream(
+        spark, topology_registry(spark, odd), odd_split["topology_commands"], scratch_dir, 1)
+    for name, want in (("history", registry.topology_history(spark, odd)),
+                       ("messages", registry.topology_stop_messages(spark, odd))):
+        got = stream_registry.stream_outputs(spark, scratch_dir, name, want.schema)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), name
+
+
 def test_heartbeat_stream_with_very_late_rows(spark, odd, odd_split, scratch_dir):
     got = heartbeats.heartbeat_timeout_stream(spark, odd_split["worker_commands"], scratch_dir,
                                               max_files_per_trigger=1)
