@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstate.constants import (
@@ -131,34 +131,41 @@ def partial_sessions(events: DataFrame, key: str, ts: str, timeout_s: int = WORK
             .select(key, "s", "e", "n"))
 
 
-def chain_sessions(partial: DataFrame, key: str, timeout_s: int = WORKER_TIMEOUT_S) -> DataFrame:
+def chain_sessions(partial: DataFrame, key: str, timeout_s: int = WORKER_TIMEOUT_S,
+                   apart: Column | None = None) -> DataFrame:
     """Merge partial sessions (key, s, e, n) of a key whose gap is at most ``timeout_s``.
 
-    Returns key, session_start, session_end and heartbeats. Partial sessions are few per key
-    (at most one per bucket plus real breaks), so the window here stays small.
+    Returns key, session_start, session_end and heartbeats. Partial sessions of a key with
+    different values of ``apart`` are known not to touch and needn't meet in one task.
     """
-    w = Window.partitionBy(key).orderBy("s", "e")
+    partial = partial.withColumn("_apart", F.lit(None) if apart is None else apart)
+    w = Window.partitionBy(key, "_apart").orderBy("s", "e")
     prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts = partial.withColumn(
         "_new", F.coalesce(F.col("s") > plus_seconds(prev_end, timeout_s), F.lit(True)))
     grouped = starts.withColumn(
         "_sid", F.sum(F.col("_new").cast("long")).over(
             w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (grouped.groupBy(key, "_sid")
+    return (grouped.groupBy(key, "_apart", "_sid")
             .agg(F.min("s").alias("session_start"), F.max("e").alias("session_end"),
                  F.sum("n").alias("heartbeats"))
-            .drop("_sid"))
+            .drop("_apart", "_sid"))
 
 
 def sessions(heartbeats: DataFrame, key: str, ts: str, timeout_s: int = WORKER_TIMEOUT_S,
              bucket_s: int = 3600) -> DataFrame:
     """Split each key's events into sessions separated by gaps longer than ``timeout_s``.
 
-    Two exact levels keep a busy key from landing in one task: sessions within (key, hour),
-    then the few partial sessions per key chained across buckets.
+    Events are first grouped within (key, bucket). Only sessions within ``timeout_s`` of a
+    bucket's edge can go on in the next bucket, so only those, at most a few per bucket, are
+    chained per key; a busy key's other sessions are spread over all tasks.
     """
-    return chain_sessions(partial_sessions(heartbeats, key, ts, timeout_s, bucket_s), key,
-                          timeout_s)
+    partial = partial_sessions(heartbeats, key, ts, timeout_s, bucket_s)
+    second = 1_000_000
+    into = F.pmod(F.unix_micros("s"), F.lit(bucket_s * second))
+    ends = into + F.unix_micros("e") - F.unix_micros("s")
+    inside = (into >= timeout_s * second) & (ends < (bucket_s - timeout_s) * second)
+    return chain_sessions(partial, key, timeout_s, F.when(inside, F.col("s")))
 
 
 def daily_uptime(sessions_df: DataFrame, key: str = "name") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import Window
 
-from fleetstate.constants import utc
+from fleetstate.constants import WORKER_ALIVE, utc
 from fleetstate.functions.json import parse_config
 from fleetstate.functions.times import to_seconds, ts_lit
 from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH
@@ -144,13 +144,16 @@ def register_workers(spark: SparkSession, base: str) -> DataFrame:
     return kept.unionByName(last)
 
 
-def apply_heartbeats(spark: SparkSession, base: str) -> DataFrame:
-    """Pings and polls alone: last_ping of known workers only; status never changes."""
+def apply_heartbeats(spark: SparkSession, base: str, revive: bool = False) -> DataFrame:
+    """Pings and polls alone: last_ping of known workers. With ``revive`` a heartbeat also makes
+    its worker 'alive'; otherwise status never changes."""
     beats = worker_commands(spark, base, ("ping", "poll"), replays=True)
     last = _last_by_seq(beats, "name", "ts").withColumnRenamed("ts", "_ts")
     reg = worker_registry(spark, base)
+    revived = F.lit(revive) & F.col("_ts").isNotNull()
     return (reg.join(last, on="name", how="left")
-            .select("name", "status", "lstatus",
+            .select("name", F.when(revived, F.lit(WORKER_ALIVE)).otherwise(F.col("status"))
+                    .alias("status"), "lstatus",
                     F.coalesce(to_seconds(F.col("_ts")), F.col("last_ping")).alias("last_ping")))
 
 

@@ -16,9 +16,7 @@ from fleetstate.functions.json import parse_config, payload_fields
 from fleetstate.functions.times import epoch_ms, from_epoch_ms, ts_lit
 from fleetstate.operators import analytics, filters, mutations
 from fleetstate.sources import ingest, jdbc, legacy
-from fleetstate.sources.tables import (
-    latest_per_key, read_table, topology_registry, typed_topologies,
-)
+from fleetstate.sources.tables import read_table, topology_registry, typed_topologies
 
 
 def table_scan(spark: SparkSession, base: str) -> DataFrame:
@@ -218,10 +216,6 @@ def affinity_violations(spark: SparkSession, base: str) -> DataFrame:
     return analytics.affinity_violations(topology_registry(spark, base))
 
 
-def latest_topologies(spark: SparkSession, base: str) -> DataFrame:
-    return latest_per_key(typed_topologies(read_table(spark, base, "topology_snapshot")), "uuid")
-
-
 def jdbc_roundtrip(spark: SparkSession, base: str, url: str | None = None) -> DataFrame:
     """The worker registry written to a relational table and read back in parallel."""
     w = read_table(spark, base, "worker_snapshot")

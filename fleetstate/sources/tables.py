@@ -7,7 +7,7 @@ projections applied later reach the Parquet scan through Catalyst.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstate.functions.affinity import affinity_list
@@ -62,8 +62,3 @@ def topology_registry(spark: SparkSession, base: str) -> DataFrame:
     """The topology registry as a keyed, typed state: newest row per uuid."""
     snap = typed_topologies(read_table(spark, base, "topology_snapshot"))
     return latest_per_key(snap, "uuid").drop("id")
-
-
-def rank_within(key: str, *order: Column) -> Column:
-    """row_number() per key in the given order."""
-    return F.row_number().over(Window.partitionBy(key).orderBy(*order))
