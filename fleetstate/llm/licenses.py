@@ -7,6 +7,11 @@ template must contain a word of its prefix (its first ``size - needed + 1`` word
 with such a word are looked at; the length filter drops blocks with too few words, the positional
 filter those whose words left after the first match can't reach the needed overlap. No match is
 lost. The templates are a fixed short list and travel with the task; the corpus isn't shuffled.
+
+Many licenses differ in one word, so a match is only a candidate. A notice is a stretch of the block,
+at most ``STRETCH`` times as long as the template, that has enough of its words, all of its telling
+words and no qualifier of another license. Each place of a telling word belongs to the notice that
+fits best: the 2 of "Apache License, Version 2.0" isn't the version of the license named next to it.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from fleetstate.llm.batches import small_batches
 from fleetstate.llm.words import utf8
 
 THRESHOLD = 0.8
+STRETCH = 2
 
 #: Phrases whose every place counts, and their labels.
 PHRASES = {
@@ -42,14 +48,27 @@ TEMPLATES = (
     ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
     ("gpl-2.0", "licensed under the GNU General Public License, version 2"),
     ("lgpl", "licensed under the GNU Lesser General Public License"),
+    ("lgpl", "licensed under the GNU Library General Public License"),
+    ("agpl-3.0", "licensed under the GNU Affero General Public License, version 3"),
     ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by-4.0", "Licensed under CC BY 4.0"),
     ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
     ("cc-by-nd-4.0", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nc-sa-4.0", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-nd-4.0", "Licensed under CC BY-NC-ND 4.0"),
     ("cc0", "dedicated to the public domain under CC0"),
 )
 
+#: Words that make another license of the one named without them.
+QUALIFIERS = frozenset((b"lesser", b"library", b"affero", b"nc", b"sa", b"nd"))
+VERSIONS = frozenset((b"2", b"3", b"4"))
+#: Words that a notice can't lack if its template has them.
+TELLING = QUALIFIERS | VERSIONS | {b"apache", b"mit", b"mozilla", b"by", b"cc0"}
+#: Words after which a number is a license's version.
+BEFORE_VERSION = frozenset((b"version", b"versions", b"v", b"license", b"or", b"and", b"by", b"nc",
+                            b"sa", b"nd"))
+
 #: Lower-cases A-Z and turns every other ASCII character but digits and letters into a space.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32
               for c in range(256))
@@ -89,6 +108,8 @@ class TemplateIndex:
         order = sorted(vocabulary, key=lambda w: (frequencies.get(w, 0), w))
         self.rank = {word: i for i, word in enumerate(order)}
         self.templates = []
+        self.longest = [STRETCH * len(text.encode().translate(PLAIN).split())
+                        for _, text in templates]
         self.by_word = defaultdict(list)
         for k, (label, words) in enumerate(parsed):
             ordered = sorted(words, key=self.rank.__getitem__)
@@ -98,22 +119,66 @@ class TemplateIndex:
                 self.by_word[word].append((k, i))
         self.prefix_words = frozenset(self.by_word)
 
-    def matches(self, block: set[bytes]) -> dict[str, float]:
-        """Labels of the templates that the block contains, with the share of words contained."""
-        found: dict[str, float] = {}
+    def candidates(self, block: set[bytes]) -> list[int]:
+        """Numbers of the templates of which the block contains enough words."""
+        found = []
         known = sorted(block & self.rank.keys(), key=self.rank.__getitem__)
         tried = set()
         for j, word in enumerate(known):
             for k, i in self.by_word.get(word, ()):
-                label, words, needed = self.templates[k]
+                _, words, needed = self.templates[k]
                 if k in tried or len(block) < needed:
                     continue
                 tried.add(k)  # the first common word: what is left on either side bounds the rest
                 if 1 + min(len(words) - i - 1, len(known) - j - 1) < needed:
                     continue
-                share = len(words & block) / len(words)
                 if len(words & block) >= needed:
-                    found[label] = max(share, found.get(label, 0.0))
+                    found.append(k)
+        return found
+
+    def matches(self, block: set[bytes]) -> dict[str, float]:
+        """Labels of the templates that the block contains, with the share of words contained."""
+        found: dict[str, float] = {}
+        for k in self.candidates(block):
+            label, words, _ = self.templates[k]
+            found[label] = max(len(words & block) / len(words), found.get(label, 0.0))
+        return found
+
+    def _stretches(self, k: int, text: list[bytes], taken: set[int]) -> list[tuple]:
+        """``(missing share, other words, -words, places, k)`` of every stretch that fits template k."""
+        _, words, needed = self.templates[k]
+        telling = words & TELLING
+        barred = QUALIFIERS - words
+        last: dict[bytes, int] = {}
+        found = []
+        for at, word in enumerate(text):
+            if word in barred:
+                last.clear()
+            if word not in words or at in taken \
+                    or word in VERSIONS and (at == 0 or text[at - 1] not in BEFORE_VERSION):
+                continue
+            last[word] = at
+            if len(last) < needed:
+                continue
+            near = {w: i for w, i in last.items() if i > at - self.longest[k]}
+            if len(near) >= needed and telling <= near.keys():
+                others = at + 1 - min(near.values()) - len(near)
+                places = [near[w] for w in telling or near]
+                found.append((1 - len(near) / len(words), others, -len(near), places, k))
+        return found
+
+    def notices(self, text: list[bytes]) -> list[tuple[str, float]]:
+        """Label and share of the template's words for every license notice in a list of words."""
+        candidates = [k for k in self.candidates(set(text))
+                      if self.templates[k][1] & TELLING <= set(text)]
+        found, taken, before = [], set(), -1
+        while candidates and len(found) > before:  # again without the places taken: some fit elsewhere
+            before = len(found)
+            fits = sorted(x for k in candidates for x in self._stretches(k, text, taken))
+            for missing, _, _, places, k in fits:
+                if taken.isdisjoint(places):
+                    taken.update(places)
+                    found.append((self.templates[k][0], 1 - missing))
         return found
 
 
@@ -139,12 +204,10 @@ def scan_text(raw: bytes, index: TemplateIndex) -> dict:
     blocks = 0
     if not index.prefix_words.isdisjoint(words):
         for line in raw.split(b"\n"):
-            block = set(line.translate(PLAIN).split())
-            if not index.prefix_words.isdisjoint(block):
-                hits = index.matches(block)
-                blocks += bool(hits)
-                for label, share in hits.items():
-                    found[label] = max(share, found.get(label, 0.0))
+            hits = index.notices(line.translate(PLAIN).split())
+            blocks += bool(hits)
+            for label, share in hits:
+                found[label] = max(share, found.get(label, 0.0))
     starts = [start for start, _ in places]
     return {
         "n_words": len(words), "n_base": len(places),
@@ -159,8 +222,8 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     """One row per row of ``docs``: base phrase places, license labels and the best containment.
 
     Null texts count as empty and get no labels. ``score`` is the largest share of a template
-    found in a block, 1 if only base phrases were found, else 0. ``n_blocks`` counts the lines
-    that match a template. Columns besides the two named aren't read.
+    found in a notice, 1 if only base phrases were found, else 0. ``n_blocks`` counts the lines
+    with a notice. Columns besides the two named aren't read.
     """
     small_batches(docs.sparkSession)
     index = TemplateIndex(word_frequencies(docs, text_column, templates), threshold, templates)

@@ -88,6 +88,30 @@ def test_template_filters_lose_no_match():
             assert index.matches(block) == want
 
 
+#: Made up for the test: notices and the licenses that they name.
+NOTICES = [
+    ("Licensed under CC BY-NC 4.0.", {"cc-by-nc-4.0"}),
+    ("Licensed under CC BY 4.0.", {"cc-by-4.0"}),
+    ("Licensed under CC BY-NC-SA 4.0", {"cc-by-nc-sa-4.0"}),
+    ("Licensed under CC BY-SA 3.0", set()),
+    ("Licensed under CC BY 4.0 or CC BY-SA 4.0", {"cc-by-4.0", "cc-by-sa-4.0"}),
+    ("This work is licensed under the GNU General Public License, version 3.", {"gpl-3.0"}),
+    ("licensed under the GNU General Public License, version 3. 2 files", {"gpl-3.0"}),
+    ("licensed under the GNU General Public License, version 2 or 3", {"gpl-2.0", "gpl-3.0"}),
+    ("licensed under the GNU Lesser General Public License, version 3", {"lgpl"}),
+    ("Released under the Foo License", set()), ("Released under the MIT License", {"mit"}),
+    ("Licensed under the Apache License, Version 2.0, or licensed under the GNU General Public "
+     "License, version 3", {"apache-2.0", "gpl-3.0"}),
+]
+
+
+def test_license_notices_name_one_license():
+    index = licenses.TemplateIndex({})
+    for text, labels in NOTICES:
+        row = licenses.scan_text(text.encode(), index)
+        assert set(row["labels"].split(",")) - set(licenses.PHRASES.values()) - {""} == labels, text
+
+
 def test_language_of_held_out_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
