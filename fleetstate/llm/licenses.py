@@ -1,16 +1,16 @@
-"""License scan: an exact set-similarity join of text blocks with license templates.
-
-A block is a line of a document, a template a short license notice; both are sets of words. A
-block matches a template if it contains at least ``THRESHOLD`` of the template's words. Template
-words are put in one global order, rarest in the corpus first. A block that contains enough of a
-template must contain a word of its prefix (its first ``size - needed + 1`` words), so only blocks
-with such a word are looked at; the length filter drops blocks with too few words, the positional
-filter those whose words left after the first match can't reach the needed overlap. No match is
-lost. The templates are a fixed short list and travel with the task; the corpus isn't shuffled.
-
-Many licenses differ in one word, so a match is only a candidate. A notice is a stretch of the block,
-at most ``STRETCH`` times as long as the template, that has enough of its words, all of its telling
-words and no qualifier of another license. Each place of a telling word belongs to the notice that
+"""License scan: an exact set-similarity join of texts with license templates.
+
+A template is a short license notice; it and a text are sets of words. A text matches a template if
+it contains at least ``THRESHOLD`` of the template's words. Template words are put in one global
+order, rarest in the corpus first. A text that contains enough of a template must contain a word of
+its prefix (its first ``size - needed + 1`` words), so only texts with such a word are looked at; the
+length filter drops texts with too few words, the positional filter those whose words left after
+the first match can't reach the needed overlap. No match is lost. The templates are a fixed short list and travel with the task; the corpus isn't shuffled.
+
+A match is only a candidate: the words may be scattered, and many licenses differ in one word. A
+notice is a stretch of the text, at most ``STRETCH`` times as long as the template, that has enough of
+its words, all of its telling words and no qualifier of another license. It may run over line breaks,
+as notices are often wrapped. Each place of a telling word belongs to the notice that
 fits best: the 2 of "Apache License, Version 2.0" isn't the version of the license named next to it.
 """
 
@@ -47,6 +47,12 @@ TEMPLATES = (
     ("bsd", "Redistribution and use in source and binary forms, with or without modification"),
     ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
     ("gpl-2.0", "licensed under the GNU General Public License, version 2"),
+    ("gpl-3.0", "licensed under the General Public License, version 3"),
+    ("gpl-2.0", "licensed under the General Public License, version 2"),
+    ("gpl-3.0", "under the terms of the GNU General Public License as published by the Free Software "
+                "Foundation, either version 3 of the License"),
+    ("gpl-2.0", "under the terms of the GNU General Public License as published by the Free Software "
+                "Foundation; either version 2 of the License"),
     ("lgpl", "licensed under the GNU Lesser General Public License"),
     ("lgpl", "licensed under the GNU Library General Public License"),
     ("agpl-3.0", "licensed under the GNU Affero General Public License, version 3"),
@@ -64,7 +70,7 @@ TEMPLATES = (
 QUALIFIERS = frozenset((b"lesser", b"library", b"affero", b"nc", b"sa", b"nd"))
 VERSIONS = frozenset((b"2", b"3", b"4"))
 #: Words that a notice can't lack if its template has them.
-TELLING = QUALIFIERS | VERSIONS | {b"apache", b"mit", b"mozilla", b"by", b"cc0"}
+TELLING = QUALIFIERS | VERSIONS | {b"gnu", b"apache", b"mit", b"mozilla", b"by", b"cc0"}
 #: Words after which a number is a license's version.
 BEFORE_VERSION = frozenset((b"version", b"versions", b"v", b"license", b"or", b"and", b"by", b"nc",
                             b"sa", b"nd"))
@@ -200,20 +206,15 @@ def scan_text(raw: bytes, index: TemplateIndex) -> dict:
     words = plain.split()
     places = phrase_places(plain)
     base = {label for _, label in places}
-    found: dict[str, float] = {}
-    blocks = 0
-    if not index.prefix_words.isdisjoint(words):
-        for line in raw.split(b"\n"):
-            hits = index.notices(line.translate(PLAIN).split())
-            blocks += bool(hits)
-            for label, share in hits:
-                found[label] = max(share, found.get(label, 0.0))
+    notices = [] if index.prefix_words.isdisjoint(words) else index.notices(words)
+    found = {label for label, _ in notices}
     starts = [start for start, _ in places]
     return {
         "n_words": len(words), "n_base": len(places),
         "first_word": min(starts, default=None), "last_word": max(starts, default=None),
-        "base_labels": ",".join(sorted(base)), "labels": ",".join(sorted(base | found.keys())),
-        "score": max(found.values(), default=1.0 if base else 0.0), "n_blocks": blocks,
+        "base_labels": ",".join(sorted(base)), "labels": ",".join(sorted(base | found)),
+        "score": max((share for _, share in notices), default=1.0 if base else 0.0),
+        "n_blocks": len(notices),
     }
 
 
@@ -222,8 +223,8 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     """One row per row of ``docs``: base phrase places, license labels and the best containment.
 
     Null texts count as empty and get no labels. ``score`` is the largest share of a template
-    found in a notice, 1 if only base phrases were found, else 0. ``n_blocks`` counts the lines
-    with a notice. Columns besides the two named aren't read.
+    found in a notice, 1 if only base phrases were found, else 0. ``n_blocks`` counts the
+    notices. Columns besides the two named aren't read.
     """
     small_batches(docs.sparkSession)
     index = TemplateIndex(word_frequencies(docs, text_column, templates), threshold, templates)

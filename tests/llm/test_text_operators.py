@@ -98,10 +98,21 @@ NOTICES = [
     ("This work is licensed under the GNU General Public License, version 3.", {"gpl-3.0"}),
     ("licensed under the GNU General Public License, version 3. 2 files", {"gpl-3.0"}),
     ("licensed under the GNU General Public License, version 2 or 3", {"gpl-2.0", "gpl-3.0"}),
+    ("licensed under the General Public License, version 3", {"gpl-3.0"}),
     ("licensed under the GNU Lesser General Public License, version 3", {"lgpl"}),
     ("Released under the Foo License", set()), ("Released under the MIT License", {"mit"}),
     ("Licensed under the Apache License, Version 2.0, or licensed under the GNU General Public "
      "License, version 3", {"apache-2.0", "gpl-3.0"}),
+    ("Licensed under the Apache License, Version 2.0\nlicensed under the GNU General Public License, "
+     "version 3", {"apache-2.0", "gpl-3.0"}),
+    ("# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a "
+     "copy of the MPL was not distributed with this\n# file, You can obtain one", {"mpl-2.0"}),
+    (" * it under the terms of the GNU General Public License as published by\n * the Free Software "
+     "Foundation, either version 3 of the License, or\n * (at your option) any later version.",
+     {"gpl-3.0"}),
+    ("under the terms of the GNU Lesser General Public\nLicense as published by the Free Software "
+     "Foundation; either\nversion 2.1 of the License", {"lgpl"}),
+    ("Released\n" + "under a tree, the cat sat and looked at birds.\n" * 9 + "MIT License", set()),
 ]
 
 
