@@ -2,9 +2,10 @@
 
 A text's ratio is its UTF-8 size over its zstandard size. Repetitive text has a high ratio and
 random or encoded text a low one. Short texts compress less than long ones, so each length class
-has its own band of accepted ratios. The same test runs on fixed chunks: a text is also rejected
-if more than ``MAX_BAD_CHUNKS`` of its bytes lie in chunks outside the chunk band, which finds a
-repetitive or encoded stretch that the whole text's ratio hides.
+has its own band of accepted ratios. The same test runs on chunks that cover the whole text: it is
+also rejected if more than ``MAX_BAD_CHUNKS`` of its bytes lie in chunks outside their band, which
+finds a repetitive or encoded stretch that the whole text's ratio hides. Small chunks show short
+stretches of noise, large ones repeats that lie further apart.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ BANDS = (
     (4096, 1.50, 2.40), (8192, 1.60, 2.50), (16384, 1.65, 2.60), (32768, 1.70, 2.70),
     (float("inf"), 1.70, 2.90),
 )
-CHUNK_BYTES = 4096
-CHUNK_BAND = (1.40, 2.45)
+#: (size in bytes, lowest ratio, highest ratio) of chunks. Each size is tested by itself.
+CHUNKS = ((512, 1.32, 2.40), (1024, 1.52, 2.80), (4096, 1.60, 2.45))
 MAX_BAD_CHUNKS = 0.3
 LEVEL = 3
 #: Base rules: fewest words, and the largest share (%) of words in repeated windows.
@@ -51,18 +52,29 @@ def _duplicate_lines(raw: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def bad_share(raw: bytes, packer: zstandard.ZstdCompressor, size: int, low: float,
+              high: float) -> float:
+    """Share of the text in chunks outside the band; 0 if the text is smaller than a chunk.
+
+    The last chunk is the text's end, and counts with the bytes that no other chunk covers.
+    """
+    if len(raw) < size:
+        return 0.0
+    bad = 0
+    for start in range(0, len(raw), size):
+        end = min(start + size, len(raw))
+        if not low <= size / len(packer.compress(raw[end - size:end])) <= high:
+            bad += end - start
+    return bad / len(raw)
+
+
 def measure(raw: bytes, packer: zstandard.ZstdCompressor) -> dict:
     """Counts and verdicts of one text, as a row of ``RESULT``."""
     words = raw.split()
     n, repeated = len(words), repeated_window_words(words, WINDOW)
     failed = n < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n
     ratio = len(raw) / len(packer.compress(raw)) if raw else 0.0
-    bad = 0
-    for start in range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES):
-        chunk = raw[start:start + CHUNK_BYTES]
-        if not CHUNK_BAND[0] <= CHUNK_BYTES / len(packer.compress(chunk)) <= CHUNK_BAND[1]:
-            bad += CHUNK_BYTES
-    share = bad / len(raw) if raw else 0.0
+    share = max(bad_share(raw, packer, *chunks) for chunks in CHUNKS)
     return {
         "n_words": n, "word_chars": code_points(b"".join(words)),
         "n_symbols": len(raw) - len(raw.translate(None, SYMBOLS)),

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
 
+import pyarrow.parquet as pq
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from fleetstate.llm import compression, extraction, language, licenses
@@ -46,7 +50,6 @@ def test_quality_counts(texts):
 
 
 def test_compression_rejects_repetition_and_noise():
-    import zstandard
     packer = zstandard.ZstdCompressor(level=compression.LEVEL)
     noise = " ".join(f"{(i * 2654435761) % 2**32:08x}{(i * 40503) % 65537:x}" for i in range(2000))
     repeated = " ".join(f"{i} and so on and on" for i in range(2000))
@@ -54,6 +57,31 @@ def test_compression_rejects_repetition_and_noise():
     assert compression.measure(noise.encode(), packer)["ratio"] < 2.6
 
 
+def random_words(size, seed):
+    """Made up for the test: words of random letters and digits, so many bytes in all."""
+    chance = random.Random(seed)
+    signs = string.ascii_letters + string.digits
+    words = ("".join(chance.choices(signs, k=chance.randrange(2, 10))) for _ in range(size))
+    return " ".join(words).encode()[:size]
+
+
+def good_prose(small, size):
+    """Texts labelled as good, cut to so many bytes."""
+    good = pq.read_table(f"{small}/labels.parquet", filters=[("quality", "=", 1)])["doc_id"]
+    docs = pq.read_table(f"{small}/documents.parquet", filters=[("doc_id", "in", good.to_pylist())])
+    return [t.encode()[:size] for t in docs["text"].to_pylist() if len(t.encode()) >= size]
+
+
+@pytest.mark.parametrize("prose, noise", [(600, 500), (2000, 1900), (4096, 3000)])
+def test_noise_after_prose_is_rejected(small, prose, noise):
+    packer = zstandard.ZstdCompressor(level=compression.LEVEL)
+    texts = good_prose(small, prose)
+    assert texts
+    for seed, text in enumerate(texts):
+        assert compression.measure(text, packer)["kept"]
+        assert not compression.measure(text + random_words(noise, seed), packer)["kept"]
+
+
 def test_license_phrases_and_templates(spark):
     rows = [(0, None), (1, "All rights\nreserved. CC-BY and cc by, not ccc by"),
             (2, "intro\nReleased under the MIT license.\nend"), (3, "the license of mit"),
@@ -72,7 +100,6 @@ def test_license_phrases_and_templates(spark):
 
 def test_template_filters_lose_no_match():
     """Against a comparison of every block with every template."""
-    import random
     chance = random.Random(5)
     templates = licenses.template_words()
     vocabulary = sorted(set().union(*(w for _, w in templates)))
@@ -160,7 +187,6 @@ def test_main_text(spark):
 
 
 def test_minimum_cut_is_cheapest():
-    import random
     chance = random.Random(3)
     for _ in range(200):
         size = chance.randrange(1, 7)
