@@ -20,9 +20,13 @@ from fleetstate.llm.batches import small_batches
 from fleetstate.llm.words import code_points, repeated_window_words, utf8
 
 #: (largest size in bytes, lowest ratio, highest ratio) of whole texts, by length class. The upper
-#: limits lie about a tenth above what prose of that length reaches at this compression level.
+#: limits lie about a tenth above what prose of that length reaches at this compression level. The
+#: lower limits lie between random words of letters and digits and prose. Both ratios rise fast with
+#: the length of a short text, so short texts have narrow classes.
 BANDS = (
-    (256, 0.90, 1.90), (512, 1.10, 2.00), (1024, 1.20, 2.15), (2048, 1.35, 2.30),
+    (112, 1.00, 1.90), (128, 1.01, 1.90), (144, 1.04, 1.90), (160, 1.06, 1.90), (192, 1.09, 1.90),
+    (224, 1.13, 1.90), (256, 1.165, 1.90), (384, 1.19, 2.00), (512, 1.26, 2.00), (768, 1.34, 2.15),
+    (1024, 1.41, 2.15), (2048, 1.47, 2.30),
     (4096, 1.50, 2.40), (8192, 1.60, 2.50), (16384, 1.65, 2.60), (32768, 1.70, 2.70),
     (float("inf"), 1.70, 2.90),
 )

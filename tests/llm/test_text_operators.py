@@ -82,6 +82,16 @@ def test_noise_after_prose_is_rejected(small, prose, noise):
         assert not compression.measure(text + random_words(noise, seed), packer)["kept"]
 
 
+def test_short_noise_is_rejected_and_short_prose_kept(small):
+    packer = zstandard.ZstdCompressor(level=compression.LEVEL)
+    for size in (150, 200, 250, 256, 300, 500, 700, 1000, 1024, 2000):
+        for seed in range(50):
+            assert not compression.measure(random_words(size, seed), packer)["kept"]
+        for text in good_prose(small, size):
+            row = compression.measure(text, packer)
+            assert row["kept"] or row["base_failed"]
+
+
 def test_license_phrases_and_templates(spark):
     rows = [(0, None), (1, "All rights\nreserved. CC-BY and cc by, not ccc by"),
             (2, "intro\nReleased under the MIT license.\nend"), (3, "the license of mit"),
