@@ -24,6 +24,9 @@ from fleetstate.llm.batches import small_batches
 #: Elements whose text is never shown as prose.
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object",
           "select", "textarea", "button", "math", "canvas", "audio", "video"}
+#: Elements that can stand in a head; any other start tag, and any text, ends an open head.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noscript", "script",
+           "style", "template", "title"}
 #: Elements inside a line of text; any other element starts and ends a block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del",
           "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp",
@@ -84,6 +87,8 @@ class BlockReader(HTMLParser):
         self.linked = self.hidden = self.links = 0
 
     def handle_starttag(self, tag, attrs):
+        if self.open[-1][0] == "head" and tag not in IN_HEAD or tag == "body":
+            self.handle_endtag("head")
         if tag not in INLINE:
             self.flush()
             closes = CLOSES.get(tag, {"p"} if tag in ENDS_PARAGRAPH else set())
@@ -125,6 +130,8 @@ class BlockReader(HTMLParser):
             self._close()
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self._close()
         if not self.hidden:
             self.parts.append(data)
             if self.links:

@@ -196,6 +196,20 @@ def test_main_text(spark):
     assert got == [(1, text, len(text)), (2, "", 0), (3, "", 0), (4, "", 0), (4, "plain text", 10)]
 
 
+#: Made up for the test.
+ARTICLE = "".join(f"<p>{PROSE}, and {PROSE}, {n} times.</p>" for n in ("two", "three", "four"))
+ARTICLE_TEXT = ARTICLE.replace("<p>", "").replace("</p>", "\n").strip()
+
+
+@pytest.mark.parametrize("start", [
+    "<html><head><title>T</title><meta charset=utf-8><body>", "<head><title>T</title><link href=x>",
+    "<head><title>T</title></head><body>", "<head><noscript><style>p {}</style><body>",
+    "<head><script>var a</script><div>"])
+def test_head_without_end_tag(start):
+    assert extraction.main_text(start + ARTICLE) == ARTICLE_TEXT
+    assert extraction.main_text("<head><title>T</title>" + PROSE) == PROSE
+
+
 def test_minimum_cut_is_cheapest():
     chance = random.Random(3)
     for _ in range(200):
