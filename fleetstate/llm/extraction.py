@@ -45,11 +45,16 @@ PLACES = {"article": 3.0, "main": 2.5, "nav": -9.0, "footer": -9.0, "aside": -9.
           "menu": -9.0, "dialog": -9.0, "header": -3.0}
 ROLES = {"main": 2.5, "article": 3.0, "navigation": -9.0, "banner": -9.0, "contentinfo": -9.0,
          "complementary": -9.0, "search": -9.0, "dialog": -9.0, "alert": -9.0, "form": -9.0}
-UNWANTED_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
+UNWANTED = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
     r"gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|"
     r"related|replies|respond|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|"
-    r"toolbar|widget)(?:$|[\s_-])", re.I)
+    r"toolbar|widget)")
+UNWANTED_NAME = re.compile(rf"(?:^|[\s_-]){UNWANTED}(?:$|[\s_-])", re.I)
+#: Unwanted names that tell what else is on the page, as in "has-sidebar" or "no-left-sidebar".
+LAYOUT_NAME = re.compile(
+    r"(?<![^\s_-])(?:has|have|no|non|not|with|without)[_-]+"
+    rf"(?:(?:left|right|top|bottom|side|sticky|fixed|{UNWANTED})[_-]+)*{UNWANTED}(?![^\s_-])", re.I)
 WANTED_NAME = re.compile(
     r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.I)
 UNWANTED_WEIGHT, WANTED_WEIGHT = -9.0, 1.5
@@ -66,7 +71,7 @@ def _weight(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) ->
         if value and name == "role":
             weight += ROLES.get(value.lower(), 0.0)
         elif value and name in ("class", "id") and tag not in ("html", "body"):
-            if UNWANTED_NAME.search(value):
+            if UNWANTED_NAME.search(value) and UNWANTED_NAME.search(LAYOUT_NAME.sub("", value)):
                 weight += UNWANTED_WEIGHT
             elif WANTED_NAME.search(value):
                 weight += WANTED_WEIGHT

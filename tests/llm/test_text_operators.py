@@ -210,6 +210,14 @@ def test_head_without_end_tag(start):
     assert extraction.main_text("<head><title>T</title>" + PROSE) == PROSE
 
 
+@pytest.mark.parametrize("names, kept", [
+    ("content has-sidebar", True), ("content no-sidebar", True), ("page with-left-sidebar", True),
+    ("layout--without_comments", True), ("has-sidebar sidebar", False), ("piano-sidebar", False)])
+def test_layout_names_are_not_boilerplate(names, kept):
+    page = f'<body><div class="{names}">{ARTICLE}</div>'
+    assert extraction.main_text(page) == (ARTICLE_TEXT if kept else "")
+
+
 def test_minimum_cut_is_cheapest():
     chance = random.Random(3)
     for _ in range(200):
