@@ -29,10 +29,18 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    copies = stored(groups.filter("doc_id <> component_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti")
+    """The document with the smallest id of each group of near-duplicates.
+
+    Ids may be null or repeated, so rows are told apart by a number of their own. It is stored, as
+    it could change when the rows are read again. A row without an id stays only if its group has
+    none with one.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.withColumn("_place", place), id_column="_place",
+                                     shingle_words=3, max_bits=2)
+    copies = stored(groups.filter("_place._row <> component_id._row").select("_place._row"), "copies")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fleetstate.llm import jobs, line_runs, mixing, neighbours, packing, simhash, warc
 from fleetstate.llm.components import connected_components
 from fleetstate.session import new_run_dir
@@ -77,6 +78,17 @@ def test_fingerprint_links_connect_all(spark, monkeypatch, members):
     assert groups_of(signed.values(), found) == groups_of(signed.values(), near)
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    chance = random.Random(8)
+    a, b, c, d = (" ".join(str(chance.randrange(10**6)) for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (2, b), (3, c), (None, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {tuple(r) for r in left.collect()} == {(1, a), (2, b), (3, c), (None, d)}
+    assert left.count() == 4
+
+
 def brute_line_dedup(texts, least):
     lines = {d: [x for x in (t or "").split("\n") if x.strip()] for d, t in texts}
     seen, gone = {}, defaultdict(set)
