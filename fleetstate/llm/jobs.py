@@ -5,13 +5,15 @@ Each job applies one operator of this package to its whole table and returns the
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstate.llm import (compression, extraction, language, licenses, line_runs, mixing,
-                            neighbours, packing, simhash, warc)
+from fleetstate.llm import (centroids, compression, decontamination, extraction, language, licenses,
+                            line_runs, mixing, neighbours, packing, resampling, simhash, warc)
+from fleetstate.llm.storage import stored
 from fleetstate.session import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -81,3 +83,32 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = new_run_dir(spark, "warc")
     directory = warc.write_archives(_table(spark, folder, "pages"), archives)
     return warc.read_captures(directory, archives).drop("url")
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with the inertia of each cluster and of all, and a digest of
+    its centroid."""
+    assigned, found = centroids.cluster(_table(spark, folder, "embeddings"))
+    assigned = stored(assigned, "clusters")
+    inertia = {r["cluster"]: r["inertia"] for r in
+               assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found]
+    clusters = spark.createDataFrame(
+        [(c, inertia[c], sum(inertia.values()), digests[c]) for c in inertia],
+        "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of every document that repeat passages of benchmark items, and which items."""
+    found = decontamination.find_passages(_table(spark, folder, "documents"),
+                                          _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and the rank of those drawn."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
