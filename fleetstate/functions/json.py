@@ -80,6 +80,18 @@ def parse_config(config: Column, known_valid: bool = False) -> Column:
     )
 
 
+def config_components(config: Column) -> Column:
+    """The objects in a valid config's top-level arrays ``spouts`` and ``bolts``, as an array of
+    struct<type, working_dir, cmd>; null for a config that is not valid."""
+    plain = strip_json_comments(config)
+    doc = F.from_json(plain, CONFIG_SCHEMA)
+    none = F.array().cast("array<string>")
+    items = F.concat(F.coalesce(doc["spouts"], none), F.coalesce(doc["bolts"], none))
+    objects = F.filter(items, json_object_valid)
+    return F.when(json_object_valid(plain), F.transform(
+        objects, lambda item: F.from_json(item, "type string, working_dir string, cmd string")))
+
+
 def payload_fields(content: Column) -> Column:
     """Read a message payload: struct<content_valid, uuid, fields>.
 

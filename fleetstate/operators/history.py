@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetstate.constants import HISTORY_ROWS_PER_KEY, LSTATUS_LEADER
 from fleetstate.functions.times import ts_lit
-from fleetstate.operators.scan import KeyedScan
+from fleetstate.operators.scan import ROWS_PER_CHUNK, KeyedScan
 
 
 def recent(history: DataFrame, key: str, n: int = HISTORY_ROWS_PER_KEY) -> DataFrame:
@@ -28,28 +28,28 @@ def recent(history: DataFrame, key: str, n: int = HISTORY_ROWS_PER_KEY) -> DataF
             .filter(F.col("rank") <= n))
 
 
-def _time_scan(key: str, descending: bool, chunk_width: int | None) -> KeyedScan:
+def time_scan(key: str, descending: bool, chunk_rows: int | None) -> KeyedScan:
     micros = F.unix_micros(F.col("ts"))
     if descending:
-        return KeyedScan(key, [-micros, -F.col("id")], chunk_width, chunk_basis=-micros)
-    return KeyedScan(key, [micros, F.col("id")], chunk_width, chunk_basis=micros)
+        return KeyedScan(key, [-micros, -F.col("id")], chunk_rows, chunk_basis=-micros)
+    return KeyedScan(key, [micros, F.col("id")], chunk_rows, chunk_basis=micros)
 
 
 def with_neighbour(history: DataFrame, key: str, value: Column, name: str,
-                   following: bool = False, chunk_width: int | None = None) -> DataFrame:
+                   following: bool = False, chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """Add ``name``: ``value`` of the key's previous row (or next row with ``following``),
     wrapped as struct<v>; null for the first (last) row."""
-    scan = _time_scan(key, following, chunk_width)
+    scan = time_scan(key, following, chunk_rows)
     df = scan.prepare(history)
     df = scan.last(df, before={name: F.struct(value.alias("v"))}, cut=False)
     return scan.finish(df)
 
 
 def changes_only(history: DataFrame, key: str, fields: list[str],
-                 chunk_width: int | None = None) -> DataFrame:
+                 chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """Keep a key's first row and every row whose ``fields`` differ exactly from the previous."""
     df = with_neighbour(history, key, F.struct(*[F.col(f) for f in fields]), "_prev",
-                        chunk_width=chunk_width)
+                        chunk_rows=chunk_rows)
     prev = F.col("_prev.v")
     changed = F.col("_prev").isNull()
     for f in fields:
@@ -58,12 +58,12 @@ def changes_only(history: DataFrame, key: str, fields: list[str],
 
 
 def status_durations(history: DataFrame, key: str, until: dt.datetime,
-                     chunk_width: int | None = None) -> DataFrame:
+                     chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """Seconds each key spent in each status: a row holds until the next row's ts, the last
     until ``until``. Rows in the same second give 0. Returns key, status, seconds, entries.
     """
     df = with_neighbour(history, key, F.col("ts"), "_next", following=True,
-                        chunk_width=chunk_width)
+                        chunk_rows=chunk_rows)
     nxt = F.coalesce(F.col("_next.v"), ts_lit(until))
     secs = F.unix_seconds(nxt) - F.unix_seconds(F.col("ts"))
     return (df.withColumn("_s", secs).groupBy(key, "status")
@@ -71,9 +71,9 @@ def status_durations(history: DataFrame, key: str, until: dt.datetime,
 
 
 def flapping(history: DataFrame, key: str, min_changes: int = 5,
-             chunk_width: int | None = None) -> DataFrame:
+             chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """Keys whose status changed at least ``min_changes`` times in one UTC day."""
-    df = with_neighbour(history, key, F.col("status"), "_prev", chunk_width=chunk_width)
+    df = with_neighbour(history, key, F.col("status"), "_prev", chunk_rows=chunk_rows)
     change = F.col("_prev").isNotNull() & ~F.col("status").eqNullSafe(F.col("_prev.v"))
     return (df.filter(change)
             .groupBy(key, F.to_date(F.col("ts")).alias("day"))
@@ -81,9 +81,9 @@ def flapping(history: DataFrame, key: str, min_changes: int = 5,
             .filter(F.col("changes") >= min_changes))
 
 
-def became_leader(history: DataFrame, chunk_width: int | None = None) -> DataFrame:
+def became_leader(history: DataFrame, chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """Audit rows where a worker's lstatus turns 'leader' from anything else or from nothing."""
-    df = with_neighbour(history, "name", F.col("lstatus"), "_prev", chunk_width=chunk_width)
+    df = with_neighbour(history, "name", F.col("lstatus"), "_prev", chunk_rows=chunk_rows)
     prev = F.col("_prev.v")
     hit = (F.col("lstatus") == LSTATUS_LEADER) & (F.col("_prev").isNull()
                                                    | ~prev.eqNullSafe(F.lit(LSTATUS_LEADER)))

@@ -18,7 +18,7 @@ from fleetstate.constants import (
 )
 from fleetstate.functions.json import json_valid
 from fleetstate.functions.times import plus_seconds, to_seconds, ts_lit
-from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH, KeyedScan
+from fleetstate.operators.scan import ROWS_PER_CHUNK, KeyedScan
 
 DELIVERED = "delivered"
 EXPIRED = "expired"
@@ -34,7 +34,7 @@ def polls_from_commands(worker_commands: DataFrame) -> DataFrame:
 
 
 def reply_polls(messages: DataFrame, polls: DataFrame,
-                chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """Attach to each message its reply poll: the poll of its worker (exact name) with the
     smallest seq greater than the message id. Adds ``poll_seq`` and ``poll_ts`` (truncated).
 
@@ -49,7 +49,7 @@ def reply_polls(messages: DataFrame, polls: DataFrame,
         F.col("name").alias("_key"), (-F.col("seq")).alias("_ord"),
         F.struct(F.col("seq").alias("seq"), to_seconds(F.col("ts")).alias("ts")).alias("_poll"),
         F.lit(None).cast(msg.schema["_msg"].dataType).alias("_msg"))
-    scan = KeyedScan("_key", "_ord", chunk_width)
+    scan = KeyedScan("_key", "_ord", chunk_rows)
     both = scan.prepare(msg.unionByName(pl))
     scanned = scan.finish(scan.last(both, through={"_next": F.col("_poll")}, cut=False))
     return (scanned.filter(F.col("_msg").isNotNull())
@@ -58,18 +58,16 @@ def reply_polls(messages: DataFrame, polls: DataFrame,
 
 
 def delivery(messages: DataFrame, polls: DataFrame, now: dt.datetime,
-             chunk_width: int = DEFAULT_CHUNK_WIDTH, keep_reply: bool = False) -> DataFrame:
+             chunk_rows: int = ROWS_PER_CHUNK, keep_reply: bool = False) -> DataFrame:
     """Decide each message's fate at ``now``: 'delivered' when its reply poll (truncated to
     seconds) is at or before valid_until; 'expired' when that poll is later, or there is none
-    and valid_until is before now; else 'pending'. A message that expires before it is created
-    can only expire. ``keep_reply`` also returns the reply poll as ``reply_seq`` and ``reply_ts``.
+    and valid_until is before now; else 'pending'. When a message was created plays no part.
+    ``keep_reply`` also returns the reply poll as ``reply_seq`` and ``reply_ts``.
     """
-    r = reply_polls(messages, polls, chunk_width)
+    r = reply_polls(messages, polls, chunk_rows)
     has_poll = F.col("poll_seq").isNotNull()
-    backwards = F.col("valid_until") < F.col("created")
     in_time = F.col("poll_ts") <= F.col("valid_until")
-    status = (F.when(backwards, F.lit(EXPIRED))
-              .when(has_poll & in_time, F.lit(DELIVERED))
+    status = (F.when(has_poll & in_time, F.lit(DELIVERED))
               .when(has_poll, F.lit(EXPIRED))
               .when(F.col("valid_until") < ts_lit(now), F.lit(EXPIRED))
               .otherwise(F.lit(PENDING)))
@@ -93,7 +91,7 @@ def queued_at(queue: DataFrame, now: dt.datetime) -> DataFrame:
 
 
 def drain(queue: DataFrame, worker_names: DataFrame, now: dt.datetime,
-          chunk_width: int = DEFAULT_CHUNK_WIDTH) -> tuple[DataFrame, DataFrame]:
+          chunk_rows: int = ROWS_PER_CHUNK) -> tuple[DataFrame, DataFrame]:
     """Every named worker polls once at ``now``: returns (received, remaining).
 
     received holds worker, id, cmd, content, created and a 1-based ``position`` in id order;
@@ -102,7 +100,7 @@ def drain(queue: DataFrame, worker_names: DataFrame, now: dt.datetime,
     live = queued_at(queue, now)
     names = worker_names.select(F.col("name")).distinct()
     got = live.join(names, live["worker"] == names["name"], "left_semi")
-    scan = KeyedScan("worker", "id", chunk_width)
+    scan = KeyedScan("worker", "id", chunk_rows)
     received = scan.finish(scan.position(scan.prepare(got))).select(
         "worker", "id", "cmd", "content", "created", "position")
     remaining = (expire(queue, now)
@@ -122,10 +120,10 @@ def next_message(queue: DataFrame, worker_names: DataFrame, now: dt.datetime) ->
 
 
 def backlog(messages: DataFrame, polls: DataFrame, now: dt.datetime,
-            chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+            chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """Per stored worker text: messages waiting uncollected at ``now`` and the oldest created."""
     waiting = queued_at(messages, now)
-    r = reply_polls(waiting, polls, chunk_width)
+    r = reply_polls(waiting, polls, chunk_rows)
     collected = F.coalesce(F.col("poll_ts") <= ts_lit(now), F.lit(False))
     return (r.filter(~collected).groupBy("worker")
             .agg(F.count(F.lit(1)).alias("waiting"), F.min("created").alias("oldest")))

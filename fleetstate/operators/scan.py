@@ -1,23 +1,22 @@
-"""Running "last value written so far" per key, split so that no key lands in one task.
+"""Running values per key along a log, split so that no key lands in one task.
 
 Replaying a command log means, for every command, knowing the latest value each column was
 given by earlier commands of the same key. A plain window partitioned by key sorts a key's whole
 log in one task; a key holding a third of the log would stall the job. ``KeyedScan`` instead
-cuts the order column (a global sequence such as ``seq``, or a time) into chunks of
-``chunk_width`` consecutive values, and computes the scan in two exact levels:
+cuts the order column (a global sequence such as ``seq``, or a time) into chunks, and computes
+the scan in two exact levels:
 
 1. inside each (key, chunk), a window gives the local running value;
-2. each chunk's last written value is aggregated per (key, chunk), and a small window over a
+2. each chunk's last value or sum is aggregated per (key, chunk), and a small window over a
    key's chunk summaries gives the value carried into each chunk.
 
-The final value is the local one, or the carried one where the chunk has not written yet.
+The final value is the local one, or the carried one where the chunk has not written yet; running
+totals are the sum of both.
 
-Sizes: a level-1 task holds one key's rows of one chunk, never more than the whole chunk holds
-across all keys; by default the width is derived from the data (range of the order column times
-``ROWS_PER_CHUNK`` over the row count), so a chunk holds about ``ROWS_PER_CHUNK`` rows at the
-data's average density. A level-2 task holds one key's chunk summaries: at most the number of
-chunks, about rows / ``ROWS_PER_CHUNK``, whatever the key's share of the log. When all rows fall
-in one chunk the scan is a plain window with nothing to carry.
+Chunks are bounded by quantiles of the order column, taken from a mergeable sketch, so each holds
+about ``chunk_rows`` rows of all keys together wherever the values lie. A level-1 task therefore
+holds at most one chunk of a key, and a level-2 task one row for each chunk. A log of up to
+``chunk_rows`` rows is one chunk, with nothing to carry.
 
 ``prepare`` repartitions the rows once on (key, chunk); later rounds keep that hash partitioning
 (the carry join is broadcast by adaptive execution when small, or shuffles only the small side).
@@ -28,6 +27,7 @@ otherwise chained rounds would replay each other's plans.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
@@ -36,21 +36,30 @@ from pyspark.sql import functions as F
 
 from fleetstate.session import ensure_checkpoint_dir
 
-# None: derive the width from the data so that a chunk holds about ROWS_PER_CHUNK rows.
-DEFAULT_CHUNK_WIDTH = None
+#: Rows of all keys in a chunk.
 ROWS_PER_CHUNK = 1 << 22
 _CHUNK = "_chunk"
 
 
-def _width_and_span(df: DataFrame, order: str,
-                    rows_per_chunk: int) -> tuple[int, int | None, int | None]:
-    r = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-               F.count(F.lit(1)).alias("n")).first()
-    if r["n"] == 0 or r["lo"] is None:
-        return 1, None, None
-    lo, hi = int(r["lo"]), int(r["hi"])
-    span = hi - lo + 1
-    return max(1, min(span, span * rows_per_chunk // int(r["n"]))), lo, hi
+def _bounds(values: DataFrame, rows: int) -> list[int]:
+    """Values that cut the only column of ``values`` into parts of about ``rows`` rows.
+
+    The sketch's rank error is a hundredth of a part.
+    """
+    chunks = -(-values.count() // rows)
+    if chunks < 2:
+        return []
+    shares = [i / chunks for i in range(1, chunks)]
+    found = values.agg(F.percentile_approx(values.columns[0], shares, max(10_000, 100 * chunks))).first()[0]
+    return sorted(set(found or ()))
+
+
+def _places(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted ``bounds`` are at most ``value``, by binary search."""
+    held = F.from_json(F.lit(json.dumps(bounds)), "array<bigint>")
+    steps = F.array(*(F.lit(1 << b) for b in reversed(range(len(bounds).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda place, step: place + F.when(
+        F.get(held, place + step - 1) <= value, step).otherwise(0))
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -67,7 +76,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 class KeyedScan:
-    """Running last-non-null values per key in the order of a long column.
+    """Running last-non-null values, totals and positions per key in the order of a long column.
 
     A value expression yields null on rows that do not write. To let a row write null, wrap
     the value in a struct (``F.struct(v.alias("v"))``) so that "wrote null" differs from "did
@@ -75,15 +84,11 @@ class KeyedScan:
     """
 
     def __init__(self, key: str | Sequence[str], order: str | Sequence[Column],
-                 chunk_width: int | None = DEFAULT_CHUNK_WIDTH,
-                 chunk_basis: Column | None = None, start_below: int | None = None):
+                 chunk_rows: int = ROWS_PER_CHUNK, chunk_basis: Column | None = None):
         """``order`` is a long column name, or several columns ordering each key's rows (use
         negated columns for a descending order). ``chunk_basis`` is the long expression cut into
         chunks; it must not decrease along ``order`` and defaults to the single order column.
-        Rows whose basis is below ``start_below`` are start rows (such as a snapshot placed
-        before a log): they do not count when sizing chunks and join the first chunk.
         """
-        self.start_below = start_below
         self.key = [key] if isinstance(key, str) else list(key)
         if isinstance(order, str):
             self._order_exprs = [F.col(order)]
@@ -94,9 +99,9 @@ class KeyedScan:
                 raise ValueError("a chunk_basis is needed with several order columns")
             self._basis = chunk_basis
         self._order_names = [f"_o{i}" for i in range(len(self._order_exprs))]
-        if chunk_width is not None and chunk_width < 1:
-            raise ValueError("chunk_width must be positive")
-        self.chunk_width = chunk_width
+        if chunk_rows < 1:
+            raise ValueError("chunk_rows must be positive")
+        self.chunk_rows = chunk_rows
         self.single_chunk = False
 
     @property
@@ -107,25 +112,26 @@ class KeyedScan:
         cols = self._ordering
         return cols[0] if len(cols) == 1 else F.struct(*cols)
 
-    def prepare(self, df: DataFrame) -> DataFrame:
-        """Add the order and chunk columns and distribute rows by (key, chunk); call once."""
-        out = df.withColumns(dict(zip(self._order_names, self._order_exprs)))
-        out = out.withColumn("_basis", self._basis)
-        lo = None
-        if self.chunk_width is None:
-            sized = out if self.start_below is None else out.filter(
-                F.col("_basis") >= F.lit(self.start_below))
-            self.chunk_width, lo, hi = _width_and_span(sized, "_basis", ROWS_PER_CHUNK)
-            # All rows in one chunk: the scan is a plain window, with nothing to carry.
-            self.single_chunk = lo is None or hi - lo < self.chunk_width
-        # Chunks are counted from the smallest basis, so data narrower than a chunk is one chunk.
-        basis = (F.col("_basis") if lo is None
-                 else F.greatest(F.col("_basis"), F.lit(lo)) - F.lit(lo))
-        out = (out.withColumn(_CHUNK, F.floor(basis / F.lit(self.chunk_width)))
-               .drop("_basis"))
+    def prepare(self, df: DataFrame, sized_by: DataFrame | None = None,
+                replays: bool = False) -> DataFrame:
+        """Add the order and chunk columns and distribute rows by (key, chunk); call once.
+
+        ``sized_by`` may give the column that decides the chunks' bounds, such as the order column of
+        the stored log, where reading it from ``df`` would cost more. With ``replays``, only one of
+        several rows of a key with equal order is kept, without another shuffle.
+        """
+        bounds = _bounds(df.select(self._basis.alias("basis")) if sized_by is None else sized_by,
+                         self.chunk_rows)
+        self.single_chunk = not bounds
+        chunk = _places(self._basis, bounds) if bounds else F.lit(0)
+        out = df.withColumns(dict(zip(self._order_names, self._order_exprs))).withColumn(_CHUNK, chunk)
         # One chunk: partitioning by the key alone also serves later per-key aggregations.
-        spread = self.key if self.single_chunk else [*self.key, _CHUNK]
-        return out.repartition(*[F.col(c) for c in spread])
+        out = out.repartition(*[F.col(c) for c in (self.key if self.single_chunk else [*self.key, _CHUNK])])
+        if replays:
+            w = Window.partitionBy(*self.key, _CHUNK).orderBy(*self._ordering)
+            out = out.withColumn("_before", F.lag(self._order_value()).over(w)) \
+                .filter(~F.col("_before").eqNullSafe(self._order_value())).drop("_before")
+        return out
 
     def finish(self, df: DataFrame) -> DataFrame:
         return df.drop(_CHUNK, *self._order_names)
@@ -189,19 +195,22 @@ class KeyedScan:
             out = _cut(out)
         return out
 
-    def position(self, df: DataFrame, name: str = "position") -> DataFrame:
-        """Add the 1-based place of each row in its key's order, split like ``last``."""
+    def total(self, df: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the running sum of ``value`` over the key's rows up to and including each row."""
         part = [*self.key, _CHUNK]
-        base = df
+        rows = df.withColumn("_value", value)
         w = Window.partitionBy(*part).orderBy(*self._ordering)
+        local = rows.withColumn(name, F.sum("_value").over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("_value")
         if self.single_chunk:
-            return base.withColumn(name, F.row_number().over(w).cast("int"))
-        local = base.withColumn("_local_pos", F.row_number().over(w))
-        sizes = base.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+            return local
         w_chunks = (Window.partitionBy(*self.key).orderBy(_CHUNK)
                     .rowsBetween(Window.unboundedPreceding, -1))
-        offsets = sizes.select(*part, F.coalesce(F.sum("_n").over(w_chunks), F.lit(0))
-                               .alias("_offset"))
-        return (local.join(offsets, on=part, how="left")
-                .withColumn(name, (F.col("_local_pos") + F.col("_offset")).cast("int"))
-                .drop("_local_pos", "_offset"))
+        carried = rows.groupBy(*part).agg(F.sum("_value").alias("_sum")).select(
+            *part, F.coalesce(F.sum("_sum").over(w_chunks), F.lit(0)).alias("_carried"))
+        return (local.join(carried, on=part, how="left")
+                .withColumn(name, F.col(name) + F.col("_carried")).drop("_carried"))
+
+    def position(self, df: DataFrame, name: str = "position") -> DataFrame:
+        """Add the 1-based place of each row in its key's order, split like ``last``."""
+        return self.total(df, name, F.lit(1)).withColumn(name, F.col(name).cast("int"))

@@ -26,7 +26,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +36,7 @@ from fleetstate.constants import (
 from fleetstate.functions.affinity import affinity_text
 from fleetstate.functions.json import parse_config
 from fleetstate.functions.times import plus_seconds, to_seconds, ts_lit
-from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH, KeyedScan
+from fleetstate.operators.scan import ROWS_PER_CHUNK, KeyedScan
 from fleetstate.operators.workers import SNAPSHOT_SEQ
 
 _SNAP_OP = "_snapshot"
@@ -90,22 +89,22 @@ class TopologyFold:
     """
 
     def __init__(self, state: DataFrame, commands: DataFrame,
-                 chunk_width: int = DEFAULT_CHUNK_WIDTH,
-                 as_of: dt.datetime | None = None):
+                 chunk_rows: int = ROWS_PER_CHUNK,
+                 as_of: dt.datetime | None = None, log: DataFrame | None = None):
+        """Replayed copies of a command count once. ``log`` may give the stored log's ``seq``, to size
+        the chunks of the scan without checking every command twice."""
         if as_of is not None:
             commands = commands.filter(F.col("ts") <= ts_lit(as_of))
-        # Rounds are checkpointed eagerly, so the commands are needed only while folding.
-        commands = commands.persist(StorageLevel.MEMORY_AND_DISK)
-        self.applied = self._apply(_events(state, commands), chunk_width)
-        commands.unpersist()
+        sized_by = (commands if log is None else log).select("seq")
+        self.applied = self._apply(_events(state, commands), chunk_rows, sized_by)
 
     @staticmethod
-    def _apply(ev: DataFrame, chunk_width: int) -> DataFrame:
+    def _apply(ev: DataFrame, chunk_rows: int, sized_by: DataFrame) -> DataFrame:
         op = F.col("op")
         snap = op == _SNAP_OP
         seq = F.col("seq")
-        scan = KeyedScan("uuid", "seq", chunk_width, start_below=SNAPSHOT_SEQ + 1)
-        df = scan.prepare(ev)
+        scan = KeyedScan("uuid", "seq", chunk_rows)
+        df = scan.prepare(ev, sized_by, replays=True)
 
         # Round 1: existence, config, clear_error positions.
         exists_write = F.when((op == "register") | snap, F.lit(True)).when(op == "delete",

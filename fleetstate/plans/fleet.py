@@ -15,7 +15,7 @@ from fleetstate.constants import WORKER_TIMEOUT_S, utc
 from fleetstate.functions.json import parse_config
 from fleetstate.functions.times import ts_lit
 from fleetstate.operators import analytics, history, liveness, messages
-from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH
+from fleetstate.operators.scan import ROWS_PER_CHUNK
 from fleetstate.plans.registry import (
     NOW, topology_commands, worker_commands, worker_fold,
 )
@@ -31,9 +31,9 @@ MID_POLL = utc(2024, 3, 8, 12)
 
 def silent_workers(spark: SparkSession, base: str, now: dt.datetime = NOW,
                    timeout_s: int = WORKER_TIMEOUT_S,
-                   chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                   chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """Workers of the replayed registry that are live but silent longer than the timeout."""
-    state = worker_fold(spark, base, chunk_width=chunk_width).state()
+    state = worker_fold(spark, base, chunk_rows=chunk_rows).state()
     return (state.filter(liveness.silent(state, now, timeout_s))
             .select("name", "status", "last_ping",
                     (F.unix_seconds(ts_lit(now)) - F.unix_seconds(F.col("last_ping")))
@@ -114,9 +114,9 @@ def polls(spark: SparkSession, base: str) -> DataFrame:
 
 
 def message_delivery(spark: SparkSession, base: str, now: dt.datetime = NOW,
-                     chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                     chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     q = read_table(spark, base, "message_queue")
-    d = messages.delivery(q, polls(spark, base), now, chunk_width)
+    d = messages.delivery(q, polls(spark, base), now, chunk_rows)
     return d.select("id", "worker", "cmd", "status", "delivered_at", "poll_seq")
 
 
@@ -138,10 +138,10 @@ def expire_messages(spark: SparkSession, base: str, now: dt.datetime = NOW) -> D
 
 
 def drain_messages(spark: SparkSession, base: str, now: dt.datetime = MID_POLL,
-                   chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                   chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     q = read_table(spark, base, "message_queue")
     names = read_table(spark, base, "worker_snapshot")
-    return messages.drain(q, names, now, chunk_width)[0]
+    return messages.drain(q, names, now, chunk_rows)[0]
 
 
 def next_message(spark: SparkSession, base: str, now: dt.datetime = MID_POLL) -> DataFrame:
@@ -154,9 +154,9 @@ def queue_content(spark: SparkSession, base: str) -> DataFrame:
 
 
 def queue_backlog(spark: SparkSession, base: str, now: dt.datetime = MID_POLL,
-                  chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                  chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     q = read_table(spark, base, "message_queue")
-    return messages.backlog(q, polls(spark, base), now, chunk_width)
+    return messages.backlog(q, polls(spark, base), now, chunk_rows)
 
 
 def message_latency_quantiles(spark: SparkSession, base: str,
@@ -213,9 +213,9 @@ def error_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def registry_diff(spark: SparkSession, base: str,
-                  chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                  chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     before = worker_registry(spark, base)
-    after = worker_fold(spark, base, chunk_width=chunk_width).state()
+    after = worker_fold(spark, base, chunk_rows=chunk_rows).state()
     return analytics.registry_diff(before, after)
 
 

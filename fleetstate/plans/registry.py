@@ -2,7 +2,7 @@
 
 Each job takes the folder that holds the stored tables and returns a DataFrame. Parameters such
 as ``now`` or a cut-off time default to the values the data set is built around and can be
-overridden. ``chunk_width`` sets how finely a key's log is split (see ``KeyedScan``).
+overridden. ``chunk_rows`` sets how finely a key's log is split (see ``KeyedScan``).
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Window
 from fleetstate.constants import WORKER_ALIVE, utc
 from fleetstate.functions.json import parse_config
 from fleetstate.functions.times import to_seconds, ts_lit
-from fleetstate.operators.scan import DEFAULT_CHUNK_WIDTH
+from fleetstate.operators.scan import ROWS_PER_CHUNK
 from fleetstate.operators.topologies import TopologyFold
 from fleetstate.operators.workers import SNAPSHOT_OP, WorkerFold
 from fleetstate.sources.ingest import (
@@ -56,70 +56,72 @@ def topology_commands(spark: SparkSession, base: str, ops: tuple[str, ...] | Non
 
 def worker_fold(spark: SparkSession, base: str, ops: tuple[str, ...] | None = None,
                 as_of: dt.datetime | None = None,
-                chunk_width: int = DEFAULT_CHUNK_WIDTH) -> WorkerFold:
-    cmds = worker_commands(spark, base, ops, as_of)
-    return WorkerFold(worker_registry(spark, base), cmds, chunk_width, as_of)
+                chunk_rows: int = ROWS_PER_CHUNK) -> WorkerFold:
+    cmds = worker_commands(spark, base, ops, as_of, replays=True)
+    log = read_table(spark, base, "worker_commands")
+    return WorkerFold(worker_registry(spark, base), cmds, chunk_rows, as_of, log)
 
 
 def topology_fold(spark: SparkSession, base: str, ops: tuple[str, ...] | None = None,
                   as_of: dt.datetime | None = None,
-                  chunk_width: int = DEFAULT_CHUNK_WIDTH) -> TopologyFold:
-    cmds = topology_commands(spark, base, ops, as_of)
-    return TopologyFold(topology_registry(spark, base), cmds, chunk_width, as_of)
+                  chunk_rows: int = ROWS_PER_CHUNK) -> TopologyFold:
+    cmds = topology_commands(spark, base, ops, as_of, replays=True)
+    log = read_table(spark, base, "topology_commands")
+    return TopologyFold(topology_registry(spark, base), cmds, chunk_rows, as_of, log)
 
 
 # Worker registry -------------------------------------------------------------------------
 
 def worker_state(spark: SparkSession, base: str,
-                 chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                 chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """The worker registry after the whole command log."""
-    return worker_fold(spark, base, chunk_width=chunk_width).state()
+    return worker_fold(spark, base, chunk_rows=chunk_rows).state()
 
 
 def worker_command_outcomes(spark: SparkSession, base: str,
-                            chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                            chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """The outcome of every valid worker command."""
-    return worker_fold(spark, base, chunk_width=chunk_width).outcomes()
+    return worker_fold(spark, base, chunk_rows=chunk_rows).outcomes()
 
 
 def worker_history(spark: SparkSession, base: str,
-                   chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                   chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """Audit rows the worker log adds: one after-image per registration or status change."""
-    return worker_fold(spark, base, chunk_width=chunk_width).history()
+    return worker_fold(spark, base, chunk_rows=chunk_rows).history()
 
 
 def worker_state_as_of(spark: SparkSession, base: str, as_of: dt.datetime = MIDPOINT,
-                       chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                       chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """The worker registry as it stood at ``as_of`` (commands with ts at or before it)."""
-    return worker_fold(spark, base, as_of=as_of, chunk_width=chunk_width).state()
+    return worker_fold(spark, base, as_of=as_of, chunk_rows=chunk_rows).state()
 
 
 # Topology registry -----------------------------------------------------------------------
 
 def topology_state(spark: SparkSession, base: str,
-                   chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                   chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """The topology registry after the whole command log."""
-    return topology_fold(spark, base, chunk_width=chunk_width).state()
+    return topology_fold(spark, base, chunk_rows=chunk_rows).state()
 
 
 def topology_command_outcomes(spark: SparkSession, base: str,
-                              chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    return topology_fold(spark, base, chunk_width=chunk_width).outcomes()
+                              chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
+    return topology_fold(spark, base, chunk_rows=chunk_rows).outcomes()
 
 
 def topology_history(spark: SparkSession, base: str,
-                     chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    return topology_fold(spark, base, chunk_width=chunk_width).history()
+                     chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
+    return topology_fold(spark, base, chunk_rows=chunk_rows).history()
 
 
 def topology_stop_messages(spark: SparkSession, base: str,
-                           chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    return topology_fold(spark, base, chunk_width=chunk_width).messages()
+                           chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
+    return topology_fold(spark, base, chunk_rows=chunk_rows).messages()
 
 
 def topology_state_as_of(spark: SparkSession, base: str, as_of: dt.datetime = MIDPOINT,
-                         chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    return topology_fold(spark, base, as_of=as_of, chunk_width=chunk_width).state()
+                         chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
+    return topology_fold(spark, base, as_of=as_of, chunk_rows=chunk_rows).state()
 
 
 # Single-operation jobs -------------------------------------------------------------------
@@ -291,20 +293,23 @@ def delete_topologies(spark: SparkSession, base: str) -> DataFrame:
 def daily_worker_snapshots(spark: SparkSession, base: str,
                            first_day: dt.date = dt.date(2024, 3, 1),
                            last_day: dt.date = dt.date(2024, 3, 14),
-                           chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                           chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """The registry at the end of every day from ``first_day`` to ``last_day``.
 
+    Only commands of these days are applied.
+
     One replay of the log gives every command's after-image; the last after-image of each
     (worker, day) is that day's end state, and it holds on the following days until the
     worker's next active day. Each day therefore equals the registry as of just before the
     next midnight, without replaying the log once per day.
     """
-    fold = worker_fold(spark, base, chunk_width=chunk_width)
     first, last = F.lit(first_day), F.lit(last_day)
+    log = read_table(spark, base, "worker_commands")
+    asked = worker_commands(spark, base, replays=True).filter(F.to_date("ts").between(first, last))
+    fold = WorkerFold(worker_registry(spark, base), asked, chunk_rows, log=log)
     # Snapshot rows come before every command and count from the first day, whatever their ping.
-    day = F.when(F.col("op") == SNAPSHOT_OP, first).otherwise(
-        F.greatest(F.to_date(F.col("ts")), first))
-    per_day = (fold.applied.withColumn("day", day).filter(F.col("day") <= last)
+    day = F.when(F.col("op") == SNAPSHOT_OP, first).otherwise(F.to_date("ts"))
+    per_day = (fold.applied.withColumn("day", day)
                .groupBy("name", "day")
                .agg(F.max_by(F.struct("exists_after", "status", "lstatus", "last_ping"),
                              F.col("seq")).alias("r")))
@@ -319,14 +324,14 @@ def daily_worker_snapshots(spark: SparkSession, base: str,
 # Restartable runs ------------------------------------------------------------------------
 
 def resume_worker_state(spark: SparkSession, base: str, cut: dt.datetime = MIDPOINT,
-                        chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                        chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """Run 1 applies commands before ``cut`` and saves the registry and the applied commands;
     run 2 restarts from what run 1 saved and applies the commands not yet applied."""
     from fleetstate.plans.resume import resume_workers
-    return resume_workers(spark, base, cut, chunk_width)
+    return resume_workers(spark, base, cut, chunk_rows)
 
 
 def resume_topology_state(spark: SparkSession, base: str, cut: dt.datetime = MIDPOINT,
-                          chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+                          chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     from fleetstate.plans.resume import resume_topologies
-    return resume_topologies(spark, base, cut, chunk_width)[0]
+    return resume_topologies(spark, base, cut, chunk_rows)[0]

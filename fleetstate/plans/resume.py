@@ -23,8 +23,8 @@ from fleetstate.sources.tables import topology_registry, worker_registry
 
 
 def _run(spark: SparkSession, fold_cls, state: DataFrame, pending: DataFrame, out: str,
-         chunk_width: int, extra: tuple[str, ...] = ()) -> DataFrame:
-    fold = fold_cls(state, pending, chunk_width)
+         chunk_rows: int, extra: tuple[str, ...] = ()) -> DataFrame:
+    fold = fold_cls(state, pending, chunk_rows)
     fold.state().write.parquet(f"{out}/registry")
     pending.select("seq").write.parquet(f"{out}/applied")
     for name in extra:
@@ -33,31 +33,31 @@ def _run(spark: SparkSession, fold_cls, state: DataFrame, pending: DataFrame, ou
 
 
 def resume_workers(spark: SparkSession, base: str, cut: dt.datetime,
-                   chunk_width: int) -> DataFrame:
+                   chunk_rows: int) -> DataFrame:
     work = new_run_dir(spark, "resume-workers")
     cmds = worker_commands(spark, base)
     first = cmds.filter(F.col("ts") < ts_lit(cut))
-    _run(spark, WorkerFold, worker_registry(spark, base), first, f"{work}/run1", chunk_width)
+    _run(spark, WorkerFold, worker_registry(spark, base), first, f"{work}/run1", chunk_rows)
     # Run 2: restart from the saved registry and checkpoint only.
     saved = spark.read.parquet(f"{work}/run1/registry")
     applied = spark.read.parquet(f"{work}/run1/applied")
     rest = cmds.join(applied, on="seq", how="left_anti")
-    return _run(spark, WorkerFold, saved, rest, f"{work}/run2", chunk_width)
+    return _run(spark, WorkerFold, saved, rest, f"{work}/run2", chunk_rows)
 
 
 def resume_topologies(spark: SparkSession, base: str, cut: dt.datetime,
-                      chunk_width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+                      chunk_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Returns (registry after run 2, history of both runs, messages of both runs)."""
     work = new_run_dir(spark, "resume-topologies")
     cmds = topology_commands(spark, base)
     first = cmds.filter(F.col("ts") < ts_lit(cut))
     extra = ("history", "messages")
     _run(spark, TopologyFold, topology_registry(spark, base), first, f"{work}/run1",
-         chunk_width, extra)
+         chunk_rows, extra)
     saved = spark.read.parquet(f"{work}/run1/registry")
     applied = spark.read.parquet(f"{work}/run1/applied")
     rest = cmds.join(applied, on="seq", how="left_anti")
-    final = _run(spark, TopologyFold, saved, rest, f"{work}/run2", chunk_width, extra)
+    final = _run(spark, TopologyFold, saved, rest, f"{work}/run2", chunk_rows, extra)
     hist = spark.read.parquet(f"{work}/run1/history", f"{work}/run2/history")
     msgs = spark.read.parquet(f"{work}/run1/messages", f"{work}/run2/messages")
     return final, hist, msgs

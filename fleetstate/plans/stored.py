@@ -12,7 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstate.operators import messages
+from fleetstate.constants import TOPOLOGY_RUNNING, WORKER_ALIVE, WORKER_DEAD
+from fleetstate.functions.json import payload_fields
+from fleetstate.functions.times import to_seconds
+from fleetstate.operators import liveness, messages
 from fleetstate.plans import fleet, registry, runs, tables
 from fleetstate.plans.registry import NOW
 from fleetstate.session import new_run_dir
@@ -73,6 +76,61 @@ def daily_worker_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return _kept(registry.daily_worker_snapshots(spark, base), "daily_workers")
 
 
+def revived_workers(spark: SparkSession, base: str) -> DataFrame:
+    """Dead workers that pinged after they were marked; the registry is written with them 'alive'.
+
+    A worker's mark is its last set_status. Only marks and the pings of dead workers are
+    aggregated, so no worker's log is ordered.
+    """
+    out = new_run_dir(spark, "revived")
+    state = runs.apply_worker_log(spark, base, f"{out}/replayed")
+    seq = F.col("seq")
+    marks = registry.worker_commands(spark, base, ("set_status",), replays=True) \
+        .groupBy("name").agg(F.max("seq").alias("mark"), to_seconds(F.max_by("ts", seq)).alias("marked_at"))
+    dead = state.filter(F.col("status") == WORKER_DEAD).select("name").join(marks, "name", "left")
+    pings = registry.worker_commands(spark, base, ("ping",), replays=True).select("name", "seq", "ts")
+    later = pings.join(dead, "name").filter(F.col("mark").isNull() | (seq > F.col("mark"))) \
+        .groupBy("name", "marked_at", "seq").agg(F.first("ts").alias("ts"))
+    revived = written(later.groupBy("name", "marked_at").agg(
+        to_seconds(F.min_by("ts", seq)).alias("revived_at"), F.count("*").alias("pings"))
+        .select("name", "marked_at", "revived_at", "pings"), f"{out}/revived")
+    names = revived.select("name", F.lit(WORKER_ALIVE).alias("_status"))
+    state.join(names, "name", "left").withColumn("status", F.coalesce("_status", "status")) \
+        .select(*state.columns).write.parquet(f"{out}/registry")
+    return revived
+
+
+def runaway_topologies(spark: SparkSession, base: str, now: dt.datetime = NOW) -> DataFrame:
+    """Topologies that were stopped but still run, as their worker never got the message in time.
+
+    Only the last stop or kill message of topologies in question is matched with polls.
+    """
+    out = new_run_dir(spark, "runaway")
+    state = runs.apply_topology_log(spark, base, out)
+    sent = spark.read.parquet(f"{out}/messages").withColumn("uuid", payload_fields(F.col("content"))["uuid"])
+    last = sent.groupBy("uuid").agg(F.max_by(F.struct(*sent.drop("uuid").columns), "id").alias("m"))
+    suspects = state.filter(~F.col("enabled") & (F.col("status") == TOPOLOGY_RUNNING)) \
+        .select("uuid", F.col("worker").alias("present")).join(last, "uuid") \
+        .filter(F.col("present") == F.col("m.worker")).select("uuid", "m.*")
+    return messages.delivery(suspects, fleet.polls(spark, base), now) \
+        .filter(F.col("status") == messages.EXPIRED) \
+        .select("uuid", "worker", F.col("id").alias("message_id"), "cmd", F.col("created").alias("stopped_at"))
+
+
+def down_topologies(spark: SparkSession, base: str, now: dt.datetime = NOW) -> DataFrame:
+    """Enabled topologies that don't run after both logs and the liveness rules; writes both
+    registries as the rules leave them."""
+    out = new_run_dir(spark, "down")
+    workers, topologies = liveness.refresh_statuses(
+        runs.apply_worker_log(spark, base, f"{out}/replayed-workers"),
+        runs.apply_topology_log(spark, base, f"{out}/replayed-topologies")
+        .withColumn("old_status", F.col("status")), now)
+    workers.write.parquet(f"{out}/workers")
+    refreshed = written(topologies, f"{out}/topologies")
+    return refreshed.filter(F.col("enabled") & ~F.col("status").eqNullSafe(TOPOLOGY_RUNNING)) \
+        .select("uuid", "old_status", "status", "worker", "error")
+
+
 # Tables ----------------------------------------------------------------------------------
 
 def update_where(spark: SparkSession, base: str) -> DataFrame:

@@ -29,26 +29,27 @@ def tables_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def test_message_delivery_brute_force(spark, tables_dir):
-    now = pd.Timestamp("2024-03-15")
+@pytest.mark.parametrize("now", ["2024-03-15", "2024-03-08"])
+def test_message_delivery_brute_force(spark, tables_dir, now):
+    now = pd.Timestamp(now)
     q = _pd(tables_dir, "message_queue")
     c = _pd(tables_dir, "worker_commands")
     polls = c[(c.op == "poll") & c.name.notna()].drop_duplicates("seq")
     want = {}
     for m in q.itertuples():
         mine = polls[(polls.name == m.worker) & (polls.seq > m.id)]
-        created, until = _naive(m.created), _naive(m.valid_until)
+        until = _naive(m.valid_until)
         if len(mine):
             p = mine.loc[mine.seq.idxmin()]
             pts = _naive(p.ts).floor("s")
-            ok = pts <= until and until >= created
+            ok = pts <= until
             want[m.id] = ("delivered", pts, int(p.seq)) if ok else ("expired", None, None)
-        elif until < created or until < now:
+        elif until < now:
             want[m.id] = ("expired", None, None)
         else:
             want[m.id] = ("pending", None, None)
     got = {r.id: (r.status, _naive(r.delivered_at), r.poll_seq)
-           for r in fleet.message_delivery(spark, tables_dir, chunk_width=3).collect()}
+           for r in fleet.message_delivery(spark, tables_dir, utc(now.year, now.month, now.day), chunk_rows=3).collect()}
     assert got == want
 
 
@@ -115,7 +116,7 @@ def test_resumed_runs_equal_one_run(spark, small):
     assert (_state(registry.resume_worker_state(spark, small), "name")
             == _state(registry.worker_state(spark, small), "name"))
     from fleetstate.plans.resume import resume_topologies
-    final, hist, msgs = resume_topologies(spark, small, registry.MIDPOINT, None)
+    final, hist, msgs = resume_topologies(spark, small, registry.MIDPOINT, 1 << 20)
     assert _state(final, "uuid") == _state(registry.topology_state(spark, small), "uuid")
     assert sorted(tuple(r) for r in hist.drop("batch").collect()) == sorted(
         tuple(r) for r in registry.topology_history(spark, small).collect())

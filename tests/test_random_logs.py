@@ -77,7 +77,7 @@ def test_random_worker_logs(spark, seed, width):
     snap_df = spark.createDataFrame(snap, "id long, name string, status string, "
                                           "last_ping timestamp, lstatus string")
     cmd_df = spark.createDataFrame(cmds, WORKER_COMMANDS)
-    fold = WorkerFold(snap_df.drop("id"), cmd_df, chunk_width=width)
+    fold = WorkerFold(snap_df.drop("id"), cmd_df, chunk_rows=width)
     spdf = pd.DataFrame(snap, columns=["id", "name", "status", "last_ping", "lstatus"])
     spdf["last_ping"] = pd.to_datetime(spdf["last_ping"], utc=True)
     cpdf = pd.DataFrame(cmds, columns=[f.name for f in WORKER_COMMANDS.fields])
@@ -102,7 +102,7 @@ def test_random_topology_logs(spark, seed, width):
     from fleetstate.sources.tables import typed_topologies
     typed = typed_topologies(snap_df).drop("id")
     cmd_df = spark.createDataFrame(cmds, TOPOLOGY_COMMANDS)
-    fold = TopologyFold(typed, cmd_df, chunk_width=width)
+    fold = TopologyFold(typed, cmd_df, chunk_rows=width)
     spdf = pd.DataFrame(snap, columns=cols)
     spdf["last_ping"] = pd.to_datetime(spdf["last_ping"], utc=True)
     cpdf = pd.DataFrame(cmds, columns=[f.name for f in TOPOLOGY_COMMANDS.fields])
@@ -153,7 +153,7 @@ def test_hot_key_is_split_into_bounded_chunks(spark):
 
     empty = spark.createDataFrame([], "name string, status string, lstatus string, "
                                       "last_ping timestamp")
-    fold = WorkerFold(empty, df, chunk_width=width)
+    fold = WorkerFold(empty, df, chunk_rows=width)
     cpdf = pd.DataFrame(cmds, columns=[f.name for f in WORKER_COMMANDS.fields])
     cpdf["ts"] = pd.to_datetime(cpdf["ts"], utc=True)
     spdf = pd.DataFrame(columns=["id", "name", "status", "last_ping", "lstatus"])
@@ -161,3 +161,18 @@ def test_hot_key_is_split_into_bounded_chunks(spark):
     got = {r.name: (r.status, r.lstatus) for r in fold.state().collect()}
     assert got == {k: (v[0], v[1]) for k, v in state.items()}
     assert {r.seq: r.outcome for r in fold.outcomes().collect()} == outcomes
+
+
+def test_outlying_seq_leaves_chunks_even(spark):
+    """One far-off value doesn't squeeze the rest of a busy key's log into a single chunk."""
+    from pyspark.sql import functions as F
+
+    from fleetstate.operators.scan import KeyedScan
+
+    rows = [("hot", seq, 1) for seq in range(3000)] + [("hot", 1 << 60, 1), ("cold", -(1 << 60), 1)]
+    scan = KeyedScan("name", "seq", 100)
+    df = scan.prepare(spark.createDataFrame(rows, "name string, seq bigint, n int").repartition(7))
+    sizes = [r["count"] for r in df.groupBy("name", "_chunk").count().collect()]
+    assert len(sizes) >= 30 and max(sizes) <= 200
+    totals = scan.total(df, "total", F.col("n")).filter("name = 'hot'").orderBy("seq").collect()
+    assert [r["total"] for r in totals] == list(range(1, 3002))

@@ -38,7 +38,7 @@ def tables(request):
 def test_worker_fold_matches_model(spark, tables, width):
     cmds = models.valid_worker_commands(_pd(tables, "worker_commands"))
     state, outcomes, history = models.worker_model(_pd(tables, "worker_snapshot"), cmds)
-    fold = registry.worker_fold(spark, tables, chunk_width=width)
+    fold = registry.worker_fold(spark, tables, chunk_rows=width)
 
     got = {r.name: (r.status, r.lstatus, _ts(r.last_ping)) for r in fold.state().collect()}
     want = {k: (v[0], v[1], _ts(v[2])) for k, v in state.items()}
@@ -58,7 +58,7 @@ def test_topology_fold_matches_model(spark, tables, width):
     cmds = models.valid_topology_commands(_pd(tables, "topology_commands"))
     state, outcomes, history, messages = models.topology_model(
         _pd(tables, "topology_snapshot"), cmds)
-    fold = registry.topology_fold(spark, tables, chunk_width=width)
+    fold = registry.topology_fold(spark, tables, chunk_rows=width)
 
     got = {}
     for r in fold.state().collect():
