@@ -29,13 +29,14 @@ def _append(df: DataFrame, table: str | None, schema: T.StructType) -> None:
             .parquet(table)
 
 
-def apply_worker_log(spark: SparkSession, base: str, out: str,
-                     history_table: str | None = None) -> DataFrame:
-    """Replay the worker log: write registry, outcomes and history under ``out``.
+def apply_worker_log(spark: SparkSession, base: str, out: str, history_table: str | None = None,
+                     ops: tuple[str, ...] | None = None) -> DataFrame:
+    """Replay the worker log, or only its commands ``ops``: write registry, outcomes and history
+    under ``out``.
 
     The per-command rows are persisted once and projected three ways.
     """
-    fold = worker_fold(spark, base)
+    fold = worker_fold(spark, base, ops)
     applied = fold.applied.persist(StorageLevel.MEMORY_AND_DISK)
     fold.applied = applied
     fold.state().write.parquet(f"{out}/registry")
@@ -49,9 +50,11 @@ def apply_worker_log(spark: SparkSession, base: str, out: str,
 
 def apply_topology_log(spark: SparkSession, base: str, out: str,
                        history_table: str | None = None,
-                       queue_table: str | None = None) -> DataFrame:
-    """Replay the topology log: write registry, outcomes, history and stop messages."""
-    fold = topology_fold(spark, base)
+                       queue_table: str | None = None,
+                       ops: tuple[str, ...] | None = None) -> DataFrame:
+    """Replay the topology log, or only its commands ``ops``: write registry, outcomes, history and
+    stop messages."""
+    fold = topology_fold(spark, base, ops)
     applied = fold.applied.persist(StorageLevel.MEMORY_AND_DISK)
     fold.applied = applied
     fold.state().write.parquet(f"{out}/registry")

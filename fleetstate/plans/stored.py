@@ -76,6 +76,68 @@ def daily_worker_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return _kept(registry.daily_worker_snapshots(spark, base), "daily_workers")
 
 
+# One kind of command: its registry returns; outcomes, history and messages are written beside it.
+
+def _worker_commands(spark: SparkSession, base: str, *ops: str) -> DataFrame:
+    return runs.apply_worker_log(spark, base, new_run_dir(spark, "workers"), ops=ops)
+
+
+def _topology_commands(spark: SparkSession, base: str, *ops: str) -> DataFrame:
+    return runs.apply_topology_log(spark, base, new_run_dir(spark, "topologies"), ops=ops)
+
+
+def register_workers(spark: SparkSession, base: str) -> DataFrame:
+    """Registers alone, with a history row for each."""
+    return _worker_commands(spark, base, "register")
+
+
+def set_worker_status(spark: SparkSession, base: str) -> DataFrame:
+    """Status and leadership changes alone, with a history row for each that applies."""
+    return _worker_commands(spark, base, "set_status", "set_lstatus")
+
+
+def delete_workers(spark: SparkSession, base: str) -> DataFrame:
+    """Deletes alone, with an outcome for each: applied, not_unloaded or not_found."""
+    return _worker_commands(spark, base, "delete")
+
+
+def register_topologies(spark: SparkSession, base: str) -> DataFrame:
+    """Registers alone, with a history row for each."""
+    return _topology_commands(spark, base, "register")
+
+
+def assign_topologies(spark: SparkSession, base: str) -> DataFrame:
+    """Assignments alone, with a history row for each that applies."""
+    return _topology_commands(spark, base, "assign")
+
+
+def set_topology_status(spark: SparkSession, base: str) -> DataFrame:
+    """Guarded status changes alone, with a history row for each on a known topology."""
+    return _topology_commands(spark, base, "set_status")
+
+
+def set_topology_pid(spark: SparkSession, base: str) -> DataFrame:
+    """Process ids alone, with a history row for each on a known topology."""
+    return _topology_commands(spark, base, "set_pid")
+
+
+def toggle_topologies(spark: SparkSession, base: str) -> DataFrame:
+    """Enabling and disabling alone, with a history row for each on a known topology."""
+    return _topology_commands(spark, base, "enable", "disable")
+
+
+def clear_topology_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Error resets alone, with a history row for each that applies and an outcome for all."""
+    return _topology_commands(spark, base, "clear_error")
+
+
+def stop_topologies(spark: SparkSession, base: str) -> DataFrame:
+    """Stops and kills alone, with a history row and a message to the worker for each that applies."""
+    return _topology_commands(spark, base, "stop", "kill")
+
+
+# Incidents -------------------------------------------------------------------------------
+
 def revived_workers(spark: SparkSession, base: str) -> DataFrame:
     """Dead workers that pinged after they were marked; the registry is written with them 'alive'.
 

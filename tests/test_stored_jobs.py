@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 
 from fleetstate.plans import fleet, registry, runs, stored, tables
 from fleetstate.sources.schemas import TOPOLOGY_AUDIT
 from fleetstate.sources.tables import read_table
+from tests import models
 
 
 def _rows(df):
@@ -35,6 +37,41 @@ def test_history_is_appended_in_stored_types(spark, small, scratch_dir):
     assert len(after.collect()) == before.count() + registry.topology_history(spark, small).count()
 
 
+@pytest.mark.parametrize("ops", [("register",), ("set_status", "set_lstatus"), ("delete",)])
+def test_worker_commands_of_one_kind_are_written(spark, odd, scratch_dir, ops):
+    """Registry, outcomes and history equal a replay of these commands one at a time."""
+    commands = models.valid_worker_commands(pd.read_parquet(f"{odd}/worker_commands.parquet"))
+    state, outcomes, history = models.worker_model(
+        pd.read_parquet(f"{odd}/worker_snapshot.parquet"), commands[commands.op.isin(ops)])
+    reg = runs.apply_worker_log(spark, odd, scratch_dir, ops=ops)
+    assert {r["name"]: (r["status"], r["lstatus"]) for r in reg.collect()} \
+        == {n: (v[0], v[1]) for n, v in state.items()}
+    written = spark.read.parquet(f"{scratch_dir}/outcomes").collect()
+    assert {r["seq"]: r["outcome"] for r in written} == outcomes
+    kept = spark.read.parquet(f"{scratch_dir}/history").collect()
+    assert sorted((r["id"], r["name"], r["status"], r["lstatus"]) for r in kept) \
+        == sorted((h[0], *h[2:]) for h in history)
+
+
+@pytest.mark.parametrize("ops", [("register",), ("assign",), ("set_status",), ("set_pid",), ("enable", "disable"),
+                                 ("clear_error",), ("stop", "kill")])
+def test_topology_commands_of_one_kind_are_written(spark, odd, scratch_dir, ops):
+    """Outcomes, history and messages equal a replay of these commands one at a time."""
+    commands = models.valid_topology_commands(pd.read_parquet(f"{odd}/topology_commands.parquet"))
+    state, outcomes, history, sent = models.topology_model(
+        pd.read_parquet(f"{odd}/topology_snapshot.parquet"), commands[commands.op.isin(ops)])
+    reg = runs.apply_topology_log(spark, odd, scratch_dir, ops=ops)
+    assert {r["uuid"]: (r["status"], r["worker"], r["enabled"], r["pid"], r["error"]) for r in reg.collect()} \
+        == {u: (t["status"], t["worker"], t["enabled"], t["pid"], t["error"]) for u, t in state.items()}
+    written = spark.read.parquet(f"{scratch_dir}/outcomes").collect()
+    assert {r["seq"]: r["outcome"] for r in written} == outcomes
+    kept = spark.read.parquet(f"{scratch_dir}/history").collect()
+    assert sorted((r["id"], r["uuid"], r["status"], r["enabled"]) for r in kept) \
+        == sorted((h[0], h[2], h[3], h[8]) for h in history)
+    messages = spark.read.parquet(f"{scratch_dir}/messages").collect()
+    assert sorted((m["id"], m["worker"], m["cmd"]) for m in messages) == sorted(m[:3] for m in sent)
+
+
 @pytest.mark.parametrize("job", [
     registry.register_workers, registry.apply_heartbeats, registry.assign_topologies,
     registry.delete_workers, registry.worker_state_as_of])
