@@ -11,8 +11,9 @@ middle of an article stays and a long one in a menu goes.
 from __future__ import annotations
 
 import re
-from collections import deque
-from html.parser import HTMLParser
+from collections import Counter, deque
+from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,33 +46,59 @@ PLACES = {"article": 3.0, "main": 2.5, "nav": -9.0, "footer": -9.0, "aside": -9.
           "menu": -9.0, "dialog": -9.0, "header": -3.0}
 ROLES = {"main": 2.5, "article": 3.0, "navigation": -9.0, "banner": -9.0, "contentinfo": -9.0,
          "complementary": -9.0, "search": -9.0, "dialog": -9.0, "alert": -9.0, "form": -9.0}
-UNWANTED = (
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
-    r"gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|"
-    r"related|replies|respond|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|"
-    r"toolbar|widget)")
-UNWANTED_NAME = re.compile(rf"(?:^|[\s_-]){UNWANTED}(?:$|[\s_-])", re.I)
-#: Unwanted names that tell what else is on the page, as in "has-sidebar" or "no-left-sidebar".
-LAYOUT_NAME = re.compile(
-    r"(?<![^\s_-])(?:has|have|no|non|not|with|without)[_-]+"
-    rf"(?:(?:left|right|top|bottom|side|sticky|fixed|{UNWANTED})[_-]+)*{UNWANTED}(?![^\s_-])", re.I)
+#: Names of boilerplate. They count only if they stand for the element as a whole: either only words
+#: of layout stand next to them, as in "share-buttons", or they name a part of the page and come last,
+#: as in "shop-menu". "tag-cookies", "ad-free" and "has-sidebar" tell something else.
+UNWANTED = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|masthead|"
+    r"menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|share|"
+    r"sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|toolbar|widgets?")
+LAYOUT = set("""area articles aside bar block bottom box buttons center column container div end fixed float
+    form global group header icons inner item items js left link links list main message middle outer page
+    panel posts primary right secondary section site slot small sticky to top unit wrap wrapper""".split())
+PARTS = re.compile(r"banner|breadcrumbs?|footer|masthead|menu|nav|navbar|navigation|sidebar|toolbar")
+ABOUT = {"category", "free", "has", "have", "no", "non", "not", "tag", "topic", "type", "with", "without"}
+#: Names that make even an article boilerplate, such as a reader's comment.
+UNWANTED_ARTICLE = re.compile(r"ads?|advert\w*|comments?|promo\w*|related|replies|sponsor\w*")
 WANTED_NAME = re.compile(
     r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.I)
 UNWANTED_WEIGHT, WANTED_WEIGHT = -9.0, 1.5
 HEADING_WEIGHT, PROSE_WEIGHT, LINK_WEIGHT, BIAS = 0.5, 0.03, -3.0, 0.1
 NEIGHBOUR_PRICE, ELEMENT_PRICE = 0.6, 1.5
 SPACE = re.compile(r"\s+")
+#: Texts of at least so many characters count as prose.
+PROSE = 80
 
+#: The rest of a start tag: quotes matter only after an equals sign, and only if they are closed.
+REST_OF_TAG = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>""")
+TAG_NAME = re.compile(r"[a-zA-Z][^\s/>]*+")
+ATTRIBUTE = re.compile(r"""([^\s=>"'/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++)))?+""")
+#: Elements whose content isn't markup.
+RAW = {"script", "style", "textarea", "title", "iframe"}
 
-def _weight(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> float:
+
+def unwanted_name(names: str, unwanted: re.Pattern = UNWANTED) -> bool:
+    """Whether one of the names in a class or id stands for boilerplate as a whole."""
+    for name in names.lower().split():
+        words = [w for w in re.split(r"[\W\d_]+", name) if w]
+        others = [w for w in words if not unwanted.fullmatch(w)]
+        if len(others) < len(words) and ABOUT.isdisjoint(words) and (
+                LAYOUT.issuperset(others) or unwanted is UNWANTED and PARTS.fullmatch(words[-1])):
+            return True
+    return False
+
+
+def _weight(tag: str, attrs: list[tuple[str, str]], in_article: bool) -> float:
     weight = PLACES.get(tag, 0.0)
     if tag == "header" and in_article:
         weight = 0.0  # an article's own header holds its title
+    roles = {value.lower() for name, value in attrs if name == "role"}
+    unwanted = UNWANTED_ARTICLE if tag == "article" or "article" in roles else UNWANTED
     for name, value in attrs:
-        if value and name == "role":
+        if name == "role":
             weight += ROLES.get(value.lower(), 0.0)
-        elif value and name in ("class", "id") and tag not in ("html", "body"):
-            if UNWANTED_NAME.search(value) and UNWANTED_NAME.search(LAYOUT_NAME.sub("", value)):
+        elif name in ("class", "id") and tag not in ("html", "body"):
+            if tag != "main" and "main" not in roles and unwanted_name(value, unwanted):
                 weight += UNWANTED_WEIGHT
             elif WANTED_NAME.search(value):
                 weight += WANTED_WEIGHT
@@ -80,82 +107,138 @@ def _weight(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) ->
     return weight
 
 
-class BlockReader(HTMLParser):
-    """Collects ``(text, score, element)`` for each text block of a page, in page order."""
+class Element(NamedTuple):
+    tag: str
+    weight: float  # summed over the element and those around it
+    number: int
+    block: int     # place of the innermost open element that isn't inline
+    form: int      # number of the outermost form around it, or 0
+
+
+class BlockReader:
+    """Collects ``(text, score, element, form)`` for each text block of a page, in page order.
+
+    Any text can be read, in time that grows with its length: everything about open elements is
+    counted or kept with them. Unfinished comments and tags run to the end, as in browsers.
+    """
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, float, int]] = []
-        self.open: list[tuple[str, float, int]] = [("", 0.0, 0)]  # tag, summed weight, element
+        self.blocks: list[tuple[str, float, int, int]] = []
+        self.open = [Element("", 0.0, 0, 0, 0)]
+        self.count: Counter[str] = Counter()
         self.elements = 1
         self.parts: list[str] = []
-        self.linked = self.hidden = self.links = 0
+        self.linked = self.hidden = 0
+
+    def read(self, html: str) -> None:
+        at = 0
+        while (tag := html.find("<", at)) >= 0:
+            self.text(html[at:tag])
+            if html.startswith("<!--", tag):
+                end = html.find("-->", tag + 2)
+                at = end + 3 if end > 0 else 0
+            elif html.startswith(("<!", "<?"), tag) or \
+                    html.startswith("</", tag) and not TAG_NAME.match(html, tag + 2):
+                at = html.find(">", tag) + 1
+            elif html.startswith("</", tag):
+                self.end(TAG_NAME.match(html, tag + 2)[0].lower())
+                at = html.find(">", tag) + 1
+            elif name := TAG_NAME.match(html, tag + 1):
+                if not (rest := REST_OF_TAG.match(html, name.end())):
+                    return self.flush()
+                at = self.tag(html, name[0].lower(), rest)
+            else:
+                self.text("<")
+                at = tag + 1
+            if at <= tag:  # it has no end
+                return self.flush()
+        self.text(html[at:])
+        self.flush()
 
-    def handle_starttag(self, tag, attrs):
-        if self.open[-1][0] == "head" and tag not in IN_HEAD or tag == "body":
-            self.handle_endtag("head")
+    def tag(self, html: str, name: str, rest: re.Match) -> int:
+        """Reads a start tag, and the content of elements that hold no markup; gives the place after it."""
+        written = rest[0][:-1]
+        attrs = [(key.lower(), unescape(a or b or c)) for key, a, b, c in ATTRIBUTE.findall(written)] \
+            if written.strip() else []
+        self.start(name, attrs)
+        if name in RAW:
+            end = re.compile(rf"</{name}(?![^\s/>])", re.I).search(html, rest.end())
+            return end.start() if end else 0
+        if written.endswith("/") and name not in VOID:
+            self.end(name)
+        return rest.end()
+
+    def start(self, tag: str, attrs: list[tuple[str, str]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD or tag == "body":
+            self.end("head")
         if tag not in INLINE:
             self.flush()
             closes = CLOSES.get(tag, {"p"} if tag in ENDS_PARAGRAPH else set())
-            while self.open[-1][0] in closes or closes and self.open[-1][0] in INLINE \
-                    and self._inside(closes):
-                self._close()
+            while (block := self.open[-1].block) and self.open[block].tag in closes:
+                self._close(block)
         elif tag == "br":
             self.parts.append(" ")
         if tag in VOID:
             return
-        weight = self.open[-1][1]
+        around = self.open[-1]
+        weight = around.weight
         if attrs or tag in PLACES:
-            weight += _weight(tag, attrs, any(t == "article" for t, _, _ in self.open))
-        self.open.append((tag, weight, self.elements))
+            weight += _weight(tag, attrs, self.count["article"] > 0)
+        self.open.append(Element(tag, weight, self.elements, around.block if tag in INLINE else len(self.open),
+                                 around.form or self.elements * (tag == "form")))
         self.elements += 1
+        self.count[tag] += 1
         self.hidden += tag in HIDDEN
-        self.links += tag == "a"
-
-    def _inside(self, tags: set[str]) -> bool:
-        """Whether only inline elements stand between here and an open one of the given kinds."""
-        for tag, _, _ in reversed(self.open):
-            if tag in tags:
-                return True
-            if tag not in INLINE:
-                return False
-        return False
-
-    def _close(self):
-        tag = self.open.pop()[0]
-        self.hidden -= tag in HIDDEN
-        self.links -= tag == "a"
-
-    def handle_endtag(self, tag):
+
+    def _close(self, place: int) -> None:
+        """Closes the open element at this place and all within it."""
+        for element in self.open[place:]:
+            self.hidden -= element.tag in HIDDEN
+            self.count[element.tag] -= 1
+        del self.open[place:]
+
+    def end(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
-        if any(t == tag for t, _, _ in self.open):
-            while self.open[-1][0] != tag:
-                self._close()
-            self._close()
-
-    def handle_data(self, data):
-        if self.open[-1][0] == "head" and data.strip():
-            self._close()
-        if not self.hidden:
+        if self.count[tag]:
+            place = len(self.open) - 1
+            while self.open[place].tag != tag:
+                place -= 1
+            self._close(place)
+
+    def text(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.end("head")
+        if data and not self.hidden:
+            data = unescape(data)
             self.parts.append(data)
-            if self.links:
+            if self.count["a"]:
                 self.linked += len(data)
 
-    def flush(self):
+    def flush(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            tag, weight, element = next(
-                (x for x in reversed(self.open) if x[0] not in INLINE), self.open[0])
-            score = BIAS + weight + min(len(text), 200) * PROSE_WEIGHT \
+            element = self.open[self.open[-1].block]
+            score = BIAS + self.open[-1].weight + min(len(text), 200) * PROSE_WEIGHT \
                 + LINK_WEIGHT * min(1.0, self.linked / len(text)) \
-                + HEADING_WEIGHT * (tag in ("h1", "h2", "h3"))
-            parent = next((x[2] for x in reversed(self.open)
-                           if x[0] not in INLINE and x[2] != element), 0)
-            self.blocks.append((text, score, parent))
+                + HEADING_WEIGHT * (element.tag in ("h1", "h2", "h3"))
+            around = self.open[self.open[max(0, self.open[-1].block - 1)].block]
+            self.blocks.append((text, score, around.number, self.open[-1].form))
         self.parts, self.linked = [], 0
 
 
+def scored_blocks(html: str) -> list[tuple[str, float, int]]:
+    """``(text, score, element)`` of each block. A form around most of the prose is the page itself."""
+    reader = BlockReader()
+    reader.read(html)
+    prose = Counter()
+    for text, _, _, form in reader.blocks:
+        prose[form] += len(text) * (len(text) >= PROSE)
+    whole = {form for form, size in prose.items() if form and 2 * size > prose.total()}
+    return [(text, score - PLACES["form"] * (form in whole), element)
+            for text, score, element, form in reader.blocks]
+
+
 def minimum_cut(size: int, gains: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Which nodes stay with the source in a minimum cut.
 
@@ -218,11 +301,7 @@ def minimum_cut(size: int, gains: list[float], edges: list[tuple[int, int, float
 
 def main_text(html: str) -> str:
     """The page's content blocks, joined by line breaks."""
-    reader = BlockReader()
-    reader.feed(html)
-    reader.close()
-    reader.flush()
-    blocks = reader.blocks
+    blocks = scored_blocks(html)
     if not blocks:
         return ""
     node = {element: len(blocks) + i

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import re
 import string
 
@@ -218,6 +219,31 @@ def test_layout_names_are_not_boilerplate(names, kept):
     assert extraction.main_text(page) == (ARTICLE_TEXT if kept else "")
 
 
+@pytest.mark.parametrize("page", [
+    f"<p>x</p><![foo[bar]]>{ARTICLE}", f"{ARTICLE}<![ x", f"{ARTICLE}<!-- x", f"{ARTICLE}<a href='", f"{ARTICLE}</",
+    f'<article class="post type-post category-social tag-cookies">{ARTICLE}</article>',
+    f'<form id="aspnetForm" method="post"><div>{ARTICLE}</div></form>', f'<div class="ad-free">{ARTICLE}</div>',
+    f'<section id="related-work">{ARTICLE}</section>', f"<p title=don't>x</p>{ARTICLE}",
+    f'<main class="content sidebar-left">{ARTICLE}</main>', f"<!-- a -> b --><!-->{ARTICLE}"])
+def test_no_article_vanishes(page):
+    """Broken markup, names that only mention boilerplate, and a form around the whole page."""
+    assert extraction.main_text(page).removeprefix("x\n") == ARTICLE_TEXT
+
+
+@pytest.mark.parametrize("names", [
+    "cookie-notice", "share-buttons", "site-footer", "shop-menu", "comment-list", "related-posts", "widget-area"])
+def test_boilerplate_names(names):
+    assert extraction.main_text(f'<div class="{names}">{ARTICLE}</div>') == ""
+    assert extraction.main_text(f'<article class="comment">{ARTICLE}</article>') == ""
+
+
+@pytest.mark.parametrize("part", ["<a ", '<div class="x">', "<b><p>", "</p>", '<p a="', "<!--", "<![", "<", "&", "<a '>"])
+def test_time_grows_with_the_page(part):
+    began = time.process_time()
+    extraction.main_text(part * (500_000 // len(part)))
+    assert time.process_time() - began < 5
+
+
 def test_minimum_cut_is_cheapest():
     chance = random.Random(3)
     for _ in range(200):
