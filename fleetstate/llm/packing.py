@@ -26,6 +26,8 @@ from fleetstate.llm.tokens import fast_tokenizer
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
+#: Pieces of a length that are ranked by one task.
+SHARD_PIECES = 1 << 16
 PIECE = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                    ("doc_tokens", pa.int64())])
 PLACE = pa.struct([("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -102,17 +104,21 @@ def places(patterns: list[tuple[int, list[int]]]) -> list[dict]:
     return rows
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, shards: int = 64) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to rows that have a ``length`` of 1 to ``capacity``.
 
     Further columns are kept. Sequences are numbered from 0 without gaps.
     """
-    shard = F.pmod(F.xxhash64(*pieces.columns), F.lit(shards))
-    dealt = stored(pieces.withColumn("_shard", shard), "pieces")
+    spark = pieces.sparkSession
+    held = stored(pieces, "pieces")
+    sizes = spark.createDataFrame([(r["length"], -(-r["count"] // shard_pieces)) for r in
+                                   held.groupBy("length").count().collect()], "length bigint, _shards bigint")
+    dealt = held.join(F.broadcast(sizes), "length") \
+        .withColumn("_shard", F.pmod(F.xxhash64(*pieces.columns), F.col("_shards"))).drop("_shards")
     counts = dealt.groupBy("length", "_shard").count()
     histogram: dict[int, int] = {}
     shard_rows = []
-    for row in counts.orderBy("length", "_shard").collect():  # at most capacity x shards rows
+    for row in counts.orderBy("length", "_shard").collect():  # at most capacity + pieces / shard_pieces rows
         before = histogram.get(row["length"], 0)
         shard_rows.append((row["length"], row["_shard"], before))
         histogram[row["length"]] = before + row["count"]
@@ -132,7 +138,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shards: int = 64) -> DataF
         return pa.StructArray.from_arrays(
             [pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())], fields=list(PLACE))
 
-    before = pieces.sparkSession.createDataFrame(
+    before = spark.createDataFrame(
         shard_rows, "length bigint, _shard bigint, _before bigint")
     order = [c for c in pieces.columns if c != "length"]
     rank = F.row_number().over(Window.partitionBy("length", "_shard").orderBy(*order)) - 1

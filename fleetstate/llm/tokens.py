@@ -1,20 +1,24 @@
 """Token ids of a byte-level BPE tokenizer file, as packed little-endian 32-bit integers.
 
 Texts are merged by a library several times as fast as the tokenizer's own, from the vocabulary in
-the same file; ids are ranks there, so both give the same ids. Texts that name a special token go
-to the tokenizer itself.
+the same file; ids are ranks there, so both give the same ids. Texts that name a special token, or hold
+a very long run of white space, go to the tokenizer itself.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
+#: The fast library gives up on runs of about a million white-space characters.
+LONG_RUN = 100_000
+WHITE_SPACE = re.compile(r"\s++")
 #: How byte-level BPE splits text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -44,7 +48,8 @@ class FastTokenizer:
         return Tokenizer.from_file(self.path)
 
     def ids(self, text: str) -> np.ndarray:
-        if any(s in text for s in self.special):
+        if any(s in text for s in self.special) or len(text) >= LONG_RUN and any(
+                m.end() - m.start() >= LONG_RUN for m in WHITE_SPACE.finditer(text)):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4")
         return np.array(self.merge(text), "<u4")
 

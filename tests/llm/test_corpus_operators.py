@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -143,9 +144,13 @@ def test_nearest(spark):
     assert sorted(r["vec_id"] for r in few) == [1, 2]
 
 
-def test_packing_round_trip(spark, small):
+def test_packing_round_trip(spark, small, monkeypatch):
+    """Also with a very long run of white space, and with few pieces ranked together."""
+    monkeypatch.setattr(packing.pack, "__defaults__", (packing.CAPACITY, 20))
     docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").unionByName(
         spark.createDataFrame([(-1, None), (-2, "a   b \n <|endoftext|> é")], "doc_id bigint, text string"))
+    docs = docs.unionByName(docs.limit(1).select(F.lit(-3).cast("bigint").alias("doc_id"), F.expr(
+        "concat('a', repeat(' \\n', 600000), 'b')").alias("text")))
     file = jobs.tokenizer_file()
     tokenizer = Tokenizer.from_file(file)
     pieces, sequences = defaultdict(list), defaultdict(list)
