@@ -16,6 +16,13 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
+ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def table_glob(base: str, name: str) -> str:
     """A stream source path matching exactly the stored table ``name`` under ``base``."""
     return f"{base.rstrip('/')}/{{{name}.parquet}}"
@@ -31,10 +38,22 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 def run_until_done(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                    checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything available now, in as many batches as the source makes, then stop."""
-    q = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    """Process everything available now, in as many batches as the source makes, then stop.
+
+    State such as the numbers of all commands seen is kept in RocksDB, on the executors' disks, and
+    saved to the checkpoint as changes; the default store would hold all of it in memory.
+    """
+    conf = stream.sparkSession.conf
+    before = {name: conf.get(name, None) for name in ROCKSDB}
+    for name, value in ROCKSDB.items():
+        conf.set(name, value)
+    try:
+        q = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        q.awaitTermination()
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
 
 
 class BatchStore:
