@@ -10,14 +10,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstate.constants import LSTATUS_LEADER, WORKER_ALIVE
+from fleetstate.constants import LSTATUS_LEADER, WORKER_ALIVE, utc
 from fleetstate.functions.json import config_components
 from fleetstate.functions.times import to_seconds, ts_lit
-from fleetstate.operators import messages, periods
+from fleetstate.operators import messages, periods, rollouts
 from fleetstate.operators.scan import ROWS_PER_CHUNK
 from fleetstate.operators.workers import SNAPSHOT_OP
 from fleetstate.plans.fleet import SNAPSHOT_TIME, polls
-from fleetstate.plans.registry import NOW, daily_worker_snapshots, worker_fold
+from fleetstate.plans.registry import NOW, daily_worker_snapshots, topology_fold, worker_fold
 from fleetstate.sources.tables import read_table, topology_registry
 
 FIRST_DAY, LAST_DAY = dt.date(2024, 3, 1), dt.date(2024, 3, 14)
@@ -98,3 +98,26 @@ def cluster_daily_report(spark: SparkSession, base: str, now: dt.datetime = NOW,
     counts = ["workers", "alive", "leaders", "messages", "delivered", "expired"]
     return grid.join(workers, keys, "left").join(sent, keys, "left") \
         .select("day", "cluster", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts))
+
+
+def peak_worker_load(spark: SparkSession, base: str, start: dt.datetime = utc(2024, 2, 1),
+                     until: dt.datetime = SNAPSHOT_TIME, chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Each worker's busiest moment and its average load."""
+    return periods.worker_load(read_table(spark, base, "topology_audit"), start, until, chunk_rows)
+
+
+def faulty_workers(spark: SparkSession, base: str, until: dt.datetime = SNAPSHOT_TIME,
+                   chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Failures on each worker beside those that its topologies would have anywhere."""
+    return periods.failures_by_worker(read_table(spark, base, "topology_audit"), until, chunk_rows)
+
+
+def assignment_results(spark: SparkSession, base: str, chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
+    """How every assignment of a topology to a worker ended, and how long that took."""
+    return rollouts.assignment_results(topology_fold(spark, base, chunk_rows=chunk_rows).applied, chunk_rows)
+
+
+def deploy_impact(spark: SparkSession, base: str, start: dt.datetime = SNAPSHOT_TIME,
+                  end: dt.datetime = NOW, chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Whether topologies failed more or less often in the day after a new config."""
+    return rollouts.deploy_impact(topology_fold(spark, base, chunk_rows=chunk_rows).applied, start, end, chunk_rows)

@@ -19,7 +19,7 @@ from fleetstate.operators import liveness, messages
 from fleetstate.plans import fleet, registry, runs, tables
 from fleetstate.plans.registry import NOW
 from fleetstate.session import new_run_dir
-from fleetstate.sources import ingest
+from fleetstate.sources import archive, ingest
 from fleetstate.sources.tables import read_table
 
 
@@ -193,6 +193,23 @@ def down_topologies(spark: SparkSession, base: str, now: dt.datetime = NOW) -> D
         .select("uuid", "old_status", "status", "worker", "error")
 
 
+def archive_history(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Archive the stored history of workers and topologies and what the logs add to it.
+
+    The archive lies in ``folder``, or in a new one; rows that it has already are not added again.
+    """
+    folder = folder or new_run_dir(spark, "archive")
+    listed = []
+    for kind, key, added in (("worker", "name", registry.worker_history), ("topology", "uuid", registry.topology_history)):
+        kept = read_table(spark, base, f"{kind}_audit")
+        new = added(spark, base).select(*(F.col(f.name).cast(f.dataType) for f in kept.schema))
+        rows = kept.withColumn("source", F.lit("stored")).union(new.withColumn("source", F.lit("log")))
+        archive.add_to_archive(rows, f"{folder}/{kind}", key)
+        listed.append(spark.read.parquet(f"{folder}/{kind}").select(
+            F.lit(kind).alias("kind"), "source", "id", "day", "ts", F.col(key).alias("entity"), "status"))
+    return listed[0].union(listed[1])
+
+
 # Tables ----------------------------------------------------------------------------------
 
 def update_where(spark: SparkSession, base: str) -> DataFrame:

@@ -3,7 +3,9 @@ against plain loops over the stored tables."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 from collections import Counter, defaultdict
 
@@ -275,3 +277,112 @@ def with_incidents(base, folder):
     for name, old in held.items():
         added = pa.Table.from_pylist(new[name], old.schema)
         pq.write_table(pa.concat_tables([old, added]), os.path.join(folder, f"{name}.parquet"))
+
+
+def close(rows):
+    return [tuple(pytest.approx(v) if isinstance(v, float) else v for v in r) for r in rows]
+
+
+@pytest.mark.parametrize("chunk_rows", [1 << 22, 9])
+def test_peak_worker_load(spark, base, chunk_rows):
+    spans = defaultdict(list)
+    for held in by_key(table(base, "topology_audit"), "uuid").values():
+        for r, end in zip(held, [r.ts for r in held[1:]] + [START]):
+            if r.status in ("running", "waiting") and r.enabled and r.worker and r.ts < end:
+                spans[r.worker].append((r.ts, end, float(r.weight)))
+    month, want = 29 * 86400, []
+    for worker, own in spans.items():
+        loads = [(sum(w for a, b, w in own if a <= t < b), sum(a <= t < b for a, b, _ in own), t)
+                 for t in sorted({a for a, _, _ in own})]
+        peak = max(load for load, _, _ in loads)
+        _, n, at = next(x for x in loads if x[0] > peak - 1e-9)
+        total = sum((b - a).total_seconds() * w for a, b, w in own)
+        want.append((worker, peak, at.to_pydatetime(), n, total / month))
+    assert rows(reports.peak_worker_load(spark, base, chunk_rows=chunk_rows)) == close(sorted(want, key=str))
+
+
+def test_faulty_workers(spark, base):
+    seconds, failures = Counter(), Counter()
+    for uuid, held in by_key(table(base, "topology_audit"), "uuid").items():
+        for r, after in zip(held, held[1:] + [None]):
+            if r.status == "running" and r.worker:
+                seconds[uuid, r.worker] += int(((after.ts if after else START) - r.ts).total_seconds())
+                failures[uuid, r.worker] += bool(after) and after.status == "error"
+    all_seconds, all_failures, want = Counter(), Counter(), defaultdict(lambda: [0, 0, 0.0])
+    for (uuid, _), n in seconds.items():
+        all_seconds[uuid] += n
+    for (uuid, _), n in failures.items():
+        all_failures[uuid] += n
+    for (uuid, worker), n in seconds.items():
+        if all_seconds[uuid]:
+            own = want[worker]
+            own[0] += n
+            own[1] += failures[uuid, worker]
+            own[2] += all_failures[uuid] / all_seconds[uuid] * n
+    assert rows(reports.faulty_workers(spark, base)) \
+        == close(sorted(((w, *v) for w, v in want.items() if v[0]), key=str))
+
+
+def replayed(base):
+    """Every valid topology command with its outcome and the topology's status after it."""
+    commands = models.valid_topology_commands(table(base, "topology_commands"))
+    _, outcomes, history, _ = models.topology_model(table(base, "topology_snapshot"), commands)
+    status = {h[0]: h[3] for h in history}
+    return [(c, outcomes[c.seq], status.get(c.seq)) for c in commands.itertuples()]
+
+
+@pytest.mark.parametrize("chunk_rows", [1 << 22, 40])
+def test_assignment_results(spark, base, chunk_rows):
+    waiting, want = {}, []
+    for c, outcome, status in replayed(base):
+        at = c.ts.floor("s")
+        ended = ("reassigned" if c.op == "assign" else "deleted" if c.op == "delete"
+                 else {"running": "started", "error": "failed", "waiting": None, None: None}.get(status, "dropped"))
+        if outcome in ("applied", "updated") and ended and c.uuid in waiting:
+            asked = waiting.pop(c.uuid)
+            want.append((*asked, ended, int((at - asked[3]).total_seconds())))
+        if c.op == "assign" and outcome == "applied":
+            waiting[c.uuid] = (c.seq, c.uuid, c.worker, at.to_pydatetime())
+    want += [(*asked, "open", None) for asked in waiting.values()]
+    assert rows(reports.assignment_results(spark, base, chunk_rows=chunk_rows)) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("chunk_rows", [1 << 22, 40])
+def test_deploy_impact(spark, base, chunk_rows):
+    config = {r.uuid: r.config for r in table(base, "topology_snapshot").sort_values("id").itertuples()}
+    failures, deployed = defaultdict(list), []
+    for c, outcome, status in replayed(base):
+        if c.op == "register":
+            if outcome == "updated" and config[c.uuid] != c.config:
+                deployed.append(c)
+            config[c.uuid] = c.config
+        elif c.op == "set_status" and outcome == "applied" and c.status == "error":
+            failures[c.uuid].append(c)
+    want = [(c.seq, c.uuid, c.ts.to_pydatetime(),
+             sum(f.seq < c.seq and f.ts >= c.ts - DAY for f in failures[c.uuid]),
+             sum(f.seq > c.seq and f.ts <= c.ts + DAY for f in failures[c.uuid]),
+             START <= c.ts - DAY and c.ts + DAY <= END) for c in deployed]
+    assert rows(reports.deploy_impact(spark, base, chunk_rows=chunk_rows)) == sorted(want, key=str)
+
+
+def test_archive_history(spark, base, scratch_dir):
+    """Both archives hold all rows, divided by day, also after the job has run twice."""
+    want = []
+    for kind, key, model in (("worker", "name", models.worker_model), ("topology", "uuid", models.topology_model)):
+        valid = getattr(models, f"valid_{kind}_commands")(table(base, f"{kind}_commands"))
+        added = model(table(base, f"{kind}_snapshot"), valid)[2]
+        held = [(r["id"], r["ts"], r[key], r["status"]) for r in table(base, f"{kind}_audit").to_dict("records")]
+        want += [(kind, source, i, t.date(), t.to_pydatetime(), entity, status) for source, own in
+                 (("stored", held), ("log", [h[:4] for h in added])) for i, t, entity, status in own]
+    for _ in range(2):
+        got = stored.archive_history(spark, base, scratch_dir)
+        assert rows(got) == sorted(want, key=str)
+    assert "PartitionFilters: [isnotnull(day" in plan(spark.read.parquet(f"{scratch_dir}/worker")
+                                                      .filter("day = date'2024-02-03' and name = 'hub-0'"))
+
+
+def plan(df):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
