@@ -54,8 +54,9 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The sampling rate of every document in a flatter mix, and whether it is drawn."""
-    return mixing.mix(_table(spark, folder, "documents")).select("doc_id", "mix.*")
+    """The sampling rate of every document in a flatter mix as large as the corpus, and how often it is
+    taken; documents of scarce kinds up to four times."""
+    return mixing.mix(_table(spark, folder, "documents"), keep=1.0, copies=4).select("doc_id", "mix.*")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -150,8 +150,8 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, text_column: str = "text", label_column: str = "lang",
-          texts_per_language: int = 300, max_languages: int = 200) -> LanguageModel:
-    """Fit on about ``texts_per_language`` texts for each of the most frequent labels.
+          texts_per_language: int = 300) -> LanguageModel:
+    """Fit on about ``texts_per_language`` texts for each label.
 
     Texts are drawn by a hash of their content. Rows without a label or text teach nothing;
     without any labelled text every prediction is ``und``.
@@ -160,8 +160,7 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "l
     known = labelled.select(F.col(text_column).cast("string").alias("text"),
                             F.col(label_column).cast("string").alias("lang")) \
         .filter("lang is not null and text is not null")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    sizes = {row["lang"]: row["count"] for row in counts.collect()}
+    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel(None, {})
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items()

@@ -195,8 +195,11 @@ def phrase_places(plain: bytes, phrases=PHRASES) -> list[tuple[int, str]]:
     joined = b" " + b" ".join(plain.split()) + b" "
     places = []
     for phrase, label in phrases.items():
+        at = word = 0
         for m in re.finditer(b"(?= " + phrase.encode() + b" )", joined):
-            places.append((joined.count(b" ", 0, m.start()), label))
+            word += joined.count(b" ", at, m.start())
+            at = m.start()
+            places.append((word, label))
     return places
 
 

@@ -123,20 +123,22 @@ def remove_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column
 
     Earlier means a smaller id, then a smaller line number. A text that loses all its lines is "".
     Texts without repeated runs stay as they are, null ones included. Rows with equal id and text
-    are one document: they lose the same lines. Further columns are kept.
+    are one document: they lose the same lines. Further columns are kept, whatever their names; only
+    one called ``removed_lines`` is replaced.
     """
     small_batches(docs.sparkSession)
-    named = docs.withColumn("doc", F.struct(F.col(id_column).alias("id"),
-                                            F.xxhash64(text_column).alias("text")))
-    runs = repeated_runs(_lines(named, text_column, min_words)).groupBy("doc").agg(
-        F.collect_set(F.struct("pos", "size")).alias("_runs"))
+    named = docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text")).alias("doc"),
+                        F.col(text_column).alias("text"), F.struct(*docs.columns).alias("row"))
+    runs = repeated_runs(_lines(named, "text", min_words)).groupBy("doc").agg(
+        F.collect_set(F.struct("pos", "size")).alias("runs"))
 
     @F.arrow_udf(StringType())
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         return pa.array([t.as_py() if not r.is_valid else without_runs(t.as_py(), r.as_py())
                          for t, r in zip(texts, runs)], pa.string())
 
-    marked = F.flatten(F.transform("_runs", lambda r: F.sequence(r["pos"], r["pos"] + r["size"] - 1)))
-    return named.join(runs, "doc", "left").withColumn(text_column, cut(text_column, "_runs")) \
-        .withColumn("removed_lines", F.coalesce(F.size(F.array_distinct(marked)), F.lit(0))) \
-        .select(*docs.columns, "removed_lines")
+    marked = F.flatten(F.transform("runs", lambda r: F.sequence(r["pos"], r["pos"] + r["size"] - 1)))
+    removed = F.coalesce(F.size(F.array_distinct(marked)), F.lit(0)).alias("removed_lines")
+    return named.join(runs, "doc", "left").select("row", cut("text", "runs").alias("left"), removed).select(
+        *(F.col("left").alias(c) if c == text_column else F.col("row")[c].alias(c)
+          for c in docs.columns if c != "removed_lines"), "removed_lines")

@@ -2,18 +2,20 @@
 
 Every document belongs to a cell: its source, language and topic. Each margin has a target share of
 the tokens. Raking multiplies the cells' sampling rates by target over current share, one margin
-after the other, until all margins fit. No rate exceeds 1, so no document is needed twice. Then a
-document is drawn if a hash of its id falls below its cell's rate.
+after the other, until all margins fit. A rate of 2.3 means two copies of each document and a third
+of three in ten, told by a hash of its id. No rate exceeds a stated number of copies; where that
+keeps a margin from its target, the result says how far off it is.
 
 Everything is a DataFrame operation. The corpus is read once to count tokens per cell and once to
-draw; raking touches only the table of cells, checkpointed every few rounds.
+draw; raking touches only the table of cells. Its sums are aggregates, so a margin with millions of
+categories, or one that holds most cells, is summed by many tasks.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstate.llm.storage import stored
@@ -21,8 +23,8 @@ from fleetstate.session import ensure_checkpoint_dir
 
 MARGINS = ("source", "lang", "topic")
 BYTES_PER_TOKEN = 4
-#: Raking rounds in one job.
-ROUNDS_TOGETHER = 5
+#: Largest difference between a category's share of the tokens and its target that counts as a fit.
+TOLERANCE = 0.001
 #: Topics by text that tells them, tried in this order; other documents are "general".
 TOPICS = {
     "legal": ("icense", "icence", "opyright", "ights reserved"),
@@ -64,52 +66,65 @@ def with_given_targets(cells: DataFrame, targets: DataFrame) -> DataFrame:
     return cells
 
 
-def rake(cells: DataFrame, keep: float = 0.5, rounds: int = 50, tolerance: float = 0.002) -> DataFrame:
-    """Sampling ``rate`` of every cell with ``tokens``, so that each margin meets its targets.
+def share_gap(cells: DataFrame, wanted: float) -> float:
+    """The largest difference between a category's share of the drawn tokens and its target."""
+    sides = F.explode(F.array(*(F.struct(F.lit(m).alias("margin"), F.col(m).alias("category"),
+                                         F.col(f"target_{m}").alias("target")) for m in MARGINS)))
+    shares = cells.select(sides.alias("s"), (F.col("tokens") * F.col("rate")).alias("drawn")) \
+        .groupBy("s.margin", "s.category", "s.target").agg(F.sum("drawn").alias("drawn"))
+    return shares.agg(F.max(F.abs(F.try_divide("drawn", F.lit(wanted)) - F.col("target")))).first()[0] or 0.0
 
-    ``keep`` is the share of all tokens to draw. Rates stop at 1: where a target asks for more
-    tokens than there are, all are taken and the rest of the mix comes as close as it can.
+
+def rake(cells: DataFrame, keep: float = 0.5, copies: float = 1.0, tolerance: float = TOLERANCE) -> DataFrame:
+    """Adds the sampling ``rate`` of every cell with ``tokens``, and ``gap``, how far the worst
+    category stays from its target share.
+
+    ``keep`` is the number of tokens to draw as a share of all, ``copies`` the greatest rate. Rounds go
+    on until every margin fits or a round no longer brings them nearer.
     """
     ensure_checkpoint_dir(cells.sparkSession)
     wanted = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
     rated = cells.withColumn("rate", F.lit(float(keep))).checkpoint()
-    for _ in range(0, rounds, ROUNDS_TOGETHER):
-        for _ in range(ROUNDS_TOGETHER):
-            rated = rated.withColumn("before", F.col("rate"))
-            for margin in MARGINS:
-                now = F.sum(F.col("tokens") * F.col("rate")).over(Window.partitionBy(margin))
-                factor = F.coalesce(F.try_divide(F.col(f"target_{margin}") * wanted, now), F.lit(1.0))
-                rated = rated.withColumn("rate", F.least(F.lit(1.0), F.col("rate") * factor))
+    gap = share_gap(rated, wanted)
+    while gap > tolerance:
+        for margin in MARGINS:
+            now = rated.groupBy(margin).agg(F.sum(F.col("tokens") * F.col("rate")).alias("now"))
+            factor = F.coalesce(F.try_divide(F.col(f"target_{margin}") * wanted, "now"), F.lit(1.0))
+            rated = rated.join(now, margin).withColumn(
+                "rate", F.least(F.lit(float(copies)), F.col("rate") * factor)).drop("now")
         rated = rated.checkpoint()
-        change = rated.agg(F.max(F.abs(F.col("rate") - F.col("before")))).first()[0]
-        if change is None or change < tolerance:
+        before, gap = gap, share_gap(rated, wanted)
+        if gap > 0.99 * before:
             break
-    return rated.drop("before")
+    return rated.withColumn("gap", F.lit(gap))
 
 
 def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         source_column: str = "source", language_column: str = "lang", power: float = 0.7,
-        keep: float = 0.5, targets: DataFrame | None = None) -> DataFrame:
-    """``docs`` with a struct column ``mix``: source, lang, topic, tokens, rate and ``drawn``.
-
-    ``targets`` may give target shares ``(margin, category, share)``; without them each margin is
-    flattened by ``power``. Categories without a target keep their part. A null source or language is the
-    category "" and null texts have no tokens. Rows with the same id are drawn together. A column
-    of ``docs`` that is called ``mix`` is replaced; the others are kept.
+        keep: float = 0.5, targets: DataFrame | None = None, copies: float = 1.0,
+        topic_column: str | None = None) -> DataFrame:
+    """``docs`` with a struct column ``mix``: source, lang, topic, tokens, rate, gap, ``copies`` and
+    ``drawn``.
+
+    ``copies`` says how often to take the document, ``drawn`` whether at all. ``targets`` may give
+    target shares ``(margin, category, share)``; without them each margin is flattened by ``power``.
+    Categories without a target keep their part. Topics come from ``topic_column``, or else are told by
+    ``TOPICS``. A null source, language or topic is the category "", and null texts have no tokens.
+    Rows with the same id are drawn together. Further columns are kept, whatever their names; only one
+    called ``mix`` is replaced.
     """
     text = F.col(text_column).cast("string")
-    cell = {"source": F.coalesce(F.col(source_column), F.lit("")),
-            "lang": F.coalesce(F.col(language_column), F.lit("")), "topic": topic_of(text)}
-    cells = docs.select(*(c.alias(m) for m, c in cell.items()), token_count(text).alias("tokens")) \
-        .groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
+    topic = topic_of(text) if topic_column is None else F.coalesce(F.col(topic_column).cast("string"), F.lit(""))
+    cell = F.struct(F.coalesce(F.col(source_column), F.lit("")).alias("source"),
+                    F.coalesce(F.col(language_column), F.lit("")).alias("lang"), topic.alias("topic"))
+    rows = docs.select(cell.alias("cell"), token_count(text).alias("tokens"), F.struct(*docs.columns).alias("row"),
+                       (F.pmod(F.xxhash64(F.col(id_column), F.lit("mix")), F.lit(1 << 52)) / float(1 << 52))
+                       .alias("chance"))
     ensure_checkpoint_dir(docs.sparkSession)
-    cells = cells.checkpoint()
+    cells = rows.groupBy("cell").agg(F.sum("tokens").alias("tokens")).select("cell.*", "tokens").checkpoint()
     aimed = with_targets(cells, power) if targets is None else with_given_targets(cells, targets)
-    rates = stored(rake(aimed, keep).select(
-        F.struct(*MARGINS).alias("_cell"), F.col("rate").alias("_rate")), "rates")
-    chance = F.pmod(F.xxhash64(F.col(id_column), F.lit("mix")), F.lit(1 << 52)) / float(1 << 52)
-    return docs.withColumn("_cell", F.struct(*(c.alias(m) for m, c in cell.items()))) \
-        .join(rates, "_cell").withColumn("mix", F.struct(
-            "_cell.*", token_count(text).alias("tokens"), F.col("_rate").alias("rate"),
-            (chance < F.col("_rate")).alias("drawn"))) \
-        .select(*(c for c in docs.columns if c != "mix"), "mix")
+    rates = stored(rake(aimed, keep, copies).select(F.struct(*MARGINS).alias("cell"), "rate", "gap"), "rates")
+    taken = (F.floor("rate") + (F.col("chance") < F.col("rate") - F.floor("rate")).cast("int")).cast("int")
+    return rows.join(rates, "cell").select(
+        *(F.col("row")[c].alias(c) for c in docs.columns if c != "mix"),
+        F.struct("cell.*", "tokens", "rate", "gap", taken.alias("copies"), (taken > 0).alias("drawn")).alias("mix"))

@@ -37,7 +37,10 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConten
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURED = "2024-03-01T00:00:00Z"
 
-DIRECTORY = "first_key string, last_key string, captures bigint, file string, start bigint, length bigint"
+DIRECTORY = ("first_key string, last_key string, captures bigint, file string, start bigint, length bigint, "
+             "record_bytes bigint")
+#: Bytes of compressed records that one task reads back.
+READ_BYTES = 4 << 20
 CAPTURES = ("page_id bigint, url string, payload_bytes bigint, payload_digest string, "
             "record_type string, refers_to bigint")
 
@@ -146,7 +149,8 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id",
             packed = gzip.compress("".join(json.dumps(x) + "\n" for x in lines).encode(), 6)
             out.write(packed)
             blocks.append({"first_key": lines[0][0], "last_key": lines[-1][0], "captures": len(lines),
-                           "file": index, "start": index_at, "length": len(packed)})
+                           "file": index, "start": index_at, "length": len(packed),
+                           "record_bytes": sum(line[-1] for line in lines)})
             index_at += len(packed)
             lines.clear()
 
@@ -191,7 +195,10 @@ def _block_lines(store: fs.FileSystem, root: str, block: dict) -> list[list]:
 
 
 def read_captures(directory: DataFrame, folder: str) -> DataFrame:
-    """Every record of the archives, found through the index: a row of ``CAPTURES`` for each."""
+    """Every record of the archives, found through the index: a row of ``CAPTURES`` for each.
+
+    Blocks are dealt evenly to tasks, as many as the size of their records asks for.
+    """
     names = [x.split()[0] for x in CAPTURES.split(", ")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +211,8 @@ def read_captures(directory: DataFrame, folder: str) -> DataFrame:
                             for _, _, _, start, length in lines]
                 yield pa.RecordBatch.from_pylist([{n: row[n] for n in names} for row in rows], SCHEMA)
 
-    return directory.repartition("file", "start").mapInArrow(read, CAPTURES)
+    size = directory.agg(F.sum("record_bytes")).first()[0] or 0
+    return directory.repartition(-(-size // READ_BYTES) or 1).mapInArrow(read, CAPTURES)
 
 
 SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from fleetstate.llm import jobs, line_runs, mixing, neighbours, packing, simhash, warc
 from fleetstate.llm.components import connected_components
+from fleetstate.llm.storage import stored
 from fleetstate.session import new_run_dir
 
 
@@ -189,6 +190,68 @@ def test_mix_meets_targets(spark, small):
         assert drawn[language] / sum(drawn.values()) == pytest.approx(tokens ** 0.7 / whole, abs=0.03)
 
 
+def test_raking_matches_numpy(spark):
+    """With null sources, languages and texts, a column called ``mix``, and scarce documents repeated."""
+    chance = random.Random(8)
+    kinds = [(s, lang) for s in ("a", "b", "c", None) for lang in ("en", "de", None)]
+    rows = [(i, "x" * chance.randrange(40), *chance.choices(kinds, range(1, 13))[0], f"t{i % 3}", 0) for i in range(900)]
+    rows += [(900, None, None, None, None, 0), (None, "some text", "a", "en", "t1", 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string, cell string, mix int")
+    got = mixing.mix(docs, keep=1.0, copies=5, topic_column="cell").collect()
+    cells = defaultdict(int)
+    for _, text, *cell, _ in rows:
+        cells[tuple(x or "" for x in cell)] += -(-len(text or "") // 4)
+    names = [c for c in cells if cells[c]]
+    tokens, rate = np.array([cells[c] for c in names], float), np.ones(len(names))
+    for _ in range(300):
+        for m in range(3):
+            own = np.array([[c[m] == k for c in names] for k in sorted({c[m] for c in names})], float)
+            aims = (own @ tokens) ** 0.7
+            rate *= own.T @ (aims / aims.sum() * tokens.sum() / (own @ (tokens * rate)))
+    want = dict(zip(names, rate))
+    for r in got:
+        mix = r["mix"]
+        cell = (mix["source"], mix["lang"], mix["topic"])
+        assert cell not in want or mix["rate"] == pytest.approx(want[cell], rel=0.03)
+        assert mix["gap"] <= mixing.TOLERANCE and mix["copies"] - mix["rate"] < 1 > mix["rate"] - mix["copies"]
+    assert len(got) == len(rows) and max(r["mix"]["copies"] for r in got) > 1
+    assert sum(r["mix"]["copies"] * r["mix"]["tokens"] for r in got) == pytest.approx(tokens.sum(), rel=0.1)
+
+
+def test_line_runs_keep_columns_of_any_name(spark):
+    text = "\n".join(f"line {i} of a passage that repeats" for i in range(20))
+    docs = spark.createDataFrame([(1, text, "a", 1, 9), (2, text, "b", 2, 9)],
+                                 "doc_id bigint, text string, doc string, _runs int, removed_lines int")
+    got = {r["doc_id"]: tuple(r) for r in line_runs.remove_repeated_runs(docs).collect()}
+    assert got == {1: (1, text, "a", 1, 0), 2: (2, "", "b", 2, 20)}
+
+
+def test_pipeline_keeps_columns_and_clean_documents(spark, small):
+    """Also columns named like those that the stages use inside, repeated rows and null ids."""
+    docs = spark.read.parquet(f"{small}/documents.parquet").limit(60)
+    docs = docs.union(docs.limit(5)).union(docs.limit(3).withColumn("doc_id", F.lit(None).cast("bigint"))) \
+        .withColumns({c: F.lit(7) for c in ("_row", "row", "doc", "copies", "place", "tokens")})
+    before = docs.count()
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, small).withColumn("row", F.lit(7)), name.replace(" ", "-"))
+        assert docs.columns == [*spark.read.parquet(f"{small}/documents.parquet").columns,
+                                "_row", "row", "doc", "copies", "place", "tokens"]
+        if name == "near-duplicates":
+            assert before - 20 <= docs.count() <= before - 8
+    assert docs.filter("row <> 7 or doc <> 7 or _row <> 7").isEmpty() and not docs.isEmpty()
+
+
+def test_archives_are_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_LINES", 5)
+    monkeypatch.setattr(warc, "READ_BYTES", 2000)
+    pages = spark.createDataFrame([(i, f"http://a.org/{i}", str(i)) for i in range(100)],
+                                  "page_id bigint, url string, html string")
+    folder = new_run_dir(spark, "warc")
+    read = warc.read_captures(warc.write_archives(pages, folder, partitions=2), folder)
+    tasks = read.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert len(tasks) > 4 and sum(r["count"] for r in tasks) == 100
+
+
 def test_warc_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_LINES", 7)
     rows = [(i, f"https://www.{'ab'[i % 2]}.example.org:80/p{i % 9}?q= {i % 4}", f"<p>{i % 25}é</p>\r\n\r\n")

@@ -161,6 +161,12 @@ def test_license_notices_name_one_license():
         assert set(row["labels"].split(",")) - set(licenses.PHRASES.values()) - {""} == labels, text
 
 
+def test_many_phrases_are_counted_in_linear_time():
+    began = time.process_time()
+    places = licenses.phrase_places(b"cc by " * 200_000)
+    assert [p for p, _ in places[-2:]] == [399_996, 399_998] and time.process_time() - began < 5
+
+
 def test_language_of_held_out_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
