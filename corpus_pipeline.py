@@ -15,6 +15,8 @@ from fleetstate.llm import jobs, language, line_runs, mixing, packing, simhash
 from fleetstate.llm.storage import stored
 from fleetstate.session import new_run_dir
 
+TOKEN_BUDGET, MOST_COPIES = 1.0, 4
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told, with ``lang`` as predicted from their text."""
@@ -35,17 +37,25 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     it could change when the rows are read again. A row without an id stays only if its group has
     none with one.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")
-    groups = simhash.near_duplicates(rows.withColumn("_place", place), id_column="_place",
+    rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")),
+                  "numbered-documents")
+    place = F.struct(F.col("doc.doc_id").isNull().alias("nameless"), "doc.doc_id", "row")
+    groups = simhash.near_duplicates(rows.select(place.alias("place"), "doc.text"), id_column="place",
                                      shingle_words=3, max_bits=2)
-    copies = stored(groups.filter("_place._row <> component_id._row").select("_place._row"), "copies")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    copies = stored(groups.filter("place.row <> component_id.row").select("place.row"), "copies")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
+
 
+def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, token_budget: float = TOKEN_BUDGET,
+                  most_copies: int = MOST_COPIES) -> DataFrame:
+    """Documents whose sources, languages and topics have their target weights.
 
-def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample of the documents whose sources, languages and topics have their target weights."""
-    return mixing.mix(docs).filter("mix.drawn").select(*docs.columns)
+    ``token_budget`` is the size of the mix as a share of the tokens given. Documents of scarce kinds
+    are repeated, up to ``most_copies`` times; of common kinds a part is left out.
+    """
+    mixed = mixing.mix(docs, keep=token_budget, copies=most_copies)
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("mix.copies")))
+    return mixed.select(F.struct(*docs.columns).alias("doc"), copies).select("doc.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
