@@ -46,9 +46,10 @@ def runs(words: Column, size: int | Column) -> Column:
     return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.slice(words, i, size)))
 
 
-def shingle_codes(words: Column, size: int) -> Column:
-    return F.coalesce(F.transform(runs(words, size), lambda run: F.xxhash64(run)),
-                      F.array().cast("array<bigint>"))
+def shingle_code(words: Column, start: Column, size: int) -> Column:
+    """A number for the run of ``size`` words from ``start``, counted from 0; null past the end."""
+    own = F.xxhash64(F.lit(size), *(F.get(words, start + i) for i in range(size)))
+    return F.when(start + size <= F.size(words), own)
 
 
 def passages_of(items: DataFrame, window: int, id_column: str, text_column: str) -> DataFrame:
@@ -63,29 +64,27 @@ def passages_of(items: DataFrame, window: int, id_column: str, text_column: str)
 def occurrences(docs: DataFrame, passages: DataFrame, window: int, shingle: int) -> DataFrame:
     """``(key, first, end, items)``: where passages stand in the documents ``(key, words)``."""
     size = F.least(F.size("passage"), F.lit(shingle))
-    sizes = sorted(r[0] for r in passages.select(size).distinct().collect())
-    codes = reduce(lambda column, n: column.when(size == n, shingle_codes(F.col("passage"), n)), sizes, F)
-    shingles = passages.select("passage", "items", size.alias("size"), F.posexplode(codes).alias("at", "code"))
+    sizes = [r[0] for r in passages.select(size).distinct().collect()]
+    start = F.explode(F.sequence(F.lit(0), F.size("passage") - size)).alias("at")
+    code = reduce(lambda column, n: column.when(size == n, shingle_code(F.col("passage"), F.col("at"), n)), sizes, F)
+    shingles = passages.select("passage", "items", start).withColumn("code", code)
 
-    # The codes of all sizes stand in one array, shorter shingles first.
-    held = reduce(F.concat, (shingle_codes(F.col("words"), n) for n in sizes))
     n_words = F.size("words")
-    before = reduce(lambda total, n: total + F.when(F.col("size") > n, F.greatest(n_words - n + 1, F.lit(0)))
-                    .otherwise(0), sizes, F.lit(0))
     from_word = F.greatest(F.col("place") - window, F.lit(0))
+    own_codes = F.array(*(shingle_code(F.col("words"), F.col("place"), n) for n in sizes))
     places = stored(
-        docs.select("key", "words", F.posexplode(held).alias("nth", "code"))
-        .join(F.broadcast(shingles.select("code", "size").distinct()), "code")
-        .withColumn("place", F.col("nth") - before)
-        .select("key", "code", "size", "place", n_words.alias("n_words"), from_word.alias("from_word"),
+        docs.select("key", "words", F.posexplode("words").alias("place", "word"))
+        .select("key", "words", "place", F.explode(own_codes).alias("code"))
+        .join(F.broadcast(shingles.select("code").distinct()), "code")
+        .select("key", "code", "place", n_words.alias("n_words"), from_word.alias("from_word"),
                 F.slice("words", from_word + 1, 2 * window).alias("around")), "shingle-places")
 
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "code")
-    rarest = shingles.join(places.groupBy("code", "size").count(), ["code", "size"], "left") \
-        .groupBy("passage").agg(F.min_by(F.struct("code", "size", "at", "count", "items"), rarity).alias("s")) \
+    rarest = shingles.join(places.groupBy("code").count(), "code", "left") \
+        .groupBy("passage").agg(F.min_by(F.struct("code", "at", "count", "items"), rarity).alias("s")) \
         .select("passage", "s.*").filter("count > 0").drop("count")
     first, length = F.col("place") - F.col("at"), F.size("passage")
-    return places.join(F.broadcast(rarest), ["code", "size"]) \
+    return places.join(F.broadcast(rarest), "code") \
         .filter((first >= 0) & (first + length <= F.col("n_words"))) \
         .filter(F.slice("around", first - F.col("from_word") + 1, length) == F.col("passage")) \
         .select("key", first.alias("first"), (first + length).alias("end"), "items")
