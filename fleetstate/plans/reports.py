@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetstate.constants import LSTATUS_LEADER, WORKER_ALIVE, utc
 from fleetstate.functions.json import config_components
 from fleetstate.functions.times import to_seconds, ts_lit
-from fleetstate.operators import messages, periods, rollouts
+from fleetstate.operators import failover, messages, periods, rollouts
 from fleetstate.operators.scan import ROWS_PER_CHUNK
 from fleetstate.operators.workers import SNAPSHOT_OP
 from fleetstate.plans.fleet import SNAPSHOT_TIME, polls
@@ -121,3 +121,14 @@ def deploy_impact(spark: SparkSession, base: str, start: dt.datetime = SNAPSHOT_
                   end: dt.datetime = NOW, chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """Whether topologies failed more or less often in the day after a new config."""
     return rollouts.deploy_impact(topology_fold(spark, base, chunk_rows=chunk_rows).applied, start, end, chunk_rows)
+
+
+def failover_report(spark: SparkSession, base: str, start: dt.datetime = SNAPSHOT_TIME,
+                    chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
+    """When topologies were caught on a dead worker, and when and where they ran again.
+
+    Heartbeats change no status and are left out of the workers' replay.
+    """
+    workers = worker_fold(spark, base, ("register", "set_status", "delete"), chunk_rows=chunk_rows)
+    topologies = topology_fold(spark, base, chunk_rows=chunk_rows)
+    return failover.failovers(topologies.applied, workers.applied, start, chunk_rows)

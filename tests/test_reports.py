@@ -266,6 +266,9 @@ def with_incidents(base, folder):
         for op in ("register", "assign", "enable", "stop"):
             add("topology_commands", uuid=f"made-up-{i}", op=op, worker=worker, config="{}")
         add("topology_commands", uuid=f"made-up-{i}", op="set_status", status="running")
+        for op in ("register", "assign", "enable"):
+            add("topology_commands", uuid=f"caught-{i}", op=op, worker=worker, config="{}")
+        add("topology_commands", uuid=f"caught-{i}", op="set_status", status="running")
         add("topology_commands", uuid=f"waiting-{i}", op="register", config="{}")
         add("topology_commands", uuid=f"waiting-{i}", op="enable")
         if i % 2:
@@ -365,6 +368,59 @@ def test_deploy_impact(spark, base, chunk_rows):
     assert rows(reports.deploy_impact(spark, base, chunk_rows=chunk_rows)) == sorted(want, key=str)
 
 
+@pytest.mark.parametrize("chunk_rows", [1 << 22, 200])
+def test_failover_report(spark, base, tmp_path, chunk_rows):
+    """Both logs are replayed together; every command may catch topologies on a dead worker. The
+    made-up commands of ``with_incidents`` are added."""
+    folder = str(tmp_path)
+    with_incidents(base, folder)
+    workers = table(folder, "worker_snapshot").sort_values("id")
+    status = dict(zip(workers["name"], workers["status"]))
+    topologies = {r.uuid: [r.status, r.worker, bool(r.enabled)]
+                  for r in table(folder, "topology_snapshot").sort_values("id").itertuples()}
+    after = {h[0]: (h[3], h[4], h[8]) for h in models.topology_model(
+        table(folder, "topology_snapshot"), models.valid_topology_commands(table(folder, "topology_commands")))[2]}
+    open_run, last_hit, want = {}, {}, []
+
+    def look(uuid, seq, at):
+        state, worker, enabled = topologies.get(uuid, (None, None, None))
+        place = worker if state == "running" and worker else None
+        if open_run.get(uuid, [None])[0] != place:
+            open_run[uuid] = [place, False]
+            if place and uuid in last_hit:
+                last_hit.pop(uuid)[4:] = [at, place]
+        if place and enabled and status.get(place) == "dead" and not open_run[uuid][1]:
+            open_run[uuid][1] = True
+            want.append([uuid, seq, place, at, None, None])
+            last_hit[uuid] = want[-1]
+
+    for uuid in topologies:
+        look(uuid, 0, START.to_pydatetime())
+    wc = worker_commands(folder).rename(columns={"name": "uuid"}).assign(log="worker")
+    tc = models.valid_topology_commands(table(folder, "topology_commands")).assign(log="topology")
+    for c in pd.concat([wc, tc]).sort_values("seq").itertuples():
+        at = c.ts.floor("s").to_pydatetime()
+        if c.log == "topology":
+            if c.op == "delete":
+                topologies.pop(c.uuid, None)
+            elif c.seq in after:
+                topologies[c.uuid] = list(after[c.seq])
+            look(c.uuid, c.seq, at)
+            continue
+        if c.op == "register":
+            status[c.uuid] = "alive"
+        elif c.op == "set_status" and c.uuid in status:
+            status[c.uuid] = c.status
+        elif c.op == "delete" and status.get(c.uuid) == "unloaded":
+            del status[c.uuid]
+        if c.op == "set_status":
+            for uuid, t in topologies.items():
+                if t[1] == c.uuid:
+                    look(uuid, c.seq, at)
+    got = rows(reports.failover_report(spark, folder, chunk_rows=chunk_rows))
+    assert got == sorted(map(tuple, want), key=str) and got
+
+
 def test_archive_history(spark, base, scratch_dir):
     """Both archives hold all rows, divided by day, also after the job has run twice."""
     want = []
