@@ -92,6 +92,31 @@ def config_components(config: Column) -> Column:
         objects, lambda item: F.from_json(item, "type string, working_dir string, cmd string")))
 
 
+def config_links(config: Column) -> Column:
+    """The named components of a valid config, as an array of struct<name, spout, sources>.
+
+    sources are the components that a bolt's inputs name; inputs without a source are left out.
+    Null for a config that is not valid.
+    """
+    plain = strip_json_comments(config)
+    doc = F.from_json(plain, CONFIG_SCHEMA)
+    none = F.array().cast("array<string>")
+
+    def sources(inputs: Column) -> Column:
+        named = F.transform(F.filter(inputs, json_object_valid),
+                            lambda item: F.from_json(item, "source string")["source"])
+        return F.coalesce(F.filter(named, lambda source: source.isNotNull()), none)
+
+    def named(part: str, spout: bool) -> Column:
+        items = F.transform(F.filter(F.coalesce(doc[part], none), json_object_valid),
+                            lambda item: F.from_json(item, "name string, inputs array<string>"))
+        return F.transform(F.filter(items, lambda c: c["name"].isNotNull()), lambda c: F.struct(
+            c["name"].alias("name"), F.lit(spout).alias("spout"),
+            (none if spout else sources(c["inputs"])).alias("sources")))
+
+    return F.when(json_object_valid(plain), F.concat(named("spouts", True), named("bolts", False)))
+
+
 def payload_fields(content: Column) -> Column:
     """Read a message payload: struct<content_valid, uuid, fields>.
 

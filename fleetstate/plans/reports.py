@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetstate.constants import LSTATUS_LEADER, WORKER_ALIVE, utc
 from fleetstate.functions.json import config_components
 from fleetstate.functions.times import to_seconds, ts_lit
-from fleetstate.operators import failover, messages, periods, rollouts
+from fleetstate.operators import dataflows, failover, messages, periods, rollouts
 from fleetstate.operators.scan import ROWS_PER_CHUNK
 from fleetstate.operators.workers import SNAPSHOT_OP
 from fleetstate.plans.fleet import SNAPSHOT_TIME, polls
@@ -79,6 +79,11 @@ def module_usage(spark: SparkSession, base: str) -> DataFrame:
                                F.count_if("enabled").alias("enabled_topologies"))
 
 
+def check_dataflows(spark: SparkSession, base: str) -> DataFrame:
+    """Which components get no data, form loops, or feed many others."""
+    return dataflows.dataflows(topology_registry(spark, base))
+
+
 def cluster_daily_report(spark: SparkSession, base: str, now: dt.datetime = NOW,
                          chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """Workers, leaders and messages of every cluster on every day, zeros included."""

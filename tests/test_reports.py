@@ -6,7 +6,9 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import json
 import os
+import random
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -16,6 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetstate.functions.json import config_components
+from fleetstate.operators.dataflows import dataflows
 from fleetstate.plans import reports, stored
 from tests import models
 
@@ -157,6 +160,70 @@ def test_components_of_odd_configs(spark):
     assert got == [[(None, None, "a // b")], [("sys", ".", None)], [], None, None, None]
 
 
+def walk(links, starts):
+    """Places found from ``starts`` over one or more links, with the fewest links to each."""
+    found, layer, steps = {}, set(starts), 0
+    while layer:
+        steps += 1
+        layer = {b for a, b in links if a in layer} - found.keys()
+        found.update(dict.fromkeys(layer, steps))
+    return found
+
+
+def wiring_model(uuid, config):
+    doc, ok = models.load_json(models.strip_comments(config)) if config else (None, False)
+    if not ok or not isinstance(doc, dict):
+        return []
+    kinds, asks = {}, set()
+    for part, kind in (("spouts", "spout"), ("bolts", "bolt")):
+        for c in doc.get(part) or []:
+            if isinstance(c, dict) and c.get("name") is not None:
+                kinds.setdefault(c["name"], kind)
+                if kind == "bolt":
+                    asks |= {(i["source"], c["name"]) for i in c.get("inputs") or []
+                             if isinstance(i, dict) and i.get("source") is not None}
+    links = {(a, b) for a, b in asks if a in kinds}
+    from_spouts = walk(links, [n for n in kinds if kinds[n] == "spout"])
+    out = []
+    for name, kind in kinds.items():
+        found = walk(links, [name])
+        out.append((uuid, name, kind, 0 if kind == "spout" else from_spouts.get(name),
+                    len(found.keys() - {name}), name in found, len({a for a, b in asks - links if b == name})))
+    return out
+
+
+def test_check_dataflows(spark, base):
+    latest = {r.uuid: r for r in table(base, "topology_snapshot").sort_values("id").itertuples()}
+    want = [row for r in latest.values() for row in wiring_model(r.uuid, r.config)]
+    assert want and rows(reports.check_dataflows(spark, base)) == sorted(want, key=str)
+
+
+def test_dataflows_of_odd_configs(spark):
+    """Made-up wirings: loops, names used twice, unknown sources, odd items, and random links."""
+    rng = random.Random(5)
+    texts = [None, "{", "[]", "{}", '{"spouts": null, "bolts": {}}',
+             '{"bolts": [{"name": "a", "inputs": [{"source": "a"}]}, {"name": "b", "inputs": null}, {"name": null}, 3]}',
+             """{"spouts": [{"name": "x", "inputs": [{"source": "y"}]}], // one name twice
+                 "bolts": [{"name": "x", "inputs": [{"source": "y"}, {"source": "Y"}, {"source": "Y"}, {}, 7, null]},
+                           {"name": "y", "inputs": [{"source": "x"}, {"source": null}]}, {"name": "", "inputs": []}]}"""]
+    for n in (3, 5, 8, 12, 30):
+        for _ in range(8):
+            bolts = [{"name": f"b{i}", "inputs": [{"source": rng.choice("bbbs") + str(rng.randrange(n + 1))}
+                                                  for _ in range(rng.randrange(3))]} for i in range(n)]
+            texts.append(json.dumps({"spouts": [{"name": "s0"}, {"name": "s1"}], "bolts": bolts}))
+    want = [row for i, text in enumerate(texts) for row in wiring_model(str(i), text)]
+    topologies = spark.createDataFrame([(str(i), text) for i, text in enumerate(texts)], "uuid string, config string")
+    assert rows(dataflows(topologies)) == sorted(want, key=str)
+
+
+def test_long_chain_of_components(spark):
+    n = 3000
+    bolts = [{"name": str(i), "inputs": [{"source": str(i - 1)}]} for i in range(1, n)]
+    config = json.dumps({"spouts": [{"name": "0"}], "bolts": bolts[::-1]})
+    got = dataflows(spark.createDataFrame([("u", config)], "uuid string, config string")).collect()
+    assert {(int(r["name"]), r["hops"], r["dependents"]) for r in got} == {(i, i, n - 1 - i) for i in range(n)}
+
+
 def polls_of(base):
     out = defaultdict(list)
     c = table(base, "worker_commands").drop_duplicates("seq").sort_values("seq")
