@@ -1,13 +1,14 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
-A table turns every unit vector by a pseudo-rotation (three rounds of random signs and a fast
-Hadamard transform) and assigns it to the nearest signed axis. Near vectors tend to share an axis.
-A query also looks at its next nearest axes, and at several tables; the vectors found there are
-ranked by their exact cosine.
+A hash turns every unit vector by a pseudo-rotation (three rounds of random signs and a fast
+Hadamard transform) and assigns it to the nearest signed axis. A table joins the axes of several
+hashes into one bucket key, so buckets stay small; near vectors tend to share one. A query looks at
+its nearest keys in several tables, and the vectors found there are ranked by their exact cosine.
 
 Equal vectors are one candidate that carries its smallest ids, which is all a result can need, so a
 vector that fills a third of the table costs no more than any other. Large buckets are split into
-chunks of bounded size, and queries are sent to each; a task returns only its best few. Queries
+chunks of bounded size, and queries are sent to each. Buckets are dealt to tasks, and a query goes
+once to a task, with all keys that it looks at there; the task returns only its best few. Queries
 that find too few vectors are compared with every chunk of the table.
 """
 
@@ -15,14 +16,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, LongType
 
 from fleetstate.llm.storage import stored
 
-#: Enough to find neighbours at a cosine of only 0.3; closer ones need fewer.
-TABLES, PROBES = 12, 20
+#: Enough to find neighbours at a cosine of only 0.3 among a fifth of all vectors. Closer ones need
+#: fewer probes, and are still found with more hashes to a key, which leave far fewer vectors to look at.
+TABLES, HASHES, PROBES = 12, 2, 300
 CHUNK_ROWS = 20_000
 
 
@@ -37,32 +40,54 @@ def hadamard(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(width)
 
 
-def nearest_axes(vectors: np.ndarray, table: int, count: int) -> np.ndarray:
-    """The ``count`` nearest signed axes of every vector after the table's pseudo-rotation."""
+def axis_heights(vectors: np.ndarray, seed: int) -> np.ndarray:
+    """How far every vector reaches along each signed axis after the pseudo-rotation of ``seed``."""
     width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
     rows = np.zeros((len(vectors), width))
     rows[:, :vectors.shape[1]] = vectors
-    signs = np.random.default_rng(table).choice([-1.0, 1.0], (3, width))
-    for sign in signs:
-        rows = hadamard(rows * sign)
-    heights = np.concatenate([rows, -rows], axis=1)
-    return np.argsort(-heights, axis=1, kind="stable")[:, :count]
+    for signs in np.random.default_rng(seed).choice([-1.0, 1.0], (3, width)):
+        rows = hadamard(rows * signs)
+    return np.concatenate([rows, -rows], axis=1)
 
 
-def bucket_column(vector: str, tables: int, probes: int) -> Column:
-    """All buckets of a vector as numbers: table times axes plus axis."""
-    @F.arrow_udf(ArrayType(IntegerType()))
+def nearest_keys(vectors: np.ndarray, table: int, hashes: int, count: int) -> np.ndarray:
+    """The ``count`` bucket keys of a table that are nearest to every vector, by the sum of its heights.
+
+    A pair of the i-th best key so far and the j-th best axis has i * j - 1 better ones, so only
+    pairs with i * j up to ``count`` are compared.
+    """
+    keys, reach = np.full((len(vectors), 1), table, np.int64), np.zeros((len(vectors), 1))
+    for seed in range(table * hashes, (table + 1) * hashes):
+        heights = axis_heights(vectors, seed)
+        axes = heights.argmax(axis=1)[:, None] if count == 1 \
+            else np.argsort(-heights, axis=1, kind="stable")[:, :count]
+        key, axis = np.nonzero(np.outer(1 + np.arange(keys.shape[1]), 1 + np.arange(axes.shape[1])) <= count)
+        reach = reach[:, key] + np.take_along_axis(heights, axes, axis=1)[:, axis]
+        keys = keys[:, key] * heights.shape[1] + axes[:, axis]
+        best = np.argsort(-reach, axis=1, kind="stable")[:, :count]
+        keys, reach = np.take_along_axis(keys, best, axis=1), np.take_along_axis(reach, best, axis=1)
+    return keys
+
+
+def bucket_column(vector: str, tables: int, hashes: int, probes: int) -> Column:
+    """The nearest ``probes`` bucket keys of a vector in every table."""
+    @F.arrow_udf(ArrayType(LongType()))
     def buckets(column: pa.Array) -> pa.Array:
-        if not len(column):
-            return pa.array([], pa.list_(pa.int32()))
-        rows = np.stack(column.to_numpy(zero_copy_only=False)).astype(np.float64)
-        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-        axes = [nearest_axes(rows, t, probes) + (t << 20) for t in range(tables)]
-        return pa.array(list(np.concatenate(axes, axis=1).astype(np.int32)), pa.list_(pa.int32()))
+        found = []
+        for start in range(0, len(column), 256):
+            rows = matrix(column.slice(start, 256))
+            rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+            found += list(np.concatenate([nearest_keys(rows, t, hashes, probes) for t in range(tables)], axis=1))
+        return pa.array(found, pa.list_(pa.int64()))
 
     return buckets(vector)
 
 
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as rows of numbers."""
+    return np.array(pc.list_flatten(column), np.float64).reshape(len(column), -1)
+
+
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``(id, v)`` of vectors with the most common width, finite components and a length over zero."""
     rows = vectors.select(F.col(id_column).cast("bigint").alias("id"),
@@ -80,57 +105,51 @@ FOUND = pa.schema([("query_id", pa.int64()), ("least", pa.int64()), ("ids", pa.l
                    ("score", pa.float64())])
 
 
-def best_of(queries: np.ndarray, points: np.ndarray, least: np.ndarray, best: int):
-    """For each query the places and cosines of its ``best`` points, ties to the smaller id."""
+def best_of(query: np.ndarray, points: np.ndarray, least: np.ndarray, best: int):
+    """The places and cosines of the query's ``best`` points, ties to the smaller id."""
     sizes = np.linalg.norm(points, axis=1)
-    for start in range(0, len(queries), 256):
-        block = queries[start:start + 256]
-        for query, row in zip(block, (block @ points.T) / sizes):
-            near = np.arange(len(row))
-            if len(row) > best:
-                cut = np.partition(row, -best)[-best]
-                near = np.flatnonzero(row >= cut - 1e-9 * (1 + abs(cut)))
-            score = (points[near] * query).sum(axis=1) / (sizes[near] * np.linalg.norm(query))
-            order = np.lexsort((least[near], -score))[:best]
-            yield near[order], score[order]
-
-
-def _best(queries: DataFrame, data: DataFrame, best: int, parts: int) -> DataFrame:
-    """The best candidates of every query within each ``(bucket, chunk)`` that both sides share.
-
-    Buckets are dealt to so many parts, each searched by one call.
-    """
-    def groups(table: pa.Table) -> dict[int, np.ndarray]:
-        codes = (table["bucket"].to_numpy().astype(np.int64) << 32) + table["chunk"].to_numpy()
-        order = np.argsort(codes, kind="stable")
-        codes, starts = np.unique(codes[order], return_index=True)
-        return dict(zip(codes.tolist(), np.split(order, starts[1:])))
+    row, near = points @ query / sizes, np.arange(len(points))
+    if len(row) > best:
+        cut = np.partition(row, -best)[-best]
+        near = np.flatnonzero(row >= cut - 1e-9 * (1 + abs(cut)))
+    score = (points[near] * query).sum(axis=1) / (sizes[near] * np.linalg.norm(query))
+    order = np.lexsort((least[near], -score))[:best]
+    return near[order], score[order]
+
 
+def _best(queries: DataFrame, looks: DataFrame, data: DataFrame, best: int, parts: int) -> DataFrame:
+    """The best candidates of every query (id, v) within the buckets and chunks that both sides share.
+
+    ``looks`` has a row (id, bucket, chunk) for each that a query looks at. They are dealt to so many
+    parts, each searched by one call.
+    """
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        found = {name: [] for name in FOUND.names}
+        query, taken, score = [], [], []
         if len(asked) and len(held):
-            wanted, points = np.stack(asked["v"].to_numpy()), np.stack(held["v"].to_numpy())
-            query_ids, least, ids = asked["id"].to_numpy(), held["least"].to_numpy(), held["ids"]
-            held_groups = groups(held)
-            query, score, taken = [], [], []
-            for code, rows in groups(asked).items():
-                if (own := held_groups.get(code)) is not None:
-                    for q, (near, cosines) in zip(rows, best_of(wanted[rows], points[own], least[own], best)):
-                        query += [query_ids[q]] * len(near)
-                        score += cosines.tolist()
-                        taken += own[near].tolist()
-            query, score, taken = np.array(query, np.int64), np.array(score), np.array(taken, np.int64)
-            _, once = np.unique(np.stack([query, least[taken]]), axis=1, return_index=True)
-            order = once[np.lexsort((least[taken[once]], -score[once], query[once]))]
-            first = np.searchsorted(query[order], query[order])
-            order = order[np.arange(len(order)) - first < best]
-            found = {"query_id": query[order], "least": least[taken[order]],
-                     "ids": ids.take(pa.array(taken[order])), "score": score[order]}
-        return pa.table(found, schema=FOUND)
-
-    part = F.pmod(F.xxhash64("bucket", "chunk"), F.lit(parts)).alias("part")
-    queries = queries.select(part, *(F.col(c).alias(c) for c in ("bucket", "chunk", "id", "v")))
-    data = data.select(part, *(F.col(c).alias(c) for c in ("bucket", "chunk", "least", "ids", "v")))
+            points, least = matrix(held["v"]), held["least"].to_numpy()
+            place = np.argsort(held["code"].to_numpy(), kind="stable")
+            codes = held["code"].to_numpy()[place]
+            for asked_id, vector, wanted in zip(asked["id"].to_pylist(), matrix(asked["v"]),
+                                                asked["codes"].to_numpy()):
+                first = np.searchsorted(codes, wanted)
+                sizes = np.searchsorted(codes, wanted, "right") - first
+                within = np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes)
+                rows = place[np.repeat(first, sizes) + within]
+                rows = rows[np.unique(least[rows], return_index=True)[1]]
+                near, cosines = best_of(vector, points[rows], least[rows], best)
+                query += [asked_id] * len(near)
+                taken.append(rows[near])
+                score.append(cosines)
+        taken = pa.array(np.concatenate([np.array([], np.int64), *taken]))
+        return pa.table([pa.array(query, pa.int64()), held["least"].take(taken), held["ids"].take(taken),
+                         np.concatenate([np.array([]), *score])], schema=FOUND)
+
+    code = F.xxhash64("bucket", "chunk")
+    part = F.pmod("code", F.lit(parts)).alias("part")
+    queries = looks.select("id", code.alias("code")).groupBy(part, "id") \
+        .agg(F.collect_set("code").alias("codes")).join(queries.select("id", "v"), "id") \
+        .select("part", "id", "v", "codes")
+    data = data.select("least", "ids", "v", code.alias("code")).select(part, "*")
     return queries.groupBy("part").cogroup(data.groupBy("part")).applyInArrow(
         search, "query_id bigint, least bigint, ids array<bigint>, score double")
 
@@ -144,7 +163,8 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id",
-            vector_column: str = "embedding", tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+            vector_column: str = "embedding", tables: int = TABLES, hashes: int = HASHES,
+            probes: int = PROBES) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found for every query row.
 
     Nearness is the cosine in double precision, ties go to the smaller id. Null, zero, non-finite
@@ -161,17 +181,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
         .groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids"))
         .withColumn("least", F.col("ids")[0]), "points")
 
-    dealt = points.withColumn("bucket", F.explode(bucket_column("v", tables, 1)))
+    dealt = points.withColumn("bucket", F.explode(bucket_column("v", tables, hashes, 1)))
     chunks = dealt.groupBy("bucket").agg(
         F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks"))
     chunk_of = F.pmod(F.xxhash64("least"), F.col("chunks")).cast("int")
     data = dealt.join(chunks, "bucket").withColumn("chunk", chunk_of)
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    probing = asked.withColumn("bucket", F.explode(bucket_column("v", tables, probes))) \
+    looks = asked.select("id", F.explode(bucket_column("v", tables, hashes, probes)).alias("bucket")) \
         .join(chunks, "bucket").withColumn("chunk", every_chunk)
     total = rows.select("id").distinct().count()
     parts = max(1, -(-total // CHUNK_ROWS))
-    found = stored(_ranked(_best(probing, data, k + 1, tables * parts), k), "neighbours")
+    found = stored(_ranked(_best(asked, looks, data, k + 1, tables * parts), k), "neighbours")
 
     short = stored(asked.join(found.groupBy("query_id").count().filter(F.col("count") >= min(k, total - 1)),
                        asked["id"] == F.col("query_id"), "left_anti"), "short-queries")
@@ -179,6 +199,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
         return found
     every = F.lit(parts).alias("chunks")
     whole = points.select("*", F.lit(0).alias("bucket"), every).withColumn("chunk", chunk_of)
-    rest = _ranked(_best(short.select("*", F.lit(0).alias("bucket"), every)
+    rest = _ranked(_best(short, short.select("id", F.lit(0).alias("bucket"), every)
                          .withColumn("chunk", every_chunk), whole, k + 1, parts), k)
     return found.join(short, found["query_id"] == short["id"], "left_anti").union(rest)

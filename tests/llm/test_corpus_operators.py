@@ -145,6 +145,31 @@ def test_nearest(spark):
     assert sorted(r["vec_id"] for r in few) == [1, 2]
 
 
+def test_more_hashes_look_at_fewer_vectors():
+    """Made-up vectors, each with a copy at a cosine of about 0.9, found among ever fewer others."""
+    chance = np.random.default_rng(2)
+    points = chance.normal(size=(2000, 32))
+    near = points[:100] + 0.45 * chance.normal(size=(100, 32))
+    shares = []
+    for hashes in (1, 2, 3):
+        seen = np.zeros((100, 2000), bool)
+        for table in range(8):
+            own = neighbours.nearest_keys(points, table, hashes, 1)[:, 0]
+            seen |= (neighbours.nearest_keys(near, table, hashes, 40)[:, :, None] == own).any(axis=1)
+        assert seen[np.arange(100), np.arange(100)].mean() >= 0.9
+        shares.append(seen.mean())
+    assert shares[0] > 2 * shares[1] > 4 * shares[2]
+
+
+def test_nearest_keys_are_the_best_of_all():
+    rows = np.random.default_rng(3).normal(size=(20, 8))
+    one, two = neighbours.axis_heights(rows, 10), neighbours.axis_heights(rows, 11)
+    every = (one[:, :, None] + two[:, None, :]).reshape(20, -1)
+    keys = neighbours.nearest_keys(rows, 5, 2, 50) - 5 * 16 * 16
+    assert all(len(set(own)) == 50 for own in keys.tolist())
+    np.testing.assert_allclose(np.take_along_axis(every, keys, axis=1), -np.sort(-every, axis=1)[:, :50])
+
+
 def test_packing_round_trip(spark, small, monkeypatch):
     """Also with a very long run of white space, and with few pieces ranked together."""
     monkeypatch.setattr(packing.pack, "__defaults__", (packing.CAPACITY, 20))
