@@ -2,7 +2,7 @@
 
 A hash turns every unit vector by a pseudo-rotation (three rounds of random signs and a fast
 Hadamard transform) and assigns it to the nearest signed axis. A table joins the axes of several
-hashes into one bucket key, so buckets stay small; near vectors tend to share one. A query looks at
+hashes into one bucket key, if asked to; near vectors tend to share one. A query looks at
 its nearest keys in several tables, and the vectors found there are ranked by their exact cosine.
 
 Equal vectors are one candidate that carries its smallest ids, which is all a result can need, so a
@@ -23,9 +23,9 @@ from pyspark.sql.types import ArrayType, LongType
 
 from fleetstate.llm.storage import stored
 
-#: Enough to find neighbours at a cosine of only 0.3 among a fifth of all vectors. Closer ones need
-#: fewer probes, and are still found with more hashes to a key, which leave far fewer vectors to look at.
-TABLES, HASHES, PROBES = 12, 2, 300
+#: Enough to find neighbours at a cosine of only 0.3, for which a query has to look at most vectors. Closer
+#: ones are still found with more hashes to a key, which leave far fewer vectors to look at.
+TABLES, HASHES, PROBES = 6, 1, 24
 CHUNK_ROWS = 20_000
 
 
@@ -179,9 +179,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
     points = stored(
         rows.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= k + 1)
         .groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        .withColumn("least", F.col("ids")[0]), "points")
+        .withColumns({"least": F.col("ids")[0], "buckets": bucket_column("v", tables, hashes, 1)}), "points")
 
-    dealt = points.withColumn("bucket", F.explode(bucket_column("v", tables, hashes, 1)))
+    dealt = points.withColumn("bucket", F.explode("buckets"))
     chunks = dealt.groupBy("bucket").agg(
         F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks"))
     chunk_of = F.pmod(F.xxhash64("least"), F.col("chunks")).cast("int")
