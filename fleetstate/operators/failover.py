@@ -35,7 +35,7 @@ def _parts(topologies: DataFrame, chunk_rows: int) -> DataFrame:
     parts = with_neighbour(parts, "uuid", F.col("worker"), "earlier", chunk_rows=chunk_rows)
     came = F.when(F.col("earlier").isNull() | ~F.col("worker").eqNullSafe(F.col("earlier.v")), F.col("id"))
     scan = time_scan("uuid", False, chunk_rows)
-    return scan.finish(scan.last(scan.prepare(parts), through={"run": came}, cut=False)) \
+    return scan.finish(scan.last(scan.prepare(parts), through={"run": came})) \
         .withColumn("next", F.col("next.v")).drop("earlier")
 
 
@@ -52,10 +52,10 @@ def failovers(topologies: DataFrame, workers: DataFrame, start: dt.datetime,
     # A worker's change comes before a part that begins with the same id: both are from the snapshots.
     is_part = F.col("part").isNotNull().cast("int")
     onward = KeyedScan("worker", [F.col("id"), is_part], chunk_rows, chunk_basis=F.col("id"))
-    both = onward.finish(onward.last(onward.prepare(both), through={"dead_then": F.col("dead")}, cut=False))
+    both = onward.finish(onward.last(onward.prepare(both), through={"dead_then": F.col("dead")}))
     back = KeyedScan("worker", [-F.col("id"), -is_part], chunk_rows, chunk_basis=-F.col("id"))
     dies = F.when(F.col("dead"), F.struct("id", "ts"))
-    both = back.finish(back.last(back.prepare(both), before={"death": dies}, cut=False))
+    both = back.finish(back.last(back.prepare(both), before={"death": dies}))
     in_time = F.col("part.next").isNull() | (F.col("death.id") < F.col("part.next"))
     hit = F.when(F.col("dead_then"), F.struct("id", "ts")).when(in_time, F.col("death"))
     hits = both.filter(F.col("part").isNotNull()).groupBy("part.uuid", "part.run") \

@@ -36,20 +36,22 @@ def time_scan(key: str, descending: bool, chunk_rows: int | None) -> KeyedScan:
 
 
 def with_neighbour(history: DataFrame, key: str, value: Column, name: str,
-                   following: bool = False, chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
+                   following: bool = False, chunk_rows: int = ROWS_PER_CHUNK,
+                   log: DataFrame | None = None) -> DataFrame:
     """Add ``name``: ``value`` of the key's previous row (or next row with ``following``),
-    wrapped as struct<v>; null for the first (last) row."""
+    wrapped as struct<v>; null for the first (last) row. ``log`` may give the log that ``history``
+    comes from: it tells which keys are busy without computing ``history`` for it."""
     scan = time_scan(key, following, chunk_rows)
-    df = scan.prepare(history)
-    df = scan.last(df, before={name: F.struct(value.alias("v"))}, cut=False)
+    df = scan.prepare(history, log)
+    df = scan.last(df, before={name: F.struct(value.alias("v"))})
     return scan.finish(df)
 
 
 def changes_only(history: DataFrame, key: str, fields: list[str],
-                 chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
+                 chunk_rows: int = ROWS_PER_CHUNK, log: DataFrame | None = None) -> DataFrame:
     """Keep a key's first row and every row whose ``fields`` differ exactly from the previous."""
     df = with_neighbour(history, key, F.struct(*[F.col(f) for f in fields]), "_prev",
-                        chunk_rows=chunk_rows)
+                        chunk_rows=chunk_rows, log=log)
     prev = F.col("_prev.v")
     changed = F.col("_prev").isNull()
     for f in fields:

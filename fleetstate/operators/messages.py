@@ -51,7 +51,7 @@ def reply_polls(messages: DataFrame, polls: DataFrame,
         F.lit(None).cast(msg.schema["_msg"].dataType).alias("_msg"))
     scan = KeyedScan("_key", "_ord", chunk_rows)
     both = scan.prepare(msg.unionByName(pl))
-    scanned = scan.finish(scan.last(both, through={"_next": F.col("_poll")}, cut=False))
+    scanned = scan.finish(scan.last(both, through={"_next": F.col("_poll")}))
     return (scanned.filter(F.col("_msg").isNotNull())
             .select("_msg.*", F.col("_next.seq").alias("poll_seq"),
                     F.col("_next.ts").alias("poll_ts")))

@@ -1,7 +1,8 @@
 """What became of assignments and new configs, from the replayed topology log.
 
 Both take the per-command rows of :class:`TopologyFold` (``applied``) and look along a uuid's
-commands with :class:`KeyedScan`, so a busy topology is spread over many tasks.
+commands with :class:`KeyedScan`, so a busy topology is spread over many tasks. ``log`` may give the
+log that was replayed: it tells which topologies are busy without another replay.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ APPLIED = "outcome = 'applied'"
 DAY_S = 86_400
 
 
-def assignment_results(applied: DataFrame, chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
+def assignment_results(applied: DataFrame, chunk_rows: int = ROWS_PER_CHUNK,
+                       log: DataFrame | None = None) -> DataFrame:
     """How each applied assignment ended: seq, uuid, worker, assigned_at, result, seconds.
 
     It is settled by the next command that assigns again, deletes the topology or leaves it with
@@ -32,17 +34,17 @@ def assignment_results(applied: DataFrame, chunk_rows: int = ROWS_PER_CHUNK) ->
               .otherwise("dropped"))
     at = to_seconds(F.col("ts"))
     rows = applied.select("uuid", "seq", at.alias("assigned_at"), "worker", result.alias("_result"),
-                          ((op == "assign") & F.expr(APPLIED)).alias("_asked"), (-F.col("seq")).alias("_back"))
-    scan = KeyedScan("uuid", "_back", chunk_rows)
+                          ((op == "assign") & F.expr(APPLIED)).alias("_asked"))
+    scan = KeyedScan("uuid", [-F.col("seq")], chunk_rows, chunk_basis=-F.col("seq"))
     settled = F.when(F.col("_result").isNotNull(), F.struct(F.col("_result").alias("result"), "assigned_at"))
-    found = scan.finish(scan.last(scan.prepare(rows), before={"_end": settled}, cut=False))
+    found = scan.finish(scan.last(scan.prepare(rows, log), before={"_end": settled}))
     return found.filter("_asked").select(
         "seq", "uuid", "worker", "assigned_at", F.coalesce("_end.result", F.lit("open")).alias("result"),
         (F.unix_seconds("_end.assigned_at") - F.unix_seconds("assigned_at")).alias("seconds"))
 
 
 def deploy_impact(applied: DataFrame, start: dt.datetime, end: dt.datetime,
-                  chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
+                  chunk_rows: int = ROWS_PER_CHUNK, log: DataFrame | None = None) -> DataFrame:
     """Failures in the day before and after each new config: seq, uuid, deployed_at, errors_before,
     errors_after, complete.
 
@@ -51,7 +53,7 @@ def deploy_impact(applied: DataFrame, start: dt.datetime, end: dt.datetime,
     """
     configs = KeyedScan("uuid", "seq", chunk_rows)
     log = configs.finish(configs.last(
-        configs.prepare(applied), before={"_config": F.col("config_text")}, cut=False))
+        configs.prepare(applied, log), before={"_config": F.col("config_text")}))
     new = (F.col("op") == "register") & F.col("exists_before") & ~F.col("config_text").eqNullSafe(F.col("_config"))
     failed = (F.col("op") == "set_status") & F.expr(APPLIED) & (F.col("status") == TOPOLOGY_ERROR)
 
@@ -66,7 +68,7 @@ def deploy_impact(applied: DataFrame, start: dt.datetime, end: dt.datetime,
         .select("uuid", "seq", "deployed_at", "m.*")
     micros = F.unix_micros("ts")
     scan = KeyedScan("uuid", [micros, F.col("tie"), F.col("seq")], chunk_rows, chunk_basis=micros)
-    counted = scan.total(scan.prepare(places), "n", (F.col("at") == "failure").cast("int"))
+    counted = scan.total(scan.prepare(places, log), "n", (F.col("at") == "failure").cast("int"))
 
     def count(name: str) -> Column:
         return F.max(F.when(F.col("at") == name, F.col("n")))

@@ -1,57 +1,60 @@
-"""Running values per key along a log, split so that no key lands in one task.
+"""Running values per key along a log, split so that no busy key lands in one task.
 
 Replaying a command log means, for every command, knowing the latest value each column was
 given by earlier commands of the same key. A plain window partitioned by key sorts a key's whole
-log in one task; a key holding a third of the log would stall the job. ``KeyedScan`` instead
-cuts the order column (a global sequence such as ``seq``, or a time) into chunks, and computes
-the scan in two exact levels:
+log in one task, which suits nearly all keys; a key holding a third of the log would stall the
+job. ``KeyedScan`` therefore cuts the logs of busy keys, those with more than ``chunk_rows`` rows,
+into chunks of the order column (a global sequence such as ``seq``, or a time), and computes the
+scan in two exact levels:
 
 1. inside each (key, chunk), a window gives the local running value;
 2. each chunk's last value or sum is aggregated per (key, chunk), and a small window over a
    key's chunk summaries gives the value carried into each chunk.
 
 The final value is the local one, or the carried one where the chunk has not written yet; running
-totals are the sum of both.
-
-Chunks are bounded by quantiles of the order column, taken from a mergeable sketch, so each holds
-about ``chunk_rows`` rows of all keys together wherever the values lie. A level-1 task therefore
-holds at most one chunk of a key, and a level-2 task one row for each chunk. A log of up to
-``chunk_rows`` rows is one chunk, with nothing to carry.
-
-``prepare`` repartitions the rows once on (key, chunk); later rounds keep that hash partitioning
-(the carry join is broadcast by adaptive execution when small, or shuffles only the small side).
-With several chunks a round reads its input twice (local window and chunk summary), so ``last``
-cuts the lineage after each round with ``checkpoint()`` into the session's checkpoint folder;
-otherwise chained rounds would replay each other's plans.
+totals are the sum of both. All other keys are one chunk each, with nothing to carry.
+
+Chunks are bounded by quantiles of the busy keys' order column, taken from a mergeable sketch, so
+each holds about half of ``chunk_rows`` rows of all busy keys together wherever the values lie.
+
+The rows themselves are shuffled once and never stored between rounds. Only the carried values
+are, a row for each chunk of a busy key, in the session's checkpoint folder; they are computed
+from the busy keys' rows alone and broadcast, so chained rounds keep the rows' order.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetstate.session import ensure_checkpoint_dir
 
-#: Rows of all keys in a chunk.
+#: Rows of a key from which its log is cut into chunks.
 ROWS_PER_CHUNK = 1 << 22
 _CHUNK = "_chunk"
 
 
-def _bounds(values: DataFrame, rows: int) -> list[int]:
-    """Values that cut the only column of ``values`` into parts of about ``rows`` rows.
+def _busy(rows: DataFrame, key: Column, most: int) -> tuple[list[int], list[int]]:
+    """Values of ``key`` with over ``most`` rows, and what cuts the column ``basis`` of their rows into
+    parts of about half as many.
 
     The sketch's rank error is a hundredth of a part.
     """
-    chunks = -(-values.count() // rows)
-    if chunks < 2:
-        return []
+    rows = rows.select(key.alias("key"), "basis").filter("key IS NOT NULL")
+    busy = {r["key"]: r["n"] for r in rows.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > most).collect()}
+    if not busy:
+        return [], []
+    chunks = -(-2 * sum(busy.values()) // most)
     shares = [i / chunks for i in range(1, chunks)]
-    found = values.agg(F.percentile_approx(values.columns[0], shares, max(10_000, 100 * chunks))).first()[0]
-    return sorted(set(found or ()))
+    found = rows.filter(F.col("key").isin(*busy)) \
+        .agg(F.percentile_approx("basis", shares, max(10_000, 100 * chunks))).first()[0]
+    return list(busy), sorted(set(found or ()))
 
 
 def _places(value: Column, bounds: list[int]) -> Column:
@@ -62,14 +65,14 @@ def _places(value: Column, bounds: list[int]) -> Column:
         F.get(held, place + step - 1) <= value, step).otherwise(0))
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the shared checkpoint folder, computing it once.
+def _kept(carried: DataFrame) -> DataFrame:
+    """Checkpoint carried values into the shared checkpoint folder, computing them once.
 
-    The rows are persisted while the checkpoint is written, since writing a reliable checkpoint
+    They are persisted while the checkpoint is written, since writing a reliable checkpoint
     otherwise computes the data a second time.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(carried.sparkSession)
+    held = carried.persist(StorageLevel.MEMORY_AND_DISK)
     out = held.checkpoint(eager=True)
     held.unpersist()
     return out
@@ -98,7 +101,9 @@ class KeyedScan:
             if chunk_basis is None:
                 raise ValueError("a chunk_basis is needed with several order columns")
             self._basis = chunk_basis
-        self._order_names = [f"_o{i}" for i in range(len(self._order_exprs))]
+        # A single column is ordered by as it is; expressions get columns of their own.
+        self._own = [] if isinstance(order, str) else [f"_o{i}" for i in range(len(self._order_exprs))]
+        self._order_names = self._own or [order]
         if chunk_rows < 1:
             raise ValueError("chunk_rows must be positive")
         self.chunk_rows = chunk_rows
@@ -112,104 +117,80 @@ class KeyedScan:
         cols = self._ordering
         return cols[0] if len(cols) == 1 else F.struct(*cols)
 
+    @property
+    def _part(self) -> list[str]:
+        return self.key if self.single_chunk else [*self.key, _CHUNK]
+
+    def _window(self, start: int, end: int) -> WindowSpec:
+        return Window.partitionBy(*self._part).orderBy(*self._ordering).rowsBetween(start, end)
+
     def prepare(self, df: DataFrame, sized_by: DataFrame | None = None,
                 replays: bool = False) -> DataFrame:
-        """Add the order and chunk columns and distribute rows by (key, chunk); call once.
+        """Add the order and chunk columns; call once.
 
-        ``sized_by`` may give the column that decides the chunks' bounds, such as the order column of
-        the stored log, where reading it from ``df`` would cost more. With ``replays``, only one of
-        several rows of a key with equal order is kept, without another shuffle.
+        ``sized_by`` may give the rows that tell which keys are busy and where their logs are cut,
+        such as the stored log, where computing ``df`` for it would cost more. It needs the columns of
+        key and order. With ``replays``, only one of several rows of a key with equal order is kept,
+        without another shuffle.
         """
-        bounds = _bounds(df.select(self._basis.alias("basis")) if sized_by is None else sized_by,
-                         self.chunk_rows)
+        # Keys are told apart by hash: one that shares a busy key's hash is cut too, which does no harm.
+        known = reduce(and_, (F.col(k).isNotNull() for k in self.key))
+        key = F.when(known, F.xxhash64(*self.key))
+        rows = (df if sized_by is None else sized_by).select(*self.key, self._basis.alias("basis"))
+        busy, bounds = _busy(rows, key, self.chunk_rows)
         self.single_chunk = not bounds
-        chunk = _places(self._basis, bounds) if bounds else F.lit(0)
-        out = df.withColumns(dict(zip(self._order_names, self._order_exprs))).withColumn(_CHUNK, chunk)
-        # One chunk: partitioning by the key alone also serves later per-key aggregations.
-        out = out.repartition(*[F.col(c) for c in (self.key if self.single_chunk else [*self.key, _CHUNK])])
+        out = df.withColumns(dict(zip(self._own, self._order_exprs))) if self._own else df
+        if bounds:
+            out = out.withColumn(_CHUNK, F.when(key.isin(*busy), _places(self._basis, bounds) + 1).otherwise(0)) \
+                .repartition(*self._part)
         if replays:
-            w = Window.partitionBy(*self.key, _CHUNK).orderBy(*self._ordering)
-            out = out.withColumn("_before", F.lag(self._order_value()).over(w)) \
+            before = F.lag(self._order_value()).over(Window.partitionBy(*self._part).orderBy(*self._ordering))
+            out = out.withColumn("_before", before) \
                 .filter(~F.col("_before").eqNullSafe(self._order_value())).drop("_before")
         return out
 
     def finish(self, df: DataFrame) -> DataFrame:
-        return df.drop(_CHUNK, *self._order_names)
+        return df.drop(_CHUNK, *self._own)
+
+    def _with_carried(self, local: DataFrame, rows: DataFrame, summaries: Mapping[str, Column],
+                      carry: Callable[[str], Column]) -> DataFrame:
+        """Join to ``local`` what each chunk of a busy key gets from the key's earlier chunks:
+        ``carry`` over the ``summaries`` of their ``rows``."""
+        earlier = Window.partitionBy(*self.key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+        chunks = rows.filter(F.col(_CHUNK) > 0).groupBy(*self._part).agg(*(e.alias(n) for n, e in summaries.items()))
+        carried = _kept(chunks.select(*self._part, *(carry(n).over(earlier).alias(n) for n in summaries)))
+        return local.join(F.broadcast(carried), on=self._part, how="left")
 
     def last(self, df: DataFrame, through: Mapping[str, Column] | None = None,
-             before: Mapping[str, Column] | None = None, cut: bool = True) -> DataFrame:
+             before: Mapping[str, Column] | None = None) -> DataFrame:
         """Add one round of scanned columns.
 
         ``through[name]`` becomes the last non-null value of the expression over the key's rows
         up to and including the current row; ``before[name]`` over the rows strictly before it.
-        With ``cut`` the result is checkpointed, for inputs of further rounds.
         """
-        through = dict(through or {})
-        before = dict(before or {})
-        exprs = {**{f"_t_{n}": e for n, e in through.items()},
-                 **{f"_b_{n}": e for n, e in before.items()}}
-        if not exprs:
+        through, before = dict(through or {}), dict(before or {})
+        written = {**through, **before}
+        if not written:
             return df
-        part = [*self.key, _CHUNK]
-        base = df
-        for tmp, e in exprs.items():
-            base = base.withColumn(f"_v{tmp}", e)
-
-        w = Window.partitionBy(*part).orderBy(*self._ordering)
-        w_through = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        w_before = w.rowsBetween(Window.unboundedPreceding, -1)
-        if self.single_chunk:
-            out = base
-            for tmp, e in exprs.items():
-                frame = w_through if tmp.startswith("_t_") else w_before
-                out = out.withColumn(tmp[3:], F.last(f"_v{tmp}", ignorenulls=True).over(frame))
-            return out.drop(*[f"_v{tmp}" for tmp in exprs])
-        local = base
-        for tmp in exprs:
-            frame = w_through if tmp.startswith("_t_") else w_before
-            local = local.withColumn(f"_l{tmp}", F.last(f"_v{tmp}", ignorenulls=True).over(frame))
-
-        # Last value written inside each chunk, one row per (key, chunk).
-        summary = base.groupBy(*part).agg(*[
-            F.max_by(F.col(f"_v{tmp}"),
-                     F.when(F.col(f"_v{tmp}").isNotNull(), self._order_value())).alias(f"_s{tmp}")
-            for tmp in exprs
-        ])
-        # Value carried into each chunk: last written by the key's earlier chunks.
-        w_chunks = (Window.partitionBy(*self.key).orderBy(_CHUNK)
-                    .rowsBetween(Window.unboundedPreceding, -1))
-        carry = summary.select(*part, *[
-            F.last(f"_s{tmp}", ignorenulls=True).over(w_chunks).alias(f"_c{tmp}")
-            for tmp in exprs
-        ])
-        joined = local.join(carry, on=part, how="left")
-        out = joined
-        for n in through:
-            out = out.withColumn(n, F.coalesce(F.col(f"_l_t_{n}"), F.col(f"_c_t_{n}")))
-        for n in before:
-            out = out.withColumn(n, F.coalesce(F.col(f"_l_b_{n}"), F.col(f"_c_b_{n}")))
-        temps = [c for c in out.columns
-                 if c.startswith(("_v_t_", "_v_b_", "_l_t_", "_l_b_", "_c_t_", "_c_b_"))]
-        out = out.drop(*temps)
-        if cut:
-            out = _cut(out)
-        return out
+        rows = df.withColumns({f"_v_{n}": e for n, e in written.items()})
+        out = rows.withColumns({n: F.last(f"_v_{n}", ignorenulls=True).over(
+            self._window(Window.unboundedPreceding, 0 if n in through else -1)) for n in written})
+        if not self.single_chunk:
+            # Last value written inside each chunk.
+            last = {f"_c_{n}": F.max_by(f"_v_{n}", F.when(F.col(f"_v_{n}").isNotNull(), self._order_value()))
+                    for n in written}
+            out = self._with_carried(out, rows, last, lambda c: F.last(c, ignorenulls=True))
+            out = out.withColumns({n: F.coalesce(n, f"_c_{n}") for n in written}).drop(*last)
+        return out.drop(*(f"_v_{n}" for n in written))
 
     def total(self, df: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the running sum of ``value`` over the key's rows up to and including each row."""
-        part = [*self.key, _CHUNK]
         rows = df.withColumn("_value", value)
-        w = Window.partitionBy(*part).orderBy(*self._ordering)
-        local = rows.withColumn(name, F.sum("_value").over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("_value")
-        if self.single_chunk:
-            return local
-        w_chunks = (Window.partitionBy(*self.key).orderBy(_CHUNK)
-                    .rowsBetween(Window.unboundedPreceding, -1))
-        carried = rows.groupBy(*part).agg(F.sum("_value").alias("_sum")).select(
-            *part, F.coalesce(F.sum("_sum").over(w_chunks), F.lit(0)).alias("_carried"))
-        return (local.join(carried, on=part, how="left")
-                .withColumn(name, F.col(name) + F.col("_carried")).drop("_carried"))
+        out = rows.withColumn(name, F.sum("_value").over(self._window(Window.unboundedPreceding, 0)))
+        if not self.single_chunk:
+            out = self._with_carried(out, rows, {"_carried": F.sum("_value")}, F.sum)
+            out = out.withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0))).drop("_carried")
+        return out.drop("_value")
 
     def position(self, df: DataFrame, name: str = "position") -> DataFrame:
         """Add the 1-based place of each row in its key's order, split like ``last``."""

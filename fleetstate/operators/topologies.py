@@ -91,12 +91,12 @@ class TopologyFold:
     def __init__(self, state: DataFrame, commands: DataFrame,
                  chunk_rows: int = ROWS_PER_CHUNK,
                  as_of: dt.datetime | None = None, log: DataFrame | None = None):
-        """Replayed copies of a command count once. ``log`` may give the stored log's ``seq``, to size
-        the chunks of the scan without checking every command twice."""
+        """Replayed copies of a command count once. ``log`` may give the stored log, to find
+        busy keys without checking every command twice."""
         if as_of is not None:
             commands = commands.filter(F.col("ts") <= ts_lit(as_of))
-        sized_by = (commands if log is None else log).select("seq")
-        self.applied = self._apply(_events(state, commands), chunk_rows, sized_by)
+        self.log = commands if log is None else log
+        self.applied = self._apply(_events(state, commands), chunk_rows, self.log)
 
     @staticmethod
     def _apply(ev: DataFrame, chunk_rows: int, sized_by: DataFrame) -> DataFrame:

@@ -176,3 +176,25 @@ def test_outlying_seq_leaves_chunks_even(spark):
     assert len(sizes) >= 30 and max(sizes) <= 200
     totals = scan.total(df, "total", F.col("n")).filter("name = 'hot'").orderBy("seq").collect()
     assert [r["total"] for r in totals] == list(range(1, 3002))
+
+
+def test_only_busy_keys_are_cut_and_carried(spark):
+    """A log of many rows is one chunk for each ordinary key, so its rows are shuffled once and never
+    stored; values are carried for the busy key alone."""
+    from pyspark.sql import functions as F
+
+    from fleetstate.operators.scan import KeyedScan
+
+    rows = [(f"w{seq % 40}", seq) for seq in range(2000)]
+    scan = KeyedScan("name", "seq", 100)
+    even = scan.prepare(spark.createDataFrame(rows, "name string, seq bigint"))
+    assert scan.single_chunk
+    plan = scan.last(even, through={"seen": F.col("seq")})._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+    scan = KeyedScan("name", "seq", 100)
+    df = scan.prepare(spark.createDataFrame(rows + [("hot", seq) for seq in range(2000)], "name string, seq bigint"))
+    chunks = {r["name"]: r["n"] for r in df.groupBy("name").agg(F.count_distinct("_chunk").alias("n")).collect()}
+    assert chunks.pop("hot") >= 20 and set(chunks.values()) == {1}
+    firsts = scan.last(df, through={"first": F.when(F.col("seq") < 40, F.col("seq"))})
+    assert {r["first"] for r in firsts.filter("name = 'hot' AND seq >= 40").collect()} == {39}
