@@ -17,6 +17,7 @@ from fleetstate.constants import TOPOLOGY_RUNNING, WORKER_DEAD
 from fleetstate.functions.times import to_seconds, ts_lit
 from fleetstate.operators.history import changes_only, time_scan, with_neighbour
 from fleetstate.operators.scan import ROWS_PER_CHUNK, KeyedScan
+from fleetstate.session import new_run_dir, written
 
 
 def _states(applied: DataFrame, start: dt.datetime) -> DataFrame:
@@ -25,27 +26,35 @@ def _states(applied: DataFrame, start: dt.datetime) -> DataFrame:
     return applied.withColumns({"id": F.greatest("seq", F.lit(0)), "ts": at})
 
 
-def _parts(topologies: DataFrame, chunk_rows: int) -> DataFrame:
+def _parts(topologies: DataFrame, chunk_rows: int, log: DataFrame | None) -> DataFrame:
     """Stretches with the same worker and ``enabled``: uuid, id, ts, worker, enabled, next (the id that
     ends it) and run, the id at which the topology came to that worker."""
     on = F.when(F.col("exists_after") & (F.col("status") == TOPOLOGY_RUNNING) & (F.col("worker") != ""), F.col("worker"))
     rows = topologies.select("uuid", "id", "ts", on.alias("worker"), "enabled")
-    parts = changes_only(rows, "uuid", ["worker", "enabled"], chunk_rows)
-    parts = with_neighbour(parts, "uuid", F.col("id"), "next", following=True, chunk_rows=chunk_rows)
-    parts = with_neighbour(parts, "uuid", F.col("worker"), "earlier", chunk_rows=chunk_rows)
+    parts = changes_only(rows, "uuid", ["worker", "enabled"], chunk_rows, log)
+    parts = with_neighbour(parts, "uuid", F.col("id"), "next", following=True, chunk_rows=chunk_rows, log=log)
+    parts = with_neighbour(parts, "uuid", F.col("worker"), "earlier", chunk_rows=chunk_rows, log=log)
     came = F.when(F.col("earlier").isNull() | ~F.col("worker").eqNullSafe(F.col("earlier.v")), F.col("id"))
     scan = time_scan("uuid", False, chunk_rows)
-    return scan.finish(scan.last(scan.prepare(parts), through={"run": came})) \
+    return scan.finish(scan.last(scan.prepare(parts, log), through={"run": came})) \
         .withColumn("next", F.col("next.v")).drop("earlier")
 
 
 def failovers(topologies: DataFrame, workers: DataFrame, start: dt.datetime,
-              chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
-    """One row per run that was hit: uuid, hit_seq, worker, hit_at, restarted_at, new_worker."""
-    parts = _parts(_states(topologies, start), chunk_rows).filter(F.col("worker").isNotNull())
+              chunk_rows: int = ROWS_PER_CHUNK, topology_log: DataFrame | None = None,
+              worker_log: DataFrame | None = None) -> DataFrame:
+    """One row per run that was hit: uuid, hit_seq, worker, hit_at, restarted_at, new_worker.
+
+    Parts and deaths are read several times, so both are written to a new folder first, and no log is
+    replayed again for them. The logs may be given to tell which keys are busy.
+    """
+    out = new_run_dir(topologies.sparkSession, "failovers")
+    parts = written(_parts(_states(topologies, start), chunk_rows, topology_log)
+                    .filter(F.col("worker").isNotNull()).select("uuid", "id", "ts", "worker", "enabled", "next", "run"),
+                    f"{out}/parts")
     is_dead = F.coalesce(F.col("exists_after") & (F.col("status") == WORKER_DEAD), F.lit(False))
-    deaths = changes_only(_states(workers, start).select("name", "id", "ts", is_dead.alias("dead")),
-                          "name", ["dead"], chunk_rows)
+    deaths = written(changes_only(_states(workers, start).select("name", "id", "ts", is_dead.alias("dead")),
+                                  "name", ["dead"], chunk_rows, worker_log), f"{out}/deaths")
     asked = parts.filter("enabled").select("worker", "id", "ts", F.struct("uuid", "run", "next").alias("part"))
     both = asked.unionByName(deaths.withColumnRenamed("name", "worker"), allowMissingColumns=True)
 

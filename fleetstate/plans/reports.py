@@ -136,4 +136,4 @@ def failover_report(spark: SparkSession, base: str, start: dt.datetime = SNAPSHO
     """
     workers = worker_fold(spark, base, ("register", "set_status", "delete"), chunk_rows=chunk_rows)
     topologies = topology_fold(spark, base, chunk_rows=chunk_rows)
-    return failover.failovers(topologies.applied, workers.applied, start, chunk_rows)
+    return failover.failovers(topologies.applied, workers.applied, start, chunk_rows, topologies.log, workers.log)

@@ -18,17 +18,11 @@ from fleetstate.functions.times import to_seconds
 from fleetstate.operators import liveness, messages
 from fleetstate.plans import fleet, registry, runs, tables
 from fleetstate.plans.registry import NOW
-from fleetstate.session import new_run_dir
+from fleetstate.session import new_run_dir, written
 from fleetstate.sources import archive, ingest
 from fleetstate.sources.tables import read_table
 
 
-def written(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new folder and read them back."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _kept(rows: DataFrame, table: str) -> DataFrame:
     return written(rows, f"{new_run_dir(rows.sparkSession, 'tables')}/{table}")
 

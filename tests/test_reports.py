@@ -509,3 +509,9 @@ def plan(df):
     with contextlib.redirect_stdout(out):
         df.explain()
     return out.getvalue()
+
+
+def test_failover_report_replays_each_log_once(spark, base):
+    """What the report reads several times was written once; the logs are not read again."""
+    files = reports.failover_report(spark, base).inputFiles()
+    assert files and not [f for f in files if "_commands" in f]
