@@ -52,7 +52,7 @@ def deploy_impact(applied: DataFrame, start: dt.datetime, end: dt.datetime,
     own, a day earlier and a day later. So no deployment is paired with its failures.
     """
     configs = KeyedScan("uuid", "seq", chunk_rows)
-    log = configs.finish(configs.last(
+    seen = configs.finish(configs.last(
         configs.prepare(applied, log), before={"_config": F.col("config_text")}))
     new = (F.col("op") == "register") & F.col("exists_before") & ~F.col("config_text").eqNullSafe(F.col("_config"))
     failed = (F.col("op") == "set_status") & F.expr(APPLIED) & (F.col("status") == TOPOLOGY_ERROR)
@@ -64,7 +64,7 @@ def deploy_impact(applied: DataFrame, start: dt.datetime, end: dt.datetime,
 
     reads = F.array(place("before", -DAY_S, -1), place("own", 0, 0), place("after", DAY_S, 1))
     marks = F.when(new, reads).when(failed, F.array(place("failure", 0, 0)))
-    places = log.select("uuid", "seq", F.col("ts").alias("deployed_at"), F.explode(marks).alias("m")) \
+    places = seen.select("uuid", "seq", F.col("ts").alias("deployed_at"), F.explode(marks).alias("m")) \
         .select("uuid", "seq", "deployed_at", "m.*")
     micros = F.unix_micros("ts")
     scan = KeyedScan("uuid", [micros, F.col("tie"), F.col("seq")], chunk_rows, chunk_basis=micros)

@@ -119,7 +119,8 @@ def faulty_workers(spark: SparkSession, base: str, until: dt.datetime = SNAPSHOT
 
 def assignment_results(spark: SparkSession, base: str, chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """How every assignment of a topology to a worker ended, and how long that took."""
-    return rollouts.assignment_results(topology_fold(spark, base, chunk_rows=chunk_rows).applied, chunk_rows)
+    fold = topology_fold(spark, base, chunk_rows=chunk_rows)
+    return rollouts.assignment_results(fold.applied, chunk_rows, fold.log)
 
 
 def deploy_impact(spark: SparkSession, base: str, start: dt.datetime = SNAPSHOT_TIME,

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from fleetstate.functions.json import config_components
 from fleetstate.operators.dataflows import dataflows
-from fleetstate.plans import reports, stored
+from fleetstate.operators import rollouts
+from fleetstate.plans import registry, reports, stored
 from tests import models
 
 START, END = pd.Timestamp("2024-03-01"), pd.Timestamp("2024-03-15")
@@ -511,6 +512,14 @@ def plan(df):
     return out.getvalue()
 
 
+def test_rollouts_replay_no_log_to_find_busy_topologies(spark, base):
+    """The stored log tells which topologies are busy, so building a report computes no replayed row."""
+    fold = registry.topology_fold(spark, base)
+    unread = fold.applied.withColumn("uuid", F.raise_error(F.lit("replayed")).cast("string"))
+    rollouts.assignment_results(unread, log=fold.log)
+    rollouts.deploy_impact(unread, registry.MIDPOINT, registry.NOW, log=fold.log)
+
+
 def test_failover_report_replays_each_log_once(spark, base):
     """What the report reads several times was written once; the logs are not read again."""
     files = reports.failover_report(spark, base).inputFiles()
