@@ -126,7 +126,8 @@ def assignment_results(spark: SparkSession, base: str, chunk_rows: int = ROWS_PE
 def deploy_impact(spark: SparkSession, base: str, start: dt.datetime = SNAPSHOT_TIME,
                   end: dt.datetime = NOW, chunk_rows: int = ROWS_PER_CHUNK) -> DataFrame:
     """Whether topologies failed more or less often in the day after a new config."""
-    return rollouts.deploy_impact(topology_fold(spark, base, chunk_rows=chunk_rows).applied, start, end, chunk_rows)
+    fold = topology_fold(spark, base, chunk_rows=chunk_rows)
+    return rollouts.deploy_impact(fold.applied, start, end, chunk_rows, fold.log)
 
 
 def failover_report(spark: SparkSession, base: str, start: dt.datetime = SNAPSHOT_TIME,
