@@ -4,13 +4,15 @@ restarts from what the first saved.
 Each run writes under a fresh folder of the shared checkpoint location: the registry after the
 run, the seqs it applied (the checkpoint), and for topologies the history and messages it
 produced. Run 2 reads run 1's registry back from storage, so nothing but files connects the
-runs, and applies only commands whose seq is not in run 1's checkpoint.
+runs, and applies only commands whose seq is not in run 1's checkpoint. The replay itself drops
+copies of a command, and runs once for all that a run writes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,17 +27,19 @@ from fleetstate.sources.tables import topology_registry, worker_registry
 def _run(spark: SparkSession, fold_cls, state: DataFrame, pending: DataFrame, out: str,
          chunk_rows: int, extra: tuple[str, ...] = ()) -> DataFrame:
     fold = fold_cls(state, pending, chunk_rows)
+    fold.applied = fold.applied.persist(StorageLevel.MEMORY_AND_DISK)
     fold.state().write.parquet(f"{out}/registry")
-    pending.select("seq").write.parquet(f"{out}/applied")
+    fold.outcomes().select("seq").write.parquet(f"{out}/applied")
     for name in extra:
         getattr(fold, name)().write.parquet(f"{out}/{name}")
+    fold.applied.unpersist()
     return spark.read.parquet(f"{out}/registry")
 
 
 def resume_workers(spark: SparkSession, base: str, cut: dt.datetime,
                    chunk_rows: int) -> DataFrame:
     work = new_run_dir(spark, "resume-workers")
-    cmds = worker_commands(spark, base)
+    cmds = worker_commands(spark, base, replays=True)
     first = cmds.filter(F.col("ts") < ts_lit(cut))
     _run(spark, WorkerFold, worker_registry(spark, base), first, f"{work}/run1", chunk_rows)
     # Run 2: restart from the saved registry and checkpoint only.
@@ -49,7 +53,7 @@ def resume_topologies(spark: SparkSession, base: str, cut: dt.datetime,
                       chunk_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Returns (registry after run 2, history of both runs, messages of both runs)."""
     work = new_run_dir(spark, "resume-topologies")
-    cmds = topology_commands(spark, base)
+    cmds = topology_commands(spark, base, replays=True)
     first = cmds.filter(F.col("ts") < ts_lit(cut))
     extra = ("history", "messages")
     _run(spark, TopologyFold, topology_registry(spark, base), first, f"{work}/run1",
