@@ -170,3 +170,15 @@ def test_written_outputs(spark, small, scratch_dir):
     runs.ingest_commands(spark, small, f"{scratch_dir}/i")
     assert spark.read.parquet(f"{scratch_dir}/i/worker_commands/clean").count() == \
         registry.worker_commands(spark, small).count()
+
+
+def test_restart_looks_up_only_numbers_below_the_checkpoint(spark, scratch_dir):
+    """Commands above the checkpoint reach run 2 unshuffled; late ones below it are still found."""
+    from fleetstate.plans.resume import not_applied
+    spark.createDataFrame([(n,) for n in (1, 2, 4, 6)], "seq long").write.parquet(f"{scratch_dir}/applied")
+    log = [(1, "a"), (2, "a"), (3, "late"), (3, "late"), (4, "b"), (5, "late"), (6, "b"), (7, "new"), (8, "new"), (8, "new")]
+    rest = not_applied(spark.createDataFrame(log, "seq long, name string"), scratch_dir)
+    assert sorted(map(tuple, rest.collect())) == [r for r in log if r[1] in ("late", "new")]
+    # What run 2 joins is the short list of missed numbers, not the checkpoint.
+    assert sorted(r["seq"] for r in spark.read.parquet(f"{scratch_dir}/missed").collect()) == [3, 3, 5]
+    assert not any("applied" in f for f in rest.inputFiles())
