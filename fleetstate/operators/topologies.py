@@ -37,7 +37,7 @@ from fleetstate.functions.affinity import affinity_text
 from fleetstate.functions.json import parse_config
 from fleetstate.functions.times import plus_seconds, to_seconds, ts_lit
 from fleetstate.operators.scan import ROWS_PER_CHUNK, KeyedScan
-from fleetstate.operators.workers import SNAPSHOT_SEQ
+from fleetstate.operators.workers import SNAPSHOT_SEQ, written_rows
 
 _SNAP_OP = "_snapshot"
 
@@ -229,25 +229,20 @@ class TopologyFold:
     def outcomes(self) -> DataFrame:
         return self.commands().select("seq", "uuid", "op", "outcome")
 
-    def history(self) -> DataFrame:
+    def history(self, versions: bool = False) -> DataFrame:
         """After-images of every command that writes history on an existing topology."""
-        return (self.commands()
-                .filter(F.col("outcome").isin("inserted", "updated", "applied", "guard_failed")
-                        & (F.col("op") != "delete"))
-                .select(F.col("seq").alias("id"), to_seconds(F.col("ts")).alias("ts"), "uuid",
-                        "status", "worker", "weight",
-                        affinity_text(F.col("worker_affinity")).alias("worker_affinity"),
-                        "error", "enabled", "pid"))
-
-    def messages(self) -> DataFrame:
+        return written_rows(
+            self.commands(), F.col("op") != "delete",
+            F.col("outcome").isin("inserted", "updated", "applied", "guard_failed"),
+            [F.col("seq").alias("id"), to_seconds(F.col("ts")).alias("ts"), "uuid", "status", "worker", "weight",
+             affinity_text(F.col("worker_affinity")).alias("worker_affinity"), "error", "enabled", "pid"], versions)
+
+    def messages(self, versions: bool = False) -> DataFrame:
         """Stop and kill messages sent to the topology's worker by applied stop/kill commands."""
         created = to_seconds(F.col("ts"))
-        return (self.commands()
-                .filter(F.col("op").isin("stop", "kill") & (F.col("outcome") == "applied"))
-                .select(
-                    F.col("seq").alias("id"), "worker",
-                    F.when(F.col("op") == "stop", F.lit(MSG_STOP_TOPOLOGY))
-                     .otherwise(F.lit(MSG_KILL_TOPOLOGY)).alias("cmd"),
-                    F.to_json(F.struct("uuid")).alias("content"),
-                    created.alias("created"),
-                    plus_seconds(created, STOP_MESSAGE_TTL_S).alias("valid_until")))
+        return written_rows(
+            self.commands(), F.col("op").isin("stop", "kill"), F.col("outcome") == "applied",
+            [F.col("seq").alias("id"), "worker",
+             F.when(F.col("op") == "stop", F.lit(MSG_STOP_TOPOLOGY)).otherwise(F.lit(MSG_KILL_TOPOLOGY)).alias("cmd"),
+             F.to_json(F.struct("uuid")).alias("content"), created.alias("created"),
+             plus_seconds(created, STOP_MESSAGE_TTL_S).alias("valid_until")], versions)

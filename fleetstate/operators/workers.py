@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstate.constants import LSTATUS_NONE, WORKER_ALIVE, WORKER_UNLOADED
@@ -51,6 +51,14 @@ def _events(state: DataFrame, commands: DataFrame) -> DataFrame:
     return snap.unionByName(cmds)
 
 
+def written_rows(commands: DataFrame, can: Column, did: Column, columns: list[str | Column],
+                 versions: bool) -> DataFrame:
+    """The rows that commands wrote. With ``versions``, all commands that ``can`` write one have a row,
+    and ``holds`` tells whether they ``did``."""
+    rows = commands.filter(can)
+    return rows.select(*columns, did.alias("holds")) if versions else rows.filter(did).select(*columns)
+
+
 class WorkerFold:
     """Apply valid worker commands to a worker registry (name, status, lstatus, last_ping).
 
@@ -117,10 +125,8 @@ class WorkerFold:
     def outcomes(self) -> DataFrame:
         return self.commands().select("seq", "name", "op", "outcome")
 
-    def history(self) -> DataFrame:
+    def history(self, versions: bool = False) -> DataFrame:
         """After-images of registrations and status changes of existing workers."""
-        return (self.commands()
-                .filter(F.col("op").isin("register", "set_status", "set_lstatus")
-                        & F.col("exists_after"))
-                .select(F.col("seq").alias("id"), to_seconds(F.col("ts")).alias("ts"),
-                        "name", "status", "lstatus"))
+        return written_rows(
+            self.commands(), F.col("op").isin("register", "set_status", "set_lstatus"), F.col("exists_after"),
+            [F.col("seq").alias("id"), to_seconds(F.col("ts")).alias("ts"), "name", "status", "lstatus"], versions)

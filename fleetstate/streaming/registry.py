@@ -41,12 +41,9 @@ class _Spec:
         self.failure, self.outputs = failure, outputs
 
 
-# Each output with the commands that can write a row of it.
-WORKERS = _Spec("name", WorkerFold, WORKER_COMMANDS, WORKER_STATE, worker_command_failure,
-                {"history": "op in ('register', 'set_status', 'set_lstatus')"})
-TOPOLOGIES = _Spec("uuid", TopologyFold, TOPOLOGY_COMMANDS, TOPOLOGY_STATE,
-                   topology_command_failure,
-                   {"history": "op <> 'delete'", "messages": "op in ('stop', 'kill')"})
+WORKERS = _Spec("name", WorkerFold, WORKER_COMMANDS, WORKER_STATE, worker_command_failure, ("history",))
+TOPOLOGIES = _Spec("uuid", TopologyFold, TOPOLOGY_COMMANDS, TOPOLOGY_STATE, topology_command_failure,
+                   ("history", "messages"))
 
 
 def _registry_schema(spec: _Spec):
@@ -54,15 +51,6 @@ def _registry_schema(spec: _Spec):
                          T.StructField("last_seq", T.LongType())])
 
 
-def _versions(fold: WorkerFold | TopologyFold, name: str, writers: str) -> DataFrame:
-    """A row of output ``name`` for every applied command that can write one; ``holds`` is false
-    where the command wrote none."""
-    rows = getattr(fold, name)().withColumn("holds", F.lit(True))
-    return (fold.commands().filter(writers).select(F.col("seq").alias("id"))
-            .join(rows, on="id", how="left")
-            .withColumn("holds", F.col("holds").isNotNull()))
-
-
 def _run(spark: SparkSession, spec: _Spec, snapshot: DataFrame, source: str, out: str,
          max_files_per_trigger: int | None) -> DataFrame:
     store = BatchStore(spark, out)
@@ -96,8 +84,8 @@ def _run(spark: SparkSession, spec: _Spec, snapshot: DataFrame, source: str, out
             commands = new.join(late_keys, key, "left_anti").unionByName(replay)
         fold = spec.fold_cls(states, commands)
         fold.applied = fold.applied.persist(StorageLevel.MEMORY_AND_DISK)
-        for name, writers in spec.outputs.items():
-            store.write(name, batch_id, _versions(fold, name, writers))
+        for name in spec.outputs:
+            store.write(name, batch_id, getattr(fold, name)(versions=True))
 
         after = (touched.select(key, "first_seq", F.greatest("_last", "last_seq").alias("last_seq"))
                  .join(fold.state().withColumn("exists", F.lit(True)), on=key, how="left")

@@ -7,7 +7,11 @@ import io
 
 import pytest
 
+from fleetstate.constants import utc
+from fleetstate.operators.topologies import TopologyFold
+from fleetstate.operators.workers import WorkerFold
 from fleetstate.plans import fleet, registry, tables
+from fleetstate.sources.schemas import TOPOLOGY_COMMANDS, TOPOLOGY_STATE, WORKER_COMMANDS, WORKER_STATE
 
 PUSHED = {
     "filter_equal": (tables.filter_equal, ["EqualTo(status,running)", "IsNull(error)"]),
@@ -56,3 +60,25 @@ def test_no_python_and_keyed_windows(spark, small, job):
         if "Window [" in line and "windowspecdefinition(" in line:
             assert "windowspecdefinition(" in line and "], [" in line
             assert "], []," not in line, line
+
+
+def test_versions_of_history_and_messages_need_no_join(spark):
+    """A stream stores for every command whether it wrote a row; that takes no more shuffles than the replay."""
+    ts = utc(2024, 3, 2)
+    workers = WorkerFold(
+        spark.createDataFrame([("a", "alive", "", ts)], WORKER_STATE),
+        spark.createDataFrame([(1, ts, "a", "set_status", "dead", None), (2, ts, "b", "set_status", "dead", None),
+                               (3, ts, "a", "ping", None, None)], WORKER_COMMANDS))
+    topologies = TopologyFold(
+        spark.createDataFrame([("t", "{}", "running", "a", 1.0, [], ts, None, True, 1)], TOPOLOGY_STATE),
+        spark.createDataFrame([(n, ts, uuid, op, None, None, None, None, None) for n, uuid, op in
+                               ((1, "t", "stop"), (2, "u", "kill"), (3, "t", "enable"), (4, "t", "delete"))],
+                              TOPOLOGY_COMMANDS))
+    for fold, name, want in ((workers, "history", {1: True, 2: False}),
+                             (topologies, "history", {1: True, 2: False, 3: True}),
+                             (topologies, "messages", {1: True, 2: False})):
+        versions = getattr(fold, name)(versions=True)
+        assert "Join" not in _plan(versions)
+        assert _plan(versions).count("Exchange") == _plan(fold.applied).count("Exchange")
+        assert {r["id"]: r["holds"] for r in versions.collect()} == want
+        assert versions.filter("holds").drop("holds").collect() == getattr(fold, name)().collect()
